@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.parse import lenient_decimal
+from tessera.functions.parse import EXACT_TYPE, lenient_decimal
 from tessera.operators.prepare import SCORE_COLUMNS, SUBJECTS
 
 # Exact mean of a decimal sum over a count keeps 19 decimals.
@@ -27,14 +27,15 @@ _SUM_TYPE = "decimal(26,8)"
 _COUNT_TYPE = "decimal(10,0)"
 
 
-def score_partials(rows: DataFrame, keys: Sequence[str], subjects: Sequence[str] = SUBJECTS) -> DataFrame:
+def score_partials(rows: DataFrame, keys: Sequence[str], subjects: Sequence[str] = SUBJECTS, typed: bool = False) -> DataFrame:
     """Per group: ``count`` rows, and ``s_<S>`` exact sum, ``n_<S>`` non-NULL scores per subject.
 
-    ``rows`` carries the score columns as delivered text.
+    ``rows`` carries the score columns as delivered text, or as doubles when
+    ``typed`` (then each double is read back as the decimal it was parsed from).
     """
     aggs = [F.count(F.lit(1)).alias("count")]
     for s in subjects:
-        v = lenient_decimal(SCORE_COLUMNS[s])
+        v = F.col(SCORE_COLUMNS[s]).cast(EXACT_TYPE) if typed else lenient_decimal(SCORE_COLUMNS[s])
         aggs.append(F.sum(v).alias(f"s_{s}"))
         aggs.append(F.count(v).alias(f"n_{s}"))
     return rows.groupBy(*keys).agg(*aggs)
