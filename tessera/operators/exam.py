@@ -57,9 +57,12 @@ def state_scores(raw: DataFrame) -> DataFrame:
     return stats.finish_scores(stats.roll_up(city_partials(raw), STATE_KEYS), STATE_KEYS)
 
 
-def city_scores_full(raw: DataFrame) -> DataFrame:
-    """City groups with count, the five means, unrounded ``composite`` and ``nota_med``."""
-    p = city_partials(raw)
+def city_scores_full(raw: DataFrame, partials: DataFrame | None = None) -> DataFrame:
+    """City groups with count, the five means, unrounded ``composite`` and ``nota_med``.
+
+    ``partials`` may pass precomputed :func:`city_partials` to reuse one read.
+    """
+    p = city_partials(raw) if partials is None else partials
     return p.select(
         *CITY_KEYS,
         "count",
@@ -69,9 +72,9 @@ def city_scores_full(raw: DataFrame) -> DataFrame:
     )
 
 
-def state_scores_full(raw: DataFrame) -> DataFrame:
+def state_scores_full(raw: DataFrame, partials: DataFrame | None = None) -> DataFrame:
     """State groups with count, the five means, unrounded ``composite`` and ``nota_med``."""
-    p = stats.roll_up(city_partials(raw), STATE_KEYS)
+    p = stats.roll_up(city_partials(raw) if partials is None else partials, STATE_KEYS)
     return p.select(
         *STATE_KEYS,
         "count",

@@ -31,13 +31,13 @@ def per_edition(df: DataFrame, values: list[str]) -> DataFrame:
     return df.withColumn("nu_ano", F.explode(F.array(*[F.lit(v) for v in values]).cast("array<string>")))
 
 
-def city_attributes(raw: DataFrame, cities: DataFrame) -> DataFrame:
+def city_attributes(raw: DataFrame, cities: DataFrame, partials: DataFrame | None = None) -> DataFrame:
     """Per edition and city record: the matching city statistics, or NULLs.
 
     A code seen under two states gives two rows; statistics that match no
     record vanish; NULL codes never match.
     """
-    stats = exam.city_scores_full(raw).where(F.col("co_municipio_residencia").isNotNull())
+    stats = exam.city_scores_full(raw, partials).where(F.col("co_municipio_residencia").isNotNull())
     stats = sized_broadcast(stats.cache(), 2_000_000)
     polys = per_edition(cities.select("record_no", "geocodigo", "nome"), editions(raw))
     j = polys.join(
@@ -48,9 +48,9 @@ def city_attributes(raw: DataFrame, cities: DataFrame) -> DataFrame:
     return j.select(polys["nu_ano"], "record_no", "geocodigo", "nome", "sg_uf_residencia", *STAT_COLUMNS)
 
 
-def state_attributes(raw: DataFrame, states: DataFrame) -> DataFrame:
+def state_attributes(raw: DataFrame, states: DataFrame, partials: DataFrame | None = None) -> DataFrame:
     """Per edition and state record: the state's statistics, or NULLs."""
-    stats = exam.state_scores_full(raw).where(F.col("sg_uf_residencia").isNotNull())
+    stats = exam.state_scores_full(raw, partials).where(F.col("sg_uf_residencia").isNotNull())
     stats = sized_broadcast(stats.cache(), 2_000_000)
     polys = per_edition(states.select("record_no", "sigla", "nome", "regiao"), editions(raw))
     j = polys.join(
@@ -93,23 +93,23 @@ def coloured(rows: DataFrame, domain: DataFrame) -> DataFrame:
     return j.withColumn("colour", style.scale_colour("nota_med", "lo", "hi")).drop("lo", "hi")
 
 
-def styled_city_attributes(raw: DataFrame, cities: DataFrame) -> DataFrame:
+def styled_city_attributes(raw: DataFrame, cities: DataFrame, partials: DataFrame | None = None) -> DataFrame:
     """Scored city rows with colour and popup."""
-    attrs = city_attributes(raw, cities).where(F.col("nota_med").isNotNull()).cache()
+    attrs = city_attributes(raw, cities, partials).where(F.col("nota_med").isNotNull()).cache()
     out = coloured(attrs, domain_of(attrs))
     return out.withColumn("popup", style.city_popup("nome", "sg_uf_residencia", "nota_med", "count"))
 
 
-def styled_state_attributes(raw: DataFrame, states: DataFrame) -> DataFrame:
+def styled_state_attributes(raw: DataFrame, states: DataFrame, partials: DataFrame | None = None) -> DataFrame:
     """All state rows with colour (grey when unscored) and the state's own popup."""
-    attrs = state_attributes(raw, states).cache()
+    attrs = state_attributes(raw, states, partials).cache()
     out = coloured(attrs, domain_of(attrs))
     return out.withColumn("popup", style.state_popup("nome", "nota_med", "count"))
 
 
-def value_domain(raw: DataFrame, cities: DataFrame, states: DataFrame) -> DataFrame:
-    c = domain_of(city_attributes(raw, cities)).withColumn("layer", F.lit("city"))
-    s = domain_of(state_attributes(raw, states)).withColumn("layer", F.lit("state"))
+def value_domain(raw: DataFrame, cities: DataFrame, states: DataFrame, partials: DataFrame | None = None) -> DataFrame:
+    c = domain_of(city_attributes(raw, cities, partials)).withColumn("layer", F.lit("city"))
+    s = domain_of(state_attributes(raw, states, partials)).withColumn("layer", F.lit("state"))
     return c.unionByName(s).select("layer", "nu_ano", "lo", "hi", "features")
 
 
@@ -203,16 +203,16 @@ def simplified(shapes: DataFrame, tolerance: float) -> DataFrame:
     )
 
 
-def city_interactive_layer(raw: DataFrame, cities: DataFrame, tolerance: float = 0.008) -> DataFrame:
-    attrs = styled_city_attributes(raw, cities)
+def city_interactive_layer(raw: DataFrame, cities: DataFrame, tolerance: float = 0.008, partials: DataFrame | None = None) -> DataFrame:
+    attrs = styled_city_attributes(raw, cities, partials)
     j = attach_geometry(attrs, simplified(cities, tolerance))
     return j.select(
         "nu_ano", "record_no", "geocodigo", "nome", "sg_uf_residencia", "count", "nota_med", "colour", "popup", "geometry"
     )
 
 
-def state_interactive_layer(raw: DataFrame, states: DataFrame, tolerance: float = 0.008) -> DataFrame:
-    attrs = styled_state_attributes(raw, states)
+def state_interactive_layer(raw: DataFrame, states: DataFrame, tolerance: float = 0.008, partials: DataFrame | None = None) -> DataFrame:
+    attrs = styled_state_attributes(raw, states, partials)
     j = attach_geometry(attrs, simplified(states, tolerance))
     return j.select("nu_ano", "record_no", "sigla", "nome", "count", "nota_med", "colour", "popup", "geometry")
 
@@ -221,8 +221,8 @@ def _vertices(features: DataFrame) -> DataFrame:
     return geometry.vertex_table(features)
 
 
-def city_static_layer(raw: DataFrame, cities: DataFrame, tolerance: float = 0.025) -> DataFrame:
-    attrs = styled_city_attributes(raw, cities).drop("popup")
+def city_static_layer(raw: DataFrame, cities: DataFrame, tolerance: float = 0.025, partials: DataFrame | None = None) -> DataFrame:
+    attrs = styled_city_attributes(raw, cities, partials).drop("popup")
     feats = attach_geometry(attrs, simplified(cities, tolerance))
     v = _vertices(feats)
     return v.select(
@@ -231,8 +231,8 @@ def city_static_layer(raw: DataFrame, cities: DataFrame, tolerance: float = 0.02
     )
 
 
-def state_static_layer(raw: DataFrame, states: DataFrame, tolerance: float = 0.025) -> DataFrame:
-    attrs = styled_state_attributes(raw, states).drop("popup")
+def state_static_layer(raw: DataFrame, states: DataFrame, tolerance: float = 0.025, partials: DataFrame | None = None) -> DataFrame:
+    attrs = styled_state_attributes(raw, states, partials).drop("popup")
     feats = attach_geometry(attrs, simplified(states, tolerance))
     v = _vertices(feats)
     return v.select(
@@ -243,3 +243,32 @@ def state_static_layer(raw: DataFrame, states: DataFrame, tolerance: float = 0.0
 def simplify_outlines(cities: DataFrame, states: DataFrame, tolerance: float) -> DataFrame:
     feats = geometry.layer_features(cities, states).where(F.col("geometry").isNotNull())
     return simplify.simplify_features(feats, tolerance)
+
+
+def geojson_features(layer_rows: DataFrame, layer: str) -> DataFrame:
+    """One GeoJSON Feature per interactive-layer row, NULL values kept as JSON null."""
+    key = "geocodigo" if layer == "city" else "sigla"
+    state = F.col("sg_uf_residencia") if layer == "city" else F.lit(None).cast("string")
+    coords = F.transform(
+        "geometry", lambda poly: F.transform(poly, lambda ring: F.transform(ring, lambda p: F.array(p["x"], p["y"])))
+    )
+    feature = F.struct(
+        F.lit("Feature").alias("type"),
+        F.struct(F.lit("MultiPolygon").alias("type"), coords.alias("coordinates")).alias("geometry"),
+        F.struct(
+            F.col(key).alias("region_key"),
+            F.col("nome").alias("nome"),
+            state.alias("sg_uf_residencia"),
+            F.col("count").alias("count"),
+            F.col("nota_med").alias("nota_med"),
+            F.col("colour").alias("colour"),
+            F.col("popup").alias("popup"),
+        ).alias("properties"),
+    )
+    return layer_rows.select(
+        F.lit(layer).alias("layer"),
+        "nu_ano",
+        "record_no",
+        state.alias("sg_uf_residencia"),
+        F.to_json(feature, {"ignoreNullFields": "false"}).alias("feature"),
+    )
