@@ -296,4 +296,8 @@ def simplify_features(features: DataFrame, tolerance: float, column: str = "geom
     def run(batches):
         return simplify_batches(batches, tol, column)
 
-    return features.mapInArrow(run, features.schema)
+    # A layer is often one small file with many costly features: spread the
+    # records over the cluster's task slots before the per-feature work.
+    spark = features.sparkSession
+    slots = max(spark.sparkContext.defaultParallelism, 1) * 2
+    return features.repartition(slots).mapInArrow(run, features.schema)
