@@ -286,3 +286,44 @@ def state_area_reconciliation(cities: DataFrame, states: DataFrame) -> DataFrame
         city_a.alias("city_area"),
         gap.alias("gap"),
     )
+
+
+def ring_segments(cities: DataFrame, key: str = "geocodigo") -> DataFrame:
+    """Every ring segment of every record as an undirected edge ``(a, b)`` with its length.
+
+    Endpoints are ordered so that the same border walked in either
+    direction gives the same edge.
+    """
+    rings = cities.where(F.col("geometry").isNotNull()).select(key, F.explode(F.flatten("geometry")).alias("ring"))
+    n = F.size("ring")
+    pairs = F.arrays_zip(F.slice("ring", 1, n - 1).alias("p"), F.slice("ring", 2, n - 1).alias("q"))
+    seg = rings.where(n >= 2).select(key, F.explode(pairs).alias("s"))
+    p, q = F.col("s.p"), F.col("s.q")
+    return seg.where(~(p == q)).select(
+        key,
+        F.least(p, q).alias("a"),
+        F.greatest(p, q).alias("b"),
+        F.sqrt((p["x"] - q["x"]) ** 2 + (p["y"] - q["y"]) ** 2).alias("length"),
+    )
+
+
+def city_adjacency(cities: DataFrame) -> DataFrame:
+    """Pairs of cities sharing a border of positive length, with the shared length.
+
+    Neighbouring outlines share identical border vertices, so a shared
+    border is a set of edges owned by two different cities.  Edges are
+    grouped by their endpoints (a shuffle keyed by the edge, not by city),
+    and only edges with two or more owners produce pairs; touching at a
+    single vertex shares no edge and gives no pair.
+    """
+    edges = ring_segments(cities).dropDuplicates(["geocodigo", "a", "b"])
+    owners = edges.groupBy("a", "b").agg(F.array_sort(F.collect_set("geocodigo")).alias("cities"), F.first("length").alias("length"))
+    shared = owners.where(F.size("cities") >= 2)
+    # Nearly always exactly two owners; a degenerate overlap of k outlines gives its k(k-1)/2 pairs.
+    idx = F.sequence(F.lit(1), F.size("cities"))
+    pairs = F.flatten(
+        F.transform(idx, lambda i: F.transform(F.filter(idx, lambda j: j > i), lambda j: F.struct(
+            F.element_at("cities", i).alias("city_a"), F.element_at("cities", j).alias("city_b"))))
+    )
+    p = shared.select(F.explode(pairs).alias("pr"), "length").select("pr.city_a", "pr.city_b", "length")
+    return p.groupBy("city_a", "city_b").agg(F.sum("length").alias("shared_length"))
