@@ -546,7 +546,7 @@ def eligible_rows_with_key(raw: DataFrame, seed: int) -> DataFrame:
     nulls = [F.col(c).isNull() for c in raw.columns]
     u = (F.pmod(F.xxhash64(F.lit(seed), *cols, *nulls), F.lit(1 << 53)).cast("double") / float(1 << 53)).alias("_u")
     hashed = raw.where(is_eligible()).select(*STATE_KEYS, "nu_inscricao", "co_municipio_residencia", u, *row_fingerprint(raw))
-    return hashed.dropDuplicates(["nu_ano", "nu_inscricao", "_fp1", "_fp2"]).drop("_fp1", "_fp2")
+    return hashed.distinct().drop("_fp1", "_fp2")
 
 
 def unmatched_city_codes(raw: DataFrame, cities: DataFrame) -> DataFrame:

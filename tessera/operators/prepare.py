@@ -77,18 +77,21 @@ def distinct_rows(df: DataFrame, keep: Sequence[str], key: Sequence[str] = CANDI
     """Identical rows once, carrying only the ``keep`` columns.
 
     A plain ``distinct()`` would shuffle every column of a wide table.  Rows
-    that are identical share their candidate key, so the shuffle key is the
-    candidate key plus a 96-bit fingerprint of the whole row; only the kept
-    columns travel through the exchange, and the aggregation is partial on
-    the map side.  Two different rows of one candidate would need to agree on
-    both hashes to be merged.
+    that are identical share their candidate key, so rows are grouped on the
+    candidate key, a 96-bit fingerprint of the whole row and the kept
+    columns; only those travel through the exchange, and the aggregation is
+    partial on the map side.  Two different rows of one candidate would need
+    to agree on both hashes and on every kept column to be merged.
     """
     keep = list(dict.fromkeys(keep))
     key = [k for k in key if k in df.columns]
     carried = [c for c in keep if c not in key]
     fp = row_fingerprint(df)
     slim = df.select(*[F.col(k) for k in key], *fp, *[F.col(c) for c in carried])
-    return slim.dropDuplicates([*key, "_fp1", "_fp2"]).select(*keep)
+    # Identical rows agree on the carried columns too, so grouping on all of
+    # them is the same de-duplication and stays a hash aggregation (taking
+    # first() of text columns would force a sort-based one).
+    return slim.distinct().select(*keep)
 
 
 def eligible_rows(raw: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -101,12 +104,7 @@ def eligible_rows(raw: DataFrame, keep: Sequence[str]) -> DataFrame:
     key = [k for k in CANDIDATE_KEY if k in raw.columns]
     keep = list(dict.fromkeys(keep))
     carried = [c for c in keep if c not in key]
-    return (
-        hashed.where(is_eligible())
-        .select(*key, "_fp1", "_fp2", *carried)
-        .dropDuplicates([*key, "_fp1", "_fp2"])
-        .select(*keep)
-    )
+    return hashed.where(is_eligible()).select(*key, "_fp1", "_fp2", *carried).distinct().select(*keep)
 
 
 def typed_subset(raw: DataFrame) -> DataFrame:
