@@ -143,15 +143,17 @@ def score_gap_by_sex(raw: DataFrame) -> DataFrame:
     """Unrounded composite of eligible women and men per edition and state, and the gap.
 
     Both sexes come out of one aggregation (partials keyed by sex, then
-    pivoted), so candidate rows are shuffled once.
+    pivoted), so candidate rows are shuffled once.  Every edition and state
+    with eligible rows has a row; other sex codes only count toward that.
     """
-    rows = eligible_rows(raw, [*STATE_KEYS, "tp_sexo", *SCORES]).where(F.col("tp_sexo").isin("F", "M"))
+    rows = eligible_rows(raw, [*STATE_KEYS, "tp_sexo", *SCORES])
     p = stats.score_partials(rows, [*STATE_KEYS, "tp_sexo"]).select(
         *STATE_KEYS, "tp_sexo", "count", stats.composite().alias("composite")
-    )
+    ).cache()
+    groups = p.select(*STATE_KEYS).distinct()
     f = p.where(F.col("tp_sexo") == "F").select(*STATE_KEYS, F.col("count").alias("count_f"), F.col("composite").alias("nota_f"))
     m = p.where(F.col("tp_sexo") == "M").select(*STATE_KEYS, F.col("count").alias("count_m"), F.col("composite").alias("nota_m"))
-    j = stats.null_safe_join(f, m, STATE_KEYS, "full")
+    j = stats.null_safe_join(stats.null_safe_join(groups, f, STATE_KEYS, "left"), m, STATE_KEYS, "left")
     return j.select(
         *STATE_KEYS,
         F.coalesce("count_f", F.lit(0)).cast("bigint").alias("count_f"),
@@ -338,8 +340,8 @@ def shrunk_city_scores(raw: DataFrame, k: float = 20.0) -> DataFrame:
     c = city.where(F.col("co_municipio_residencia").isNotNull()).select(
         *CITY_KEYS, "count", stats.exact_total().alias("_total")
     )
-    j = c.join(state, [c[k_].eqNullSafe(state[k_]) for k_ in STATE_KEYS], "left").select(
-        *[c[k_] for k_ in CITY_KEYS], "count", "_total", "_state_total"
+    j = stats.null_safe_join(c, state, list(STATE_KEYS)).where(
+        F.col("_total").isNotNull() & F.col("_state_total").isNotNull()
     )
     # Blend the five-mean totals; dividing by 5 afterwards keeps the rounding exact.
     n = F.col("count").cast("decimal(20,0)")
@@ -356,7 +358,7 @@ def shrunk_city_scores(raw: DataFrame, k: float = 20.0) -> DataFrame:
 def city_year_trend(raw: DataFrame) -> DataFrame:
     """Change of each city's unrounded composite between consecutive editions."""
     c = city_scores_full(raw).select(*CITY_KEYS, "composite")
-    editions = c.select("nu_ano").distinct()
+    editions = raw.select("nu_ano").where(F.col("nu_ano").isNotNull()).distinct()
     order = Window.orderBy(F.col("nu_ano").cast("double"), F.col("nu_ano"))
     prev_of = editions.select("nu_ano", F.lag("nu_ano").over(order).alias("_prev_ano"))
     cur = c.where(F.col("co_municipio_residencia").isNotNull() & F.col("composite").isNotNull()).join(

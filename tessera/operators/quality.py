@@ -22,11 +22,18 @@ from tessera.session import sized_broadcast
 def duplicate_records(raw: DataFrame, key: tuple[str, ...] = ("nu_ano", "nu_inscricao")) -> DataFrame:
     """Registration numbers delivered more than once, with the columns their versions disagree on.
 
-    Rows are first collapsed per key and whole-row fingerprint (partial
-    aggregation absorbs exact repeats); a column differs when its minimum and
-    maximum differ or it is NULL in some versions only.
+    Repeated keys are found first with a narrow count, so only their rows
+    (about one in a hundred) are compared column by column.  Those rows are
+    collapsed per key and whole-row fingerprint; a column differs when its
+    minimum and maximum differ or it is NULL in some versions only.
     """
     cols = [c for c in raw.columns if c not in key]
+    # Most keys occur once: find the repeated ones with a narrow count and
+    # compare full rows only for them.
+    repeated = (
+        raw.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*key).cache()
+    )
+    raw = raw.join(sized_broadcast(repeated, 5_000_000), list(key), "left_semi")
     fp = row_fingerprint(raw)
     lvl1 = raw.select(*key, *fp, *cols).groupBy(*key, "_fp1", "_fp2").agg(
         F.count(F.lit(1)).alias("_copies"),
