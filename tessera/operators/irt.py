@@ -23,28 +23,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from tessera.operators.items import ITEMS, score_sheets, sheets
+from tessera.operators.items import ITEMS, sheets
 
 BOOKLET = ["nu_ano", "test", "co_prova"]
 
 
-def _marks(sheets_df: DataFrame) -> DataFrame:
-    """Per sheet: ``x`` array of 45 correctness flags (0/1)."""
-    scored = score_sheets(sheets_df)
-    a, k = F.col("_a"), F.col("_k")
-    x = F.transform(
-        F.sequence(F.lit(1), F.lit(ITEMS)),
-        lambda i: F.when(
-            (i <= F.size(a)) & (i <= F.size(k)) & (F.try_element_at(a, i) == F.try_element_at(k, i)) & ~F.try_element_at(a, i).isin(".", "*"),
-            F.lit(1.0),
-        ).otherwise(F.lit(0.0)),
-    )
-    return scored.select(*BOOKLET, "nu_inscricao", x.alias("x"))
+def _marks_matrix(answers: pd.Series, keys: pd.Series) -> np.ndarray:
+    """0/1 correctness of each sheet's 45 positions ('.' and '*' never correct)."""
+    n = len(answers)
+    a = np.frombuffer("".join(s[:ITEMS].ljust(ITEMS, "\x00") for s in answers).encode("utf-32-le"), dtype="<u4").reshape(n, ITEMS)
+    k = np.frombuffer("".join(s[:ITEMS].ljust(ITEMS, "\x01") for s in keys).encode("utf-32-le"), dtype="<u4").reshape(n, ITEMS)
+    return ((a == k) & (a != ord(".")) & (a != ord("*"))).astype(float)
 
 
-def _ability_batch(x: pd.Series, b: pd.Series) -> pd.Series:
+def _ability_batch(answers: pd.Series, keys: pd.Series, b: pd.Series) -> pd.Series:
     """Posterior-mode abilities of a batch of sheets, solved together as matrices."""
-    xs = np.stack(x.to_numpy()).astype(float)
+    xs = _marks_matrix(answers, keys)
     bs = np.stack(b.to_numpy()).astype(float)
     theta = np.zeros(len(xs))
     for _ in range(NEWTON_STEPS):
@@ -57,47 +51,57 @@ def _ability_batch(x: pd.Series, b: pd.Series) -> pd.Series:
 
 NEWTON_STEPS = 25
 ability = F.pandas_udf(_ability_batch, DoubleType())
-ability.__doc__ = "Posterior-mode Rasch ability of each sheet (standard normal prior), from marks and difficulties."
+ability.__doc__ = "Posterior-mode Rasch ability of each sheet (standard normal prior), from its marks, key and difficulties."
+
 
+def _correct_at(item: Column) -> Column:
+    ai = F.substring("answers", item, 1)
+    return ((ai != "") & (ai == F.substring("key", item, 1)) & (ai != ".") & (ai != "*")).cast("double")
 
-def _ability(x: Column, b: Column) -> Column:
-    return ability(x, b)
+
+def _difficulty_vectors(items: DataFrame) -> DataFrame:
+    """One row per booklet with its 45 difficulties in item order (booklets x 45 values, broadcast)."""
+    return F.broadcast(
+        items.groupBy(*BOOKLET)
+        .agg(F.array_sort(F.collect_list(F.struct("item", "b"))).alias("_bs"))
+        .select(*BOOKLET, F.transform("_bs", lambda e: e["b"]).alias("bvec"))
+    )
 
 
 def calibrate(raw: DataFrame, rounds: int = 10) -> tuple[DataFrame, DataFrame]:
-    """(items, candidates): difficulty per booklet item, ability per sheet."""
-    marks = _marks(sheets(raw)).cache()
+    """(items, candidates): difficulty per booklet item, ability per sheet.
+
+    Only the sheets' answer and key strings are kept between rounds; marks
+    are derived where they are used.
+    """
+    s = sheets(raw).select(*BOOKLET, "nu_inscricao", "answers", "key").persist()
+    pos = F.explode(F.sequence(F.lit(1), F.lit(ITEMS))).alias("item")
     # Start from the logit of each item's share correct.
-    exploded = marks.select(*BOOKLET, F.posexplode("x").alias("pos", "xi"))
-    items = exploded.groupBy(*BOOKLET, "pos").agg(F.avg("xi").alias("p"))
-    items = items.select(*BOOKLET, "pos", (-F.log((F.col("p") + 0.01) / (F.lit(1.01) - F.col("p")))).alias("b"))
+    share = s.select(*BOOKLET, "answers", "key", pos).groupBy(*BOOKLET, "item").agg(F.avg(_correct_at(F.col("item"))).alias("p"))
+    items = share.select(*BOOKLET, "item", (-F.log((F.col("p") + 0.01) / (F.lit(1.01) - F.col("p")))).alias("b"))
     for _ in range(rounds):
-        table = items.groupBy(*BOOKLET).agg(F.array_sort(F.collect_list(F.struct("pos", "b"))).alias("_bs")).select(
-            *BOOKLET, F.transform("_bs", lambda e: e["b"]).alias("bvec")
+        with_theta = s.join(_difficulty_vectors(items), BOOKLET).select(
+            *BOOKLET, "answers", "key", "bvec", ability("answers", "key", "bvec").alias("theta")
         )
-        table = F.broadcast(table.cache())
-        with_theta = marks.join(table, BOOKLET).select(*BOOKLET, "x", "bvec", _ability(F.col("x"), F.col("bvec")).alias("theta"))
-        e = with_theta.select(
-            *BOOKLET, "theta", F.posexplode(F.arrays_zip(F.col("x").alias("x"), F.col("bvec").alias("b"))).alias("pos", "z")
+        # Exploding the difficulty vector itself gives each item row only its own difficulty.
+        e = with_theta.select(*BOOKLET, "answers", "key", "theta", F.posexplode("bvec").alias("_pos", "_b")).withColumn(
+            "item", F.col("_pos") + 1
         )
-        p = F.lit(1.0) / (F.lit(1.0) + F.exp(F.col("z.b") - F.col("theta")))
-        step = e.groupBy(*BOOKLET, "pos").agg(
-            F.sum(p - F.col("z.x")).alias("g"), F.sum(p * (F.lit(1.0) - p)).alias("h"), F.first("z.b").alias("b")
+        b_i = F.col("_b")
+        p = F.lit(1.0) / (F.lit(1.0) + F.exp(b_i - F.col("theta")))
+        step = e.groupBy(*BOOKLET, "item").agg(
+            F.sum(p - _correct_at(F.col("item"))).alias("g"), F.sum(p * (F.lit(1.0) - p)).alias("h"), F.first(b_i).alias("b")
         )
         # Newton step on the log-likelihood: dL/db = sum(P - x), d2L/db2 = -sum(P(1 - P)); steps are kept within 1 logit.
         move = F.least(F.greatest(F.col("g") / (F.col("h") + F.lit(1e-6)), F.lit(-1.0)), F.lit(1.0))
-        nb = F.least(F.greatest(F.col("b") + move, F.lit(-10.0)), F.lit(10.0)).alias("b")
-        upd = step.select(*BOOKLET, "pos", nb)
+        upd = step.select(*BOOKLET, "item", F.least(F.greatest(F.col("b") + move, F.lit(-10.0)), F.lit(10.0)).alias("b"))
         centre = upd.groupBy(*BOOKLET).agg(F.avg("b").alias("_m"))
-        items = upd.join(F.broadcast(centre), BOOKLET).select(*BOOKLET, "pos", (F.col("b") - F.col("_m")).alias("b"))
+        items = upd.join(F.broadcast(centre), BOOKLET).select(*BOOKLET, "item", (F.col("b") - F.col("_m")).alias("b"))
         items = items.checkpoint(eager=True)
-    table = F.broadcast(
-        items.groupBy(*BOOKLET)
-        .agg(F.array_sort(F.collect_list(F.struct("pos", "b"))).alias("_bs"))
-        .select(*BOOKLET, F.transform("_bs", lambda e: e["b"]).alias("bvec"))
+    candidates = s.join(_difficulty_vectors(items), BOOKLET).select(
+        *BOOKLET, "nu_inscricao", ability("answers", "key", "bvec").alias("ability")
     )
-    candidates = marks.join(table, BOOKLET).select(*BOOKLET, "nu_inscricao", _ability(F.col("x"), F.col("bvec")).alias("ability"))
-    out_items = items.select(*BOOKLET, (F.col("pos") + 1).cast("int").alias("item"), F.col("b").alias("difficulty"))
+    out_items = items.select(*BOOKLET, F.col("item").cast("int").alias("item"), F.col("b").alias("difficulty"))
     return out_items, candidates
 
 
