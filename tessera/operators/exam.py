@@ -508,38 +508,41 @@ def score_quantiles_approx(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-def state_stratified_sample(raw: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+def state_stratified_sample(raw: DataFrame, fraction: float = 0.01, seed: int = 17, buckets: int = 1 << 16) -> DataFrame:
     """Exactly ``max(1, round(fraction * n))`` distinct eligible rows from every (edition, state) stratum.
 
-    Each row gets a pseudo-random key hashed from the seed and the row, so
-    the sample does not depend on partitioning.  Only rows whose key falls
-    under a generous per-stratum threshold are ranked; a stratum that comes
-    up short is ranked whole, so the counts stay exact.
+    Each row gets a pseudo-random key in [0, 1) hashed from the seed and the
+    whole row, so the sample does not depend on partitioning, and a stratum
+    keeps its ``k`` rows with the smallest keys.  The cut is found without
+    sorting a stratum: keys are counted in ``buckets`` equal buckets per
+    stratum (a table bounded by strata times buckets), cumulated to find the
+    bucket where the count reaches ``k``, and only that boundary bucket, a
+    1 / ``buckets`` slice of the stratum, is ranked.
     """
-    rows = eligible_rows_with_key(raw, seed)
-    sizes = rows.groupBy(*STATE_KEYS).agg(F.count(F.lit(1)).alias("_n"))
-    target = F.greatest(F.lit(1), F.round(F.col("_n") * F.lit(fraction)).cast("bigint"))
-    # Keys are uniform over [0, 1); keep about target + 6 sigma + 20 candidates.
-    thr = F.least(
-        F.lit(1.0),
-        (target.cast("double") + F.lit(6.0) * F.sqrt(target.cast("double")) + F.lit(20.0)) / F.col("_n").cast("double"),
-    )
-    sizes = sizes.select(*STATE_KEYS, "_n", target.alias("_k"), thr.alias("_thr"))
-    j = stats.null_safe_join(rows, sizes, STATE_KEYS)
-    cand = j.where(F.col("_u") < F.col("_thr"))
-    found = cand.groupBy(*STATE_KEYS).agg(F.count(F.lit(1)).alias("_c"))
-    short = (
-        stats.null_safe_join(found, sizes.select(*STATE_KEYS, "_k"), STATE_KEYS, "right")
-        .where(F.coalesce(F.col("_c"), F.lit(0)) < F.col("_k"))
-        .select(*STATE_KEYS)
-    )
-    # Strata whose candidates fall short are ranked whole (probability below 1e-9 per stratum).
-    whole = stats.null_safe_join(j, short, STATE_KEYS, "left_semi")
-    pool = stats.null_safe_join(cand, short, STATE_KEYS, "left_anti").unionByName(whole)
-    ranked = pool.withColumn(
-        "_r", F.row_number().over(Window.partitionBy(*STATE_KEYS).orderBy("_u", "nu_inscricao", "co_municipio_residencia"))
+    rows = eligible_rows_with_key(raw, seed).withColumn("_bk", F.floor(F.col("_u") * buckets).cast("int"))
+    hist = rows.groupBy(*STATE_KEYS, "_bk").agg(F.count(F.lit(1)).alias("_c"))
+    strata = Window.partitionBy(*STATE_KEYS)
+    cum = hist.select(
+        *STATE_KEYS,
+        "_bk",
+        "_c",
+        F.sum("_c").over(strata.orderBy("_bk").rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
+        F.sum("_c").over(strata).alias("_n"),
+    ).withColumn("_k", F.greatest(F.lit(1), F.round(F.col("_n") * F.lit(fraction)).cast("bigint")))
+    # The boundary bucket is the first whose cumulative count reaches k.
+    cut = (
+        cum.where(F.col("_cum") >= F.col("_k"))
+        .groupBy(*STATE_KEYS)
+        .agg(F.min_by(F.struct("_bk", (F.col("_k") - F.col("_cum") + F.col("_c")).alias("_need")), F.col("_bk")).alias("_cut"))
+        .select(*STATE_KEYS, F.col("_cut._bk").alias("_cut_bk"), F.col("_cut._need").alias("_need"))
     )
-    return ranked.where(F.col("_r") <= F.col("_k")).select(*STATE_KEYS, "nu_inscricao", "co_municipio_residencia")
+    j = stats.null_safe_join(rows, cut, list(STATE_KEYS))
+    below = j.where(F.col("_bk") < F.col("_cut_bk"))
+    edge = j.where(F.col("_bk") == F.col("_cut_bk")).withColumn(
+        "_r", F.row_number().over(Window.partitionBy(*STATE_KEYS).orderBy("_u", "nu_inscricao", "co_municipio_residencia"))
+    ).where(F.col("_r") <= F.col("_need"))
+    cols = [*STATE_KEYS, "nu_inscricao", "co_municipio_residencia"]
+    return below.select(*cols).unionByName(edge.select(*cols))
 
 
 def eligible_rows_with_key(raw: DataFrame, seed: int) -> DataFrame:
