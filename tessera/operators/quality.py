@@ -1,7 +1,7 @@
 """Data-quality checks of the delivered microdata and its codes.
 
 Every check is one or two aggregations over the raw table with map-side
-partials; reference data (the variable dictionary, the state layer's codes)
+partials; lookup data (the variable dictionary, the state layer's codes)
 is tiny and is broadcast or turned into column expressions.
 """
 
