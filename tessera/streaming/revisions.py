@@ -159,3 +159,74 @@ def late_revision_counts(revisions: DataFrame, allowed_lateness_days: int = 2) -
     return r.groupBy("window_start", "area").agg(
         F.count(F.when(~F.col("_late"), 1)).alias("on_time"), F.count(F.when(F.col("_late"), 1)).alias("late")
     )
+
+
+def start_late_revision_counts(stream: DataFrame, state_dir: str, allowed_lateness_days: int = 2) -> None:
+    """Daily on-time and late revision counts from the live feed, window state dropped once closed.
+
+    Per micro-batch (rows arrive in ``received_at`` order, equal times
+    together): revision ids seen before are skipped; each row's watermark is
+    the largest ``revised_at`` received strictly earlier (the running
+    maximum of earlier batches, or an earlier row of this batch) minus the
+    allowed lateness, and a row older than its watermark counts as late.
+    Counts go to the open windows; a window whose end the watermark has
+    passed is written out and leaves the state.  Late rows for closed windows
+    are written out too, counted apart, never dropped.  State (running
+    maximum, applied ids, open windows) is versioned by batch id, so replays
+    are exact.
+    """
+    applied_path = f"{state_dir}/applied"
+    mark_path = f"{state_dir}/mark"
+    open_path = f"{state_dir}/open"
+    out_path = f"{state_dir}/closed"
+    lateness = F.expr(f"INTERVAL {int(allowed_lateness_days)} DAYS")
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = normalised(batch)
+        fresh = fresh.withColumn("_rank", F.row_number().over(Window.partitionBy("revision_id").orderBy("received_at")))
+        fresh = fresh.where(F.col("_rank") == 1).drop("_rank")
+        seen = read_batches(spark, applied_path, before=batch_id)
+        if seen is not None:
+            fresh = fresh.join(seen.select("revision_id"), "revision_id", "left_anti")
+        fresh = fresh.cache()
+        write_batch(fresh.select("revision_id"), applied_path, batch_id)
+        prior = latest_version(spark, mark_path, before=batch_id)
+        prior_max = prior.first()["max_revised"] if prior is not None else None
+        t = F.unix_micros(F.col("received_at").cast("timestamp"))
+        earlier = Window.orderBy(t).rangeBetween(Window.unboundedPreceding, -1)
+        inside = F.max("revised_at").over(earlier)
+        mark = F.greatest(F.lit(prior_max).cast(fresh.schema["revised_at"].dataType), inside) if prior_max is not None else inside
+        rows = fresh.withColumn("_late", F.coalesce(F.col("revised_at") < mark - lateness, F.lit(False)))
+        day = F.to_date("revised_at").cast(fresh.schema["revised_at"].dataType)
+        counts = rows.groupBy(day.alias("window_start"), "area").agg(
+            F.count(F.when(~F.col("_late"), 1)).alias("on_time"), F.count(F.when(F.col("_late"), 1)).alias("late")
+        )
+        batch_max = fresh.agg(F.max("revised_at")).first()[0]
+        new_max = max([v for v in (prior_max, batch_max) if v is not None], default=None)
+        previous_open = latest_version(spark, open_path, before=batch_id)
+        merged = counts if previous_open is None else previous_open.unionByName(counts)
+        merged = merged.groupBy("window_start", "area").agg(F.sum("on_time").alias("on_time"), F.sum("late").alias("late"))
+        if new_max is None:
+            closed_now = merged.limit(0)
+            still_open = merged
+        else:
+            wm = F.lit(new_max).cast(fresh.schema["revised_at"].dataType) - lateness
+            ends = F.col("window_start") + F.expr("INTERVAL 1 DAYS")
+            closed_now = merged.where(ends <= wm)
+            still_open = merged.where(~(ends <= wm))
+        write_batch(closed_now, out_path, batch_id)
+        write_batch(still_open, open_path, batch_id)
+        write_batch(spark.createDataFrame([(new_max,)], f"max_revised {fresh.schema['revised_at'].dataType.simpleString()}"), mark_path, batch_id)
+        fresh.unpersist()
+
+    run_available(stream.writeStream.foreachBatch(per_batch), f"{state_dir}/checkpoint")
+
+
+def current_late_counts(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Closed windows plus the windows still open after the last batch."""
+    parts = [p for p in (read_batches(spark, f"{state_dir}/closed"), latest_version(spark, f"{state_dir}/open")) if p is not None]
+    out = parts[0].drop("batch") if "batch" in parts[0].columns else parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p.drop("batch") if "batch" in p.columns else p)
+    return out.groupBy("window_start", "area").agg(F.sum("on_time").cast("bigint").alias("on_time"), F.sum("late").cast("bigint").alias("late"))
