@@ -72,3 +72,24 @@ def test_late_revision_counts_match_brute_force(spark):
         want[key] = (on + (not late), lt + late)
     got = {(r.window_start, r.area): (r.on_time, r.late) for r in revisions.late_revision_counts(revs).collect()}
     assert got == want
+
+
+def test_file_ingest_loads_each_path_once_across_restarts(spark):
+    from test_sources import lines_frame, made_up_files
+
+    from tessera.plans.ingest import load_microdata
+    from tessera.streaming import ingest
+
+    lines = lines_frame(spark, made_up_files())
+    root = tempfile.mkdtemp(prefix="tessera-ingest-")
+    landings = sorted({(r.landed_at, r.file_path) for r in lines.select("landed_at", "file_path").collect()})
+    # One landing per file, in arrival order; the second copy of a.csv lands last.
+    stage(lines, f"{root}/in", [(F.col("landed_at") == t) & (F.col("file_path") == p) for t, p in landings])
+    stream = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/in/part=*")
+    ingest.start_microdata_ingest(stream, f"{root}/state")
+    ingest.start_microdata_ingest(stream, f"{root}/state")  # a restart finds nothing new
+    got = sorted(tuple(r) for r in ingest.ingested_table(spark, f"{root}/state").collect())
+    want = sorted(tuple(r) for r in load_microdata(lines, f"{root}/batch/t", f"{root}/batch/q").collect())
+    assert got == want
+    repeats = [(r.file_path, r.landed_at) for r in ingest.repeated_landings(spark, f"{root}/state").collect()]
+    assert repeats == [("a.csv", landings[-1][0])]
