@@ -60,7 +60,11 @@ def _correct_at(item: Column) -> Column:
 
 
 def _difficulty_vectors(items: DataFrame) -> DataFrame:
-    """One row per booklet with its 45 difficulties in item order (booklets x 45 values, broadcast)."""
+    """One row per booklet with its 45 difficulties in item order.
+
+    Broadcast: its size is set by the exam's design (booklets per test and
+    edition), not by the number of candidates.
+    """
     return F.broadcast(
         items.groupBy(*BOOKLET)
         .agg(F.array_sort(F.collect_list(F.struct("item", "b"))).alias("_bs"))

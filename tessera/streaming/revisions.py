@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.session import sized_broadcast
 from tessera.streaming.common import read_batches, run_available, write_batch
 
 KEY = ("nu_inscricao", "area")
@@ -150,7 +151,8 @@ def late_revision_counts(revisions: DataFrame, allowed_lateness_days: int = 2) -
     )
     t = F.unix_micros(F.col("received_at").cast("timestamp"))
     inside = Window.partitionBy("_hour").orderBy(t).rangeBetween(Window.unboundedPreceding, -1)
-    r = first.join(F.broadcast(before), "_hour").withColumn("_inside", F.max("revised_at").over(inside))
+    # One row per arrival hour of the feed: broadcast after a row count, else joined by shuffle.
+    r = first.join(sized_broadcast(before, 1_000_000), "_hour").withColumn("_inside", F.max("revised_at").over(inside))
     mark = F.greatest(F.col("_prior"), F.col("_inside"))
     late = F.coalesce(F.col("revised_at") < mark - F.expr(f"INTERVAL {int(allowed_lateness_days)} DAYS"), F.lit(False))
     # Event-time windows are whole days of the (UTC) revision time.
