@@ -563,14 +563,15 @@ def unmatched_city_codes(raw: DataFrame, cities: DataFrame) -> DataFrame:
 
 def cities_without_candidates(raw: DataFrame, cities: DataFrame) -> DataFrame:
     """City polygons with no eligible candidate in an edition, and how many registered there at all."""
-    editions = raw.select("nu_ano").distinct()
+    # Editions are a handful of values; every polygon is checked in each of them.
+    editions = sorted(r[0] for r in raw.select("nu_ano").where(F.col("nu_ano").isNotNull()).distinct().collect())
     rows = distinct_rows(raw, ["nu_ano", "co_municipio_residencia", "in_treineiro", *PRESENCE_COLUMNS.values()])
     per_city = rows.where(F.col("co_municipio_residencia").isNotNull()).groupBy("nu_ano", "co_municipio_residencia").agg(
         F.count(F.lit(1)).alias("registered"), F.count(F.when(is_eligible(), 1)).alias("_eligible")
     )
-    polys = cities.select("record_no", "geocodigo", "nome")
-    # Editions are a handful of values; every polygon is checked in each of them.
-    grid = polys.crossJoin(F.broadcast(editions))
+    grid = cities.select("record_no", "geocodigo", "nome").withColumn(
+        "nu_ano", F.explode(F.array(*[F.lit(e) for e in editions]).cast("array<string>"))
+    )
     j = grid.join(
         per_city,
         (grid["nu_ano"] == per_city["nu_ano"]) & (grid["geocodigo"] == per_city["co_municipio_residencia"]),
