@@ -93,23 +93,33 @@ def coloured(rows: DataFrame, domain: DataFrame) -> DataFrame:
     return j.withColumn("colour", style.scale_colour("nota_med", "lo", "hi")).drop("lo", "hi")
 
 
-def styled_city_attributes(raw: DataFrame, cities: DataFrame, partials: DataFrame | None = None) -> DataFrame:
-    """Scored city rows with colour and popup."""
-    attrs = city_attributes(raw, cities, partials).where(F.col("nota_med").isNotNull()).cache()
+def styled_city_attributes(
+    raw: DataFrame, cities: DataFrame, partials: DataFrame | None = None, attrs: DataFrame | None = None
+) -> DataFrame:
+    """Scored city rows with colour and popup (``attrs``: precomputed city attributes, if any)."""
+    base = city_attributes(raw, cities, partials) if attrs is None else attrs
+    attrs = base.where(F.col("nota_med").isNotNull()).cache()
     out = coloured(attrs, domain_of(attrs))
     return out.withColumn("popup", style.city_popup("nome", "sg_uf_residencia", "nota_med", "count"))
 
 
-def styled_state_attributes(raw: DataFrame, states: DataFrame, partials: DataFrame | None = None) -> DataFrame:
+def styled_state_attributes(
+    raw: DataFrame, states: DataFrame, partials: DataFrame | None = None, attrs: DataFrame | None = None
+) -> DataFrame:
     """All state rows with colour (grey when unscored) and the state's own popup."""
-    attrs = state_attributes(raw, states, partials).cache()
+    attrs = (state_attributes(raw, states, partials) if attrs is None else attrs).cache()
     out = coloured(attrs, domain_of(attrs))
     return out.withColumn("popup", style.state_popup("nome", "nota_med", "count"))
 
 
 def value_domain(raw: DataFrame, cities: DataFrame, states: DataFrame, partials: DataFrame | None = None) -> DataFrame:
-    c = domain_of(city_attributes(raw, cities, partials)).withColumn("layer", F.lit("city"))
-    s = domain_of(state_attributes(raw, states, partials)).withColumn("layer", F.lit("state"))
+    return domains(city_attributes(raw, cities, partials), state_attributes(raw, states, partials))
+
+
+def domains(city_attrs: DataFrame, state_attrs: DataFrame) -> DataFrame:
+    """Score range of both layers per edition, from their attribute rows."""
+    c = domain_of(city_attrs).withColumn("layer", F.lit("city"))
+    s = domain_of(state_attrs).withColumn("layer", F.lit("state"))
     return c.unionByName(s).select("layer", "nu_ano", "lo", "hi", "features")
 
 
@@ -203,16 +213,16 @@ def simplified(shapes: DataFrame, tolerance: float) -> DataFrame:
     )
 
 
-def city_interactive_layer(raw: DataFrame, cities: DataFrame, tolerance: float = 0.008, partials: DataFrame | None = None) -> DataFrame:
-    attrs = styled_city_attributes(raw, cities, partials)
+def city_interactive_layer(raw: DataFrame, cities: DataFrame, tolerance: float = 0.008, partials: DataFrame | None = None, attrs: DataFrame | None = None) -> DataFrame:
+    attrs = styled_city_attributes(raw, cities, partials, attrs)
     j = attach_geometry(attrs, simplified(cities, tolerance))
     return j.select(
         "nu_ano", "record_no", "geocodigo", "nome", "sg_uf_residencia", "count", "nota_med", "colour", "popup", "geometry"
     )
 
 
-def state_interactive_layer(raw: DataFrame, states: DataFrame, tolerance: float = 0.008, partials: DataFrame | None = None) -> DataFrame:
-    attrs = styled_state_attributes(raw, states, partials)
+def state_interactive_layer(raw: DataFrame, states: DataFrame, tolerance: float = 0.008, partials: DataFrame | None = None, attrs: DataFrame | None = None) -> DataFrame:
+    attrs = styled_state_attributes(raw, states, partials, attrs)
     j = attach_geometry(attrs, simplified(states, tolerance))
     return j.select("nu_ano", "record_no", "sigla", "nome", "count", "nota_med", "colour", "popup", "geometry")
 
@@ -221,8 +231,8 @@ def _vertices(features: DataFrame) -> DataFrame:
     return geometry.vertex_table(features)
 
 
-def city_static_layer(raw: DataFrame, cities: DataFrame, tolerance: float = 0.025, partials: DataFrame | None = None) -> DataFrame:
-    attrs = styled_city_attributes(raw, cities, partials).drop("popup")
+def city_static_layer(raw: DataFrame, cities: DataFrame, tolerance: float = 0.025, partials: DataFrame | None = None, attrs: DataFrame | None = None) -> DataFrame:
+    attrs = styled_city_attributes(raw, cities, partials, attrs).drop("popup")
     feats = attach_geometry(attrs, simplified(cities, tolerance))
     v = _vertices(feats)
     return v.select(
@@ -231,8 +241,8 @@ def city_static_layer(raw: DataFrame, cities: DataFrame, tolerance: float = 0.02
     )
 
 
-def state_static_layer(raw: DataFrame, states: DataFrame, tolerance: float = 0.025, partials: DataFrame | None = None) -> DataFrame:
-    attrs = styled_state_attributes(raw, states, partials).drop("popup")
+def state_static_layer(raw: DataFrame, states: DataFrame, tolerance: float = 0.025, partials: DataFrame | None = None, attrs: DataFrame | None = None) -> DataFrame:
+    attrs = styled_state_attributes(raw, states, partials, attrs).drop("popup")
     feats = attach_geometry(attrs, simplified(states, tolerance))
     v = _vertices(feats)
     return v.select(
