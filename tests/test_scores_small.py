@@ -80,3 +80,31 @@ def test_rollup_levels_agree(spark):
     assert levels[("state", "UA", None)] == (4, 462.5)
     assert levels[("city", "UB", None)] == (1, 700.0)
     assert levels[("edition", None, None)][0] == 7
+
+
+def eleven_cities(spark):
+    """Ten made-up cities scoring 500 on everything and one scoring 900, one candidate each."""
+    rows = []
+    for i in range(11):
+        v = "900" if i == 10 else "500"
+        rows.append({"nu_inscricao": str(i), "nu_ano": "2017", "co_municipio_residencia": f"11000{i:02d}", "sg_uf_residencia": "UA",
+                     "in_treineiro": "0", "tp_presenca_cn": "1", "tp_presenca_ch": "1", "tp_presenca_lc": "1", "tp_presenca_mt": "1",
+                     "nu_nota_cn": v, "nu_nota_ch": v, "nu_nota_lc": v, "nu_nota_mt": v, "nu_nota_redacao": v})
+    return exam_frame(spark, rows)
+
+
+def test_city_outliers_worked_example(spark):
+    out = exam.city_outliers(eleven_cities(spark)).collect()
+    assert len(out) == 1
+    r = out[0]
+    mean = (10 * 500 + 900) / 11
+    sd = ((10 * (500 - mean) ** 2 + (900 - mean) ** 2) / 11) ** 0.5
+    assert r.co_municipio_residencia == "1100010" and r.composite == 900.0
+    assert abs(r.state_mean - mean) < 1e-9 and abs(r.state_sd - sd) < 1e-9 and abs(r.z - (900 - mean) / sd) < 1e-9
+
+
+def test_shrunk_scores_pull_toward_the_state(spark):
+    out = {r.co_municipio_residencia: (r.raw, r.shrunk) for r in exam.shrunk_city_scores(eleven_cities(spark)).collect()}
+    state = (10 * 500 + 900) / 11
+    assert out["1100010"] == (900.0, round((900 + 20 * state) / 21, 1))
+    assert out["1100000"] == (500.0, round((500 + 20 * state) / 21, 1))
