@@ -108,3 +108,16 @@ def test_shrunk_scores_pull_toward_the_state(spark):
     state = (10 * 500 + 900) / 11
     assert out["1100010"] == (900.0, round((900 + 20 * state) / 21, 1))
     assert out["1100000"] == (500.0, round((500 + 20 * state) / 21, 1))
+
+
+def test_city_score_spread_worked_example(spark):
+    base = {"nu_ano": "2017", "co_municipio_residencia": "1100000", "sg_uf_residencia": "UA", "in_treineiro": "0",
+            "tp_presenca_cn": "1", "tp_presenca_ch": "1", "tp_presenca_lc": "1", "tp_presenca_mt": "1"}
+    rows = [dict(base, nu_inscricao=str(i), **{c: v for c in ["nu_nota_cn", "nu_nota_ch", "nu_nota_lc", "nu_nota_mt", "nu_nota_redacao"]})
+            for i, v in enumerate(["500", "600"])]
+    rows.append(dict(rows[0], nu_inscricao="9", nu_nota_mt="n/d"))  # a row without all five scores is left out
+    r = exam.city_score_spread(exam_frame(spark, rows)).collect()[0]
+    sd = (2 * 50.0 ** 2) ** 0.5
+    assert (r.n, r.mean) == (2, 550.0)
+    assert abs(r.sd - sd) < 1e-9
+    assert abs(r.ci_low - (550 - 1.96 * sd / 2 ** 0.5)) < 1e-9 and abs(r.ci_high - (550 + 1.96 * sd / 2 ** 0.5)) < 1e-9
