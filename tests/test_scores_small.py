@@ -121,3 +121,19 @@ def test_city_score_spread_worked_example(spark):
     assert (r.n, r.mean) == (2, 550.0)
     assert abs(r.sd - sd) < 1e-9
     assert abs(r.ci_low - (550 - 1.96 * sd / 2 ** 0.5)) < 1e-9 and abs(r.ci_high - (550 + 1.96 * sd / 2 ** 0.5)) < 1e-9
+
+
+def test_top_city_per_region_keeps_ties_and_names(spark):
+    grid = "array<array<array<struct<x:double,y:double>>>>"
+    base = {"nu_ano": "2017", "in_treineiro": "0", "tp_presenca_cn": "1", "tp_presenca_ch": "1", "tp_presenca_lc": "1", "tp_presenca_mt": "1"}
+    scores = [("1100001", "UA", "900"), ("1200001", "UB", "900"), ("1200002", "UB", "700"), ("1300001", "UC", "800"), ("9999999", "ZZ", "990")]
+    rows = [dict(base, nu_inscricao=str(i), co_municipio_residencia=c, sg_uf_residencia=s,
+                 **{k: v for k in ["nu_nota_cn", "nu_nota_ch", "nu_nota_lc", "nu_nota_mt", "nu_nota_redacao"]})
+            for i, (c, s, v) in enumerate(scores)]
+    states = spark.createDataFrame([(0, "UA", "11", "A", "North", None), (1, "UB", "12", "B", "North", None), (2, "UC", "13", "C", "South", None)],
+                                   f"record_no long, sigla string, geocodigo string, nome string, regiao string, geometry {grid}")
+    cities = spark.createDataFrame([(5, "1100001", "Later", None), (2, "1100001", "First", None), (3, "1300001", "Sul", None)],
+                                   f"record_no long, geocodigo string, nome string, geometry {grid}")
+    out = sorted((r.regiao, r.co_municipio_residencia, r.nome, r.nota_med) for r in exam.top_city_per_region(exam_frame(spark, rows), cities, states).collect())
+    # Made-up layer: the tie in the north gives two rows; a state outside the layer is left out.
+    assert out == [("North", "1100001", "First", 900.0), ("North", "1200001", None, 900.0), ("South", "1300001", "Sul", 800.0)]
