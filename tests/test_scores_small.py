@@ -137,3 +137,18 @@ def test_top_city_per_region_keeps_ties_and_names(spark):
     out = sorted((r.regiao, r.co_municipio_residencia, r.nome, r.nota_med) for r in exam.top_city_per_region(exam_frame(spark, rows), cities, states).collect())
     # Made-up layer: the tie in the north gives two rows; a state outside the layer is left out.
     assert out == [("North", "1100001", "First", 900.0), ("North", "1200001", None, 900.0), ("South", "1300001", "Sul", 800.0)]
+
+
+def test_cities_without_candidates_per_edition(spark):
+    grid = "array<array<array<struct<x:double,y:double>>>>"
+    ok = {"in_treineiro": "0", "tp_presenca_cn": "1", "tp_presenca_ch": "1", "tp_presenca_lc": "1", "tp_presenca_mt": "1"}
+    rows = [
+        dict(ok, nu_inscricao="1", nu_ano="2016", co_municipio_residencia="A"),
+        dict(ok, nu_inscricao="2", nu_ano="2016", co_municipio_residencia="B", in_treineiro="1"),
+        dict(ok, nu_inscricao="3", nu_ano="2017", co_municipio_residencia="A", tp_presenca_mt="0"),
+        dict(ok, nu_inscricao="3", nu_ano="2017", co_municipio_residencia="A", tp_presenca_mt="0"),  # an identical repeat
+    ]
+    cities = spark.createDataFrame([(0, "A", "a", None), (1, "B", "b", None), (2, "C", "c", None)],
+                                   f"record_no long, geocodigo string, nome string, geometry {grid}")
+    out = sorted((r.nu_ano, r.geocodigo, r.registered) for r in exam.cities_without_candidates(exam_frame(spark, rows), cities).collect())
+    assert out == [("2016", "B", 1), ("2016", "C", 0), ("2017", "A", 1), ("2017", "B", 0), ("2017", "C", 0)]
