@@ -152,3 +152,17 @@ def test_cities_without_candidates_per_edition(spark):
                                    f"record_no long, geocodigo string, nome string, geometry {grid}")
     out = sorted((r.nu_ano, r.geocodigo, r.registered) for r in exam.cities_without_candidates(exam_frame(spark, rows), cities).collect())
     assert out == [("2016", "B", 1), ("2016", "C", 0), ("2017", "A", 1), ("2017", "B", 0), ("2017", "C", 0)]
+
+
+def test_city_year_trend_needs_the_edition_right_before(spark):
+    ok = {"in_treineiro": "0", "tp_presenca_cn": "1", "tp_presenca_ch": "1", "tp_presenca_lc": "1", "tp_presenca_mt": "1",
+          "sg_uf_residencia": "UA"}
+
+    def row(i, year, city, v):
+        return dict(ok, nu_inscricao=str(i), nu_ano=year, co_municipio_residencia=city,
+                    **{k: v for k in ["nu_nota_cn", "nu_nota_ch", "nu_nota_lc", "nu_nota_mt", "nu_nota_redacao"]})
+
+    rows = [row(1, "2016", "A", "500"), row(2, "2018", "A", "600"), row(3, "2016", "B", "500"), row(4, "2017", "B", "550"),
+            row(5, "2017", None, "700"), row(6, "2016", None, "600")]
+    out = [(r.co_municipio_residencia, r.nu_ano, r.previous, r.current, r.change) for r in exam.city_year_trend(exam_frame(spark, rows)).collect()]
+    assert out == [("B", "2017", 500.0, 550.0, 50.0)]  # A skips 2017, and NULL codes are left out
