@@ -166,3 +166,16 @@ def test_city_year_trend_needs_the_edition_right_before(spark):
             row(5, "2017", None, "700"), row(6, "2016", None, "600")]
     out = [(r.co_municipio_residencia, r.nu_ano, r.previous, r.current, r.change) for r in exam.city_year_trend(exam_frame(spark, rows)).collect()]
     assert out == [("B", "2017", 500.0, 550.0, 50.0)]  # A skips 2017, and NULL codes are left out
+
+
+def test_score_gap_by_sex(spark):
+    ok = {"nu_ano": "2017", "in_treineiro": "0", "tp_presenca_cn": "1", "tp_presenca_ch": "1", "tp_presenca_lc": "1", "tp_presenca_mt": "1"}
+
+    def row(i, state, sex, v):
+        return dict(ok, nu_inscricao=str(i), sg_uf_residencia=state, tp_sexo=sex,
+                    **{k: v for k in ["nu_nota_cn", "nu_nota_ch", "nu_nota_lc", "nu_nota_mt", "nu_nota_redacao"]})
+
+    rows = [row(1, "UA", "F", "500"), row(2, "UA", "F", "600"), row(3, "UA", "M", "520"), row(4, "UB", "X", "500")]
+    out = {r.sg_uf_residencia: (r.count_f, r.count_m, r.nota_f, r.nota_m, r.gap) for r in exam.score_gap_by_sex(exam_frame(spark, rows)).collect()}
+    assert out["UA"] == (2, 1, 550.0, 520.0, -30.0)
+    assert out["UB"] == (0, 0, None, None, None)
