@@ -168,7 +168,7 @@ class Model(NamedTuple):
         return sigmoid(self.slope * best.astype(np.float64) + self.offset)
 
 
-def train(texts: list[bytes], labels: np.ndarray, rounds: int = 8, seed: int = 7) -> Model:
+def train(texts: list[bytes], labels: np.ndarray, rounds: int = 6, seed: int = 7) -> Model:
     """Fit the tables, the network and the final scale to labelled texts.
 
     A text's own inputs come from tables of the other folds, so that rare words do not give
