@@ -21,12 +21,12 @@ from tessera.llm.storage import stored
 from tessera.llm.text import hash_words, mix, shingle_set, slices, text_bytes
 from tessera.sources.tables import read_table
 
-#: One in so many n-grams, chosen by hash, is counted over all texts to find texts that are mostly unique.
-SAMPLE = 5
+#: Rows of a table of texts' keys that may be broadcast, at about 40 bytes each.
+BROADCAST_ROWS = 1_000_000
 
 
-def sets_of(width: int, sampled: bool):
-    """Function over Arrow batches (``key``, ``text``): size and fingerprint of each n-gram set, and all or a sample of it."""
+def sets_of(width: int, every: int):
+    """Function over Arrow batches (``key``, ``text``): size and fingerprint of each n-gram set, and one in ``every`` n-grams, chosen by hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -35,7 +35,7 @@ def sets_of(width: int, sampled: bool):
                 words, at = hash_words(texts[i:j])
                 sets = [shingle_set(words[a:b], width) for a, b in zip(at[:-1], at[1:], strict=True)]
                 prints = [mix(s).sum(dtype=np.uint64).view(np.int64) for s in sets]
-                kept = [s[s % np.uint64(SAMPLE) == 0] if sampled else s for s in sets]
+                kept = [s[s % np.uint64(every) == 0] for s in sets]
                 ends = np.cumsum([0] + [len(s) for s in kept])
                 grams = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(kept).view(np.int64)))
                 sizes = pa.array([len(s) for s in sets], pa.int64())
@@ -44,15 +44,15 @@ def sets_of(width: int, sampled: bool):
     return run
 
 
-def ngram_sets(texts: DataFrame, width: int, sampled: bool) -> DataFrame:
+def ngram_sets(texts: DataFrame, width: int, every: int = 1) -> DataFrame:
     """``key``, ``n``, ``print`` and ``grams`` of each row's ``text``; a null or empty text has an empty set."""
-    return texts.mapInArrow(sets_of(width, sampled), f"key {texts.schema['key'].dataType.simpleString()}, n bigint, print bigint, grams array<bigint>")
+    return texts.mapInArrow(sets_of(width, every), f"key {texts.schema['key'].dataType.simpleString()}, n bigint, print bigint, grams array<bigint>")
 
 
 def mostly_unique(rows: DataFrame, percent: int) -> DataFrame:
     """Prints of sets in which the sampled n-grams found nowhere else already rule out any link.
 
-    A set of ``n`` n-grams, ``u`` of them its own, overlaps no other by more than ``n - u``
+    Such a text's set of ``n`` n-grams, ``u`` of them its own, overlaps no other by more than ``n - u``
     while each union has ``n`` at least, so a link needs ``100 * (n - u) >= percent * n``.
     """
     owners = rows.select("print", "n", F.explode("grams").alias("gram")).groupBy("gram").agg(F.min("print").alias("print"), F.max("print").alias("other"), F.min("n").alias("n"))
@@ -68,15 +68,18 @@ def profiles(sets: DataFrame, percent: int) -> DataFrame:
     places in it without needing a comparison.
     """
     grams = sets.select("node", "n", F.explode("grams").alias("gram"))
-    counts = grams.groupBy("gram").agg(F.count("*").alias("texts")).filter("texts > 1")
-    rows = grams.join(counts, "gram").groupBy("node", "n").agg(F.array_sort(F.collect_list(F.struct("texts", "gram"))).alias("rare"))
+    counts = grams.groupBy("gram").agg(F.count("*").alias("texts"), F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high").select("gram", "texts")
+    rows = grams.join(counts, "gram").groupBy("node", "n").agg(F.array_sort(F.collect_set(F.struct("texts", "gram"))).alias("rare"))
     need = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.size("rare"))
     return rows.select("node", "n", F.col("rare.gram").alias("shared"), F.slice("rare.gram", 1, F.greatest(F.lit(0), need).cast("int")).alias("first"))
 
 
 def possible(percent: int) -> str:
-    """Whether the sizes of two sets ``x`` and ``y``, and of their shared parts, allow a link."""
-    return f"(100 + {percent}) * least(x.m, y.m) >= {percent} * (x.n + y.n)"
+    """Whether two sets ``x`` and ``y`` can link if this n-gram is the rarest that they share.
+
+    Then they share no more than those that are ``left`` from it on, in either set's order. Linked sets pass at least there.
+    """
+    return f"(100 + {percent}) * least(x.left, y.left) >= {percent} * (x.n + y.n)"
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -95,8 +98,9 @@ def link_sets(sets: DataFrame, percent: int) -> DataFrame:
     that no link between components is lost.
     """
     sets = stored(profiles(sets, percent), "profiles")
-    posts = stored(sets.select("node", "n", F.size("shared").alias("m"), F.explode("first").alias("gram")), "posts")
-    hubs = posts.groupBy("gram").agg(F.min(F.struct((F.col("n") - F.col("m")).alias("own"), "n", "m", "node")).alias("hub")).select("gram", "hub.*")
+    posts = sets.select("node", "n", F.size("shared").alias("m"), F.posexplode("first").alias("place", "gram"))
+    posts = stored(posts.select("node", "n", (F.col("n") - F.col("m")).alias("own"), (F.col("m") - F.col("place")).alias("left"), "gram"), "posts")
+    hubs = posts.groupBy("gram").agg(F.min(F.struct("own", "n", "left", "node")).alias("hub")).select("gram", "hub.*")
     stars = posts.alias("x").join(hubs.alias("y"), F.expr(f"x.gram = y.gram and x.node <> y.node and {possible(percent)}"))
     links = stored(verified(stars.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")), sets, percent), "links")
     found = stored(components(links), "components")
@@ -119,13 +123,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     included, links with nothing and has a null component. Repeated rows give repeated rows.
     """
     texts = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"), "text")
-    rows = stored(ngram_sets(texts, width, sampled=True), "ngrams")
+    rows = stored(ngram_sets(texts, width, every=max(1, 60 // max(1, 100 - percent))), "ngrams")
     classes = rows.filter("n > 0").groupBy("print").agg(F.min("n").alias("n"), F.min("key").alias("key"))
     able = classes.filter(f"n * (100 - {percent}) >= {percent}").join(mostly_unique(rows, percent), "print", "left_anti")
-    able = stored(able.select("key", "print"), "able")
+    able = stored(able.select("key"), "able")
+    able = F.broadcast(able) if able.count() <= BROADCAST_ROWS else able
     whole = texts.alias("t").join(able.alias("s"), F.expr("t.key.text_hash = s.key.text_hash and t.key.doc_id <=> s.key.doc_id"), "left_semi")
-    sets = ngram_sets(whole, width, sampled=False).withColumnRenamed("print", "node").dropDuplicates(["node"])
-    found = link_sets(sets.select("node", "n", "grams"), percent)
+    sets = stored(ngram_sets(whole, width).select(F.col("print").alias("node"), "n", "grams"), "sets")
+    found = link_sets(sets, percent)
     return rows.join(found, rows["print"] == found["node"], "left").select("key", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.coalesce("component", "print")).alias("component"))
 
 

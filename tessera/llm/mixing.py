@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.storage import stored
 from tessera.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -45,6 +46,11 @@ def slot_of_block(block: Column, blocks: Column, source: Column, seed: int) -> C
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), block, swap)
 
 
+def words(text: str = "text") -> Column:
+    """Number of words of a text; a null text has none."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_repeats: int = 3, block_words: int = 128, shards: int = 16, seed: int = 11, run_rows: int = 100_000) -> DataFrame:
     """Choose which words of each row a mix of sources takes, and to which output shards they go.
 
@@ -54,15 +60,13 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_re
     once before any comes again. Each slot is dealt to one of ``shards`` by its hash, which makes
     the sources' counts in a shard multinomial draws. A block knows its slots, so they are joined without a shuffle.
 
-    Returns ``row`` (all columns of ``docs``), ``size`` (words of ``text``), ``source_size``,
-    ``target`` and ``pieces``: for each of the row's blocks ``start`` and ``words``, its part of
-    the row, and ``shards``, one entry for each time it is taken. Texts without words, null
-    included, have no pieces. Rows are ordered by hash within parts of about ``run_rows`` rows, so no
+    ``docs`` holds ``source``, ``size`` (its number of words, as :func:`words` counts them) and any other columns.
+    Returns ``row`` (all columns of ``docs``), ``source_size``, ``target`` and ``pieces``: for each of the row's blocks ``start`` and ``words``, its part of
+    the row, and ``shards``, one entry for each time it is taken. Texts without words have no pieces. Rows are ordered by hash within parts of about ``run_rows`` rows, so no
     task sorts a whole source; runs over the same rows agree.
     """
-    key = F.xxhash64("row.text", *[F.col(f"row.`{c}`") for c in docs.columns if c != "text" and c != "source"])
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"))
-    rows = rows.select("row", "size", F.col("row.source").alias("source"), key.alias("hash"))
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    rows = docs.select(F.struct(*columns).alias("row"), "size", "source", F.xxhash64(*columns).alias("hash"))
     sources = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents")), weights, most_repeats)
     named = lambda df, alias: df.withColumnRenamed("source", alias)
     rows = rows.join(named(sources, "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s", "weight")
@@ -84,7 +88,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_re
         return F.struct((start - first).alias("start"), (F.least((b + 1) * block_words, F.col("end")) - start).alias("words"), dealt.alias("shards"))
 
     blocks = F.when(F.col("size") > 0, F.sequence(F.expr(f"(end - size) div {block_words}"), F.expr(f"(end - 1) div {block_words}"))).otherwise(F.array().cast("array<bigint>"))
-    return rows.select("row", "size", "source_size", "target", F.transform(blocks, piece).alias("pieces"))
+    return rows.select("row", "source_size", "target", F.transform(blocks, piece).alias("pieces"))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
@@ -92,13 +96,14 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
     A text taken whole keeps its form; the words of a part are joined by spaces and ``n_chars``, if present, is counted again.
     """
-    rows = mix_sources(docs, **options)
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    rows = mix_sources(docs.select(whole, "source", words().alias("size")), **options).select("row.row", "row.size", "pieces")
     times = F.array_max(F.transform("pieces", lambda p: F.size(p["shards"])))
     rows = rows.filter("size > 0").select("row", "pieces", times.alias("times")).filter("times > 0")
     rows = rows.select("row", "pieces", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("turn"))
     rows = rows.withColumn("taken", F.filter("pieces", lambda p: F.size(p["shards"]) >= F.col("turn")))
-    words = F.regexp_extract_all("row.text", F.lit(WORD), 0)
-    part = F.transform(F.array(words), lambda w: F.array_join(F.flatten(F.transform("taken", lambda p: F.slice(w, (p["start"] + 1).cast("int"), p["words"].cast("int")))), " "))[0]
+    found = F.regexp_extract_all("row.text", F.lit(WORD), 0)
+    part = F.transform(F.array(found), lambda w: F.array_join(F.flatten(F.transform("taken", lambda p: F.slice(w, (p["start"] + 1).cast("int"), p["words"].cast("int")))), " "))[0]
     rows = rows.withColumn("text", F.when(F.size("taken") == F.size("pieces"), F.col("row.text")).otherwise(part))
     new = {"text": F.col("text")} | ({"n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
     return rows.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
@@ -106,6 +111,6 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
 def mixed_words(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix of the sources by weights 5, 2 and 1 takes."""
-    found = mix_sources(read_table(spark, folder, "documents").select("doc_id", "text", "source"))
+    found = mix_sources(stored(read_table(spark, folder, "documents").select("doc_id", "source", words().alias("size")), "sizes"))
     taken = F.aggregate("pieces", F.lit(0).cast("bigint"), lambda n, p: n + p["words"] * F.size(p["shards"]))
-    return found.select("row.doc_id", "size", "source_size", "target", taken.alias("taken"))
+    return found.select("row.doc_id", "row.size", "source_size", "target", taken.alias("taken"))
