@@ -42,13 +42,13 @@ def count_pieces(blocks: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, found = text_bytes(batch["text"]), {"word": [], "pair": []}
-            for i, j in slices(texts):
-                flat, before, _ = tokens(texts[i:j])
-                found["word"].append(np.unique(flat, return_counts=True))
-                found["pair"].append(np.unique(pairs_of(flat, before), return_counts=True))
-            for kind, parts in found.items():
-                keys, counts = summed([k for k, _ in parts], [c for _, c in parts])
+            texts = text_bytes(batch["text"])
+            for kind, i, j in ((k, i, j) for i, j in slices(texts, 16_000_000) for k in ("word", "pair")):
+                parts = []
+                for a, b in slices(texts[i:j]):
+                    flat, before, _ = tokens(texts[i + a : i + b])
+                    parts.append(np.unique(flat if kind == "word" else pairs_of(flat, before), return_counts=True))
+                keys, counts = summed([k for k, _ in parts], [c.astype(np.uint32) for _, c in parts])
                 cuts = np.searchsorted(keys, np.arange(1, blocks, dtype=np.uint64) * np.uint64(2**64 // blocks))
                 pieces = [(b, k.tobytes(), c.astype("<u4").tobytes()) for b, (k, c) in enumerate(zip(np.split(keys, cuts), np.split(counts, cuts), strict=True)) if len(k)]
                 yield pa.RecordBatch.from_arrays([pa.array([kind] * len(pieces)), *(pa.array(x, t) for x, t in zip(zip(*pieces, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True))], ["kind", "block", "keys", "counts"])

@@ -12,6 +12,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -75,15 +76,23 @@ def elements(page: str) -> Iterator[tuple[str, tuple[str, ...], str]]:
                 stack.pop()
 
 
+@lru_cache(10_000)
 def words_of(token: str) -> set[str]:
     return set(re.split(r"[.\-_:]", token.partition(".")[2]))
 
 
+@lru_cache(10_000)
 def beside(token: str) -> bool:
     """Whether an element stands beside the article: a menu, an advert, a form, comments and the like."""
     return token.partition(".")[0] in BESIDE or bool(words_of(token) & BESIDE_LABELS)
 
 
+@lru_cache(10_000)
+def off_article(path: tuple[str, ...], names: tuple[str, ...] = ()) -> bool:
+    """Whether any element of a path stands beside the article or has one of ``names``."""
+    return any(beside(t) or t.partition(".")[0] in names for t in path)
+
+
 def fitness(path: str) -> int:
     """How well an element's name says that it holds the article."""
     token = path.rpartition(">")[2]
@@ -94,32 +103,41 @@ def slots_of(page: str) -> Iterator[tuple[str, int, int]]:
     """Each element outside menus and the like: its path, how often it occurs, and the characters that it holds."""
     seen, held = Counter(), Counter()
     for kind, path, text in elements(page):
-        if any(beside(t) or t.partition(".")[0] in ("head", "header") for t in path):
+        if kind == "break" or off_article(path, ("head", "header")):
             continue
         if kind == "open":
-            seen[">".join(path)] += 1
-        elif kind == "text" and (size := len(text.strip())):
-            held.update({">".join(path[: k + 1]): size for k in range(len(path))})
-    return ((p, n, held[p]) for p, n in seen.items())
+            seen[path] += 1
+        else:
+            held[path] += len(text.strip())
+    whole = Counter()
+    for path, size in held.items():
+        for k in range(1, len(path) + 1):
+            whole[path[:k]] += size
+    return ((">".join(p), n, whole[p]) for p, n in seen.items())
 
 
 def main_text(page: str, slot: str | None) -> str:
-    """Text of the first element at ``slot``, without what stands beside the article; one line for each block.
+    """Text of the elements at ``slot``, without what stands beside the article; one line for each block.
 
     A page without that element is read by its own best one.
     """
-    found = {p: size for p, n, size in slots_of(page) if n == 1}
-    if slot not in found:
-        slot = max(found, key=lambda p: (fitness(p), found[p], len(p)), default=None)
-    depth = len(slot.split(">")) if slot else 0
-    blocks, now = [], []
+    within = tuple(slot.split(">")) if slot else ()
+    depth, blocks, now, there = len(within), [], [], not slot
     for kind, path, text in elements(page):
         if kind == "text":
-            if ">".join(path[:depth]) == (slot or "") and not any(map(beside, path)):
+            if path[:depth] == within and not off_article(path):
                 now.append(text)
         elif kind == "break":
-            blocks.append("".join(now))
-            now = []
+            if now:
+                blocks.append("".join(now))
+                now = []
+        elif path == within:
+            there = True
+    if not there or not slot:
+        own = {p: size for p, n, size in slots_of(page) if n == 1}
+        best = max(own, key=lambda p: (fitness(p), own[p], len(p)), default=None)
+        if best:
+            return main_text(page, best)
     lines = (" ".join(html.unescape(b).split()) for b in [*blocks, "".join(now)])
     return "\n".join(line for line in lines if line)
 

@@ -34,7 +34,7 @@ def hilbert_index(cell: Column, dimensions: int, bits: int) -> Column:
     return F.transform(F.array(mixed), lambda g: F.aggregate(places, F.lit(0).cast("bigint"), lambda n, p: 2 * n + F.when(F.get(g, p["i"]).bitwiseAND(p["q"]) != 0, 1).otherwise(0)))[0]
 
 
-def shard_by_curve(df: DataFrame, dimensions: list[str], key: str, shards: int = 16, bits: int = 5, run_rows: int = 100_000) -> DataFrame:
+def shard_by_curve(df: DataFrame, dimensions: list[str], key: str, shards: int = 16, bits: int = 5, run_rows: int = 20_000) -> DataFrame:
     """``row`` (all columns of ``df``), ``shard`` and ``slot`` for every row; shard sizes differ by one row at most.
 
     Each dimension is cut into ``2**bits`` steps between its least and greatest value; nulls

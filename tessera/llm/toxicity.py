@@ -39,11 +39,11 @@ class Stream(NamedTuple):
 def read_words(texts: list[bytes]) -> Stream:
     data, begins = join_texts([t.translate(SEPARATORS) for t in texts])
     starts, lengths = word_places(data)
-    words = (hash_at(data, starts, lengths) >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+    words = (hash_at(data, starts, lengths) >> np.uint64(64 - WORD_BITS)).astype(np.int32)
     four = np.ndarray(len(data) - 7, "<u4", data, strides=(1,))
     solid = ~WHITE_SPACE[np.frombuffer(data, np.uint8)]
     inside = np.flatnonzero(solid[1 : len(four) + 1] & solid[2 : len(four) + 2])
-    pieces = (mix(four[inside].astype(np.uint64)) >> np.uint64(64 - PIECE_BITS)).astype(np.int64)
+    pieces = (mix(four[inside].astype(np.uint64)) >> np.uint64(64 - PIECE_BITS)).astype(np.int32)
     return Stream(words, pieces, np.searchsorted(inside, np.append(starts - 1, len(data))), np.searchsorted(starts, begins))
 
 
@@ -168,6 +168,14 @@ class Model(NamedTuple):
         return sigmoid(self.slope * best.astype(np.float64) + self.offset)
 
 
+def read_all(texts: list[bytes]) -> Stream:
+    """The words of many texts, read a few megabytes at a time."""
+    parts = [read_words(texts[i:j]) for i, j in slices(texts)]
+    words, pieces = np.cumsum([0] + [len(p.words) for p in parts]), np.cumsum([0] + [len(p.pieces) for p in parts])
+    ends = lambda name, before: np.concatenate([[0], *(getattr(p, name)[1:] + b for p, b in zip(parts, before, strict=False))])
+    return Stream(np.concatenate([p.words for p in parts]), np.concatenate([p.pieces for p in parts]), ends("piece_at", pieces), ends("starts", words))
+
+
 def train(texts: list[bytes], labels: np.ndarray, rounds: int = 6, seed: int = 7) -> Model:
     """Fit the tables, the network and the final scale to labelled texts.
 
@@ -175,15 +183,16 @@ def train(texts: list[bytes], labels: np.ndarray, rounds: int = 6, seed: int = 7
     its label away. In each round the network learns from every text's most toxic window.
     """
     rng = np.random.default_rng(seed)
-    s, labels = read_words(texts), labels.astype(np.int64)
+    s, labels = read_all(texts), labels.astype(np.int64)
     fold = rng.integers(0, FOLDS, len(texts))
     tables, features = [], np.zeros((len(s.words), INPUTS), np.float32)
     group = fold * 2 + labels
     sizes = np.bincount(group, minlength=2 * FOLDS).reshape(FOLDS, 2)
     for entries, at, bits in ((s.words, s.starts, WORD_BITS), (s.pieces, s.piece_at[s.starts], PIECE_BITS)):
-        text = np.repeat(np.arange(len(texts)), np.diff(at))
-        once = np.unique((text << bits) | entries[at[0] : at[-1]])
-        counts = np.bincount((group[once >> bits] << bits) | (once & ((1 << bits) - 1)), minlength=2 * FOLDS << bits).reshape(FOLDS, 2, -1)
+        counts = np.zeros((2 * FOLDS, 1 << bits), np.int32)
+        for g, i, j in zip(group, at[:-1], at[1:], strict=True):
+            counts[g, np.unique(entries[i:j])] += 1
+        counts = counts.reshape(FOLDS, 2, -1)
         tables.append((counts.sum(0), counts))
     for k in range(FOLDS):
         others = inputs(s, *(evidence(whole - part[k], sizes.sum(0) - sizes[k]) for whole, part in tables))
@@ -219,7 +228,7 @@ def train(texts: list[bytes], labels: np.ndarray, rounds: int = 6, seed: int = 7
     return Model(net, *(evidence(whole, sizes.sum(0)) for whole, _ in tables), *map(float, scale))
 
 
-def fit(docs: DataFrame, labels: DataFrame, most: int = 6_000) -> Model:
+def fit(docs: DataFrame, labels: DataFrame, most: int = 4_000) -> Model:
     """A model from at most ``most`` labelled texts, chosen by the hash of their id.
 
     ``labels`` holds ``doc_id`` and ``toxic``; an id labelled both ways is toxic, and null ids
