@@ -43,7 +43,7 @@ def count_pieces(blocks: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = text_bytes(batch["text"])
-            for kind, i, j in ((k, i, j) for i, j in slices(texts, 16_000_000) for k in ("word", "pair")):
+            for kind, i, j in ((k, i, j) for i, j in slices(texts, 10_000_000) for k in ("word", "pair")):
                 parts = []
                 for a, b in slices(texts[i:j]):
                     flat, before, _ = tokens(texts[i + a : i + b])
@@ -69,9 +69,13 @@ def join_pieces(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return summed([np.frombuffer(k, "<u8") for k in group["keys"].to_pylist()], [np.frombuffer(c, "<u4") for c in group["counts"].to_pylist()])
 
 
-def word_counts(group: pa.Table) -> pa.Table:
+def count_block(group: pa.Table) -> pa.Table:
+    """Counts of one block: a row for each word, or one with the filter's segment for pairs."""
     keys, counts = join_pieces(group)
-    return pa.table({"word": keys.view(np.int64), "count": counts.astype(np.int64)})
+    if group["kind"][0].as_py() == "word":
+        return pa.table({"block": pa.nulls(len(keys), pa.int32()), "bits": pa.nulls(len(keys), pa.binary()), "word": keys.view(np.int64), "count": counts.astype(np.int64)})
+    none = pa.nulls(1, pa.int64())
+    return pa.table({"block": group["block"][:1].combine_chunks(), "bits": pa.array([segment(keys, counts)]), "word": none, "count": none})
 
 
 def levels(counts: np.ndarray) -> np.ndarray:
@@ -84,16 +88,15 @@ def places(keys: np.ndarray, level: int, size: int, probe: int) -> np.ndarray:
     return (mix(keys + np.uint64(level * PROBES + probe)) % np.uint64(size)).astype(np.int64)
 
 
-def segment(group: pa.Table) -> pa.Table:
+def segment(keys: np.ndarray, counts: np.ndarray) -> bytes:
     """The filter's segment for one block of pairs."""
-    keys, counts = join_pieces(group)
     keys, top = keys[counts > 1], levels(counts[counts > 1])
     size = -(-BITS * max(1, int(top.sum())) // 8) * 8
     bits = np.zeros(size, bool)
     for level in range(1, int(top.max(initial=0)) + 1):
         for probe in range(PROBES):
             bits[places(keys[top >= level], level, size, probe)] = True
-    return pa.table({"block": group["block"][:1].cast(pa.int32()), "bits": pa.array([np.packbits(bits).tobytes()])})
+    return np.packbits(bits).tobytes()
 
 
 class PairCounts:
@@ -163,7 +166,7 @@ def score_texts(model, weight: float):
     return run
 
 
-def score_corpus(docs: DataFrame, training: DataFrame, weight: float = 0.4, head_words: int = 1_000_000, max_filter_mb: int = 1_000) -> DataFrame:
+def score_corpus(docs: DataFrame, training: DataFrame, weight: float = 0.4, head_words: int = 250_000, max_filter_mb: int = 1_000) -> DataFrame:
     """Score the texts of ``docs`` (``row``, ``text``) with a model of the texts of ``training`` (``text``).
 
     Tokens are runs of non-space characters, A-Z lower-cased, then one end for each text. A
@@ -178,9 +181,9 @@ def score_corpus(docs: DataFrame, training: DataFrame, weight: float = 0.4, head
     """
     spark = docs.sparkSession
     blocks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pieces = stored(training.select("text").mapInArrow(count_pieces(blocks), "kind string, block int, keys binary, counts binary"), "counts")
-    words = stored(pieces.filter("kind = 'word'").groupBy("block").applyInArrow(word_counts, "word bigint, count bigint"), "words")
-    segments = stored(pieces.filter("kind = 'pair'").groupBy("block").applyInArrow(segment, "block int, bits binary"), "filter")
+    pieces = training.select("text").mapInArrow(count_pieces(blocks), "kind string, block int, keys binary, counts binary")
+    counted = stored(pieces.groupBy("kind", "block").applyInArrow(count_block, "block int, bits binary, word bigint, count bigint"), "counts")
+    words, segments = counted.filter("bits is null").select("word", "count"), counted.filter("bits is not null").select("block", "bits")
     size = segments.agg(F.sum(F.octet_length("bits"))).first()[0] or 0
     if size > max_filter_mb * 1e6:
         raise ValueError(f"the pair filter takes {size / 1e6:.0f} MB; max_filter_mb is {max_filter_mb}")
