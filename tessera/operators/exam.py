@@ -246,7 +246,7 @@ def essay_status_breakdown(raw: DataFrame) -> DataFrame:
         *STATE_KEYS,
         "tp_status_redacao",
         "essays",
-        F.when(F.col("n") > 0, (F.col("s").cast("decimal(26,8)") / F.col("n").cast("decimal(10,0)")).cast("double")).alias("mean_essay"),
+        F.when(F.col("n") > 0, (F.col("s").cast("decimal(26,8)") / F.col("n").cast("decimal(18,0)")).cast("double")).alias("mean_essay"),
     )
 
 
@@ -439,7 +439,7 @@ def city_score_spread(raw: DataFrame) -> DataFrame:
     rows = row_composite(raw, list(CITY_KEYS)).withColumn("_c", F.col("_total").cast("double") / 5.0)
     g = rows.groupBy(*CITY_KEYS).agg(
         F.count(F.lit(1)).alias("n"),
-        (F.sum("_total") / F.count(F.lit(1)).cast("decimal(10,0)") / 5).cast("double").alias("mean"),
+        (F.sum("_total") / F.count(F.lit(1)).cast("decimal(18,0)") / 5).cast("double").alias("mean"),
         F.stddev_samp("_c").alias("_sd"),
     )
     sd = F.when(F.col("n") >= 2, F.col("_sd"))

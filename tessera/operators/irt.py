@@ -59,13 +59,20 @@ def _correct_at(item: Column) -> Column:
     return ((ai != "") & (ai == F.substring("key", item, 1)) & (ai != ".") & (ai != "*")).cast("double")
 
 
+def _by_booklet(rows: DataFrame, booklets: DataFrame) -> DataFrame:
+    """Join on the booklet columns, where a missing code is a booklet of its own."""
+    other = booklets.select(*[F.col(c).alias(f"_b_{c}") for c in BOOKLET], *[c for c in booklets.columns if c not in BOOKLET])
+    same = [F.col(c).eqNullSafe(F.col(f"_b_{c}")) for c in BOOKLET]
+    return rows.join(F.broadcast(other), same).drop(*[f"_b_{c}" for c in BOOKLET])
+
+
 def _difficulty_vectors(items: DataFrame) -> DataFrame:
     """One row per booklet with its 45 difficulties in item order.
 
     Broadcast: its size is set by the exam's design (booklets per test and
     edition), not by the number of candidates.
     """
-    return F.broadcast(
+    return (
         items.groupBy(*BOOKLET)
         .agg(F.array_sort(F.collect_list(F.struct("item", "b"))).alias("_bs"))
         .select(*BOOKLET, F.transform("_bs", lambda e: e["b"]).alias("bvec"))
@@ -84,7 +91,7 @@ def calibrate(raw: DataFrame, rounds: int = 10) -> tuple[DataFrame, DataFrame]:
     share = s.select(*BOOKLET, "answers", "key", pos).groupBy(*BOOKLET, "item").agg(F.avg(_correct_at(F.col("item"))).alias("p"))
     items = share.select(*BOOKLET, "item", (-F.log((F.col("p") + 0.01) / (F.lit(1.01) - F.col("p")))).alias("b"))
     for _ in range(rounds):
-        with_theta = s.join(_difficulty_vectors(items), BOOKLET).select(
+        with_theta = _by_booklet(s, _difficulty_vectors(items)).select(
             *BOOKLET, "answers", "key", "bvec", ability("answers", "key", "bvec").alias("theta")
         )
         # Exploding the difficulty vector itself gives each item row only its own difficulty.
@@ -100,9 +107,9 @@ def calibrate(raw: DataFrame, rounds: int = 10) -> tuple[DataFrame, DataFrame]:
         move = F.least(F.greatest(F.col("g") / (F.col("h") + F.lit(1e-6)), F.lit(-1.0)), F.lit(1.0))
         upd = step.select(*BOOKLET, "item", F.least(F.greatest(F.col("b") + move, F.lit(-10.0)), F.lit(10.0)).alias("b"))
         centre = upd.groupBy(*BOOKLET).agg(F.avg("b").alias("_m"))
-        items = upd.join(F.broadcast(centre), BOOKLET).select(*BOOKLET, "item", (F.col("b") - F.col("_m")).alias("b"))
+        items = _by_booklet(upd, centre).select(*BOOKLET, "item", (F.col("b") - F.col("_m")).alias("b"))
         items = items.checkpoint(eager=True)
-    candidates = s.join(_difficulty_vectors(items), BOOKLET).select(
+    candidates = _by_booklet(s, _difficulty_vectors(items)).select(
         *BOOKLET, "nu_inscricao", ability("answers", "key", "bvec").alias("ability")
     )
     out_items = items.select(*BOOKLET, F.col("item").cast("int").alias("item"), F.col("b").alias("difficulty"))

@@ -207,10 +207,8 @@ def quantile_class_breaks(scores: DataFrame, classes: int = 5) -> DataFrame:
 
 
 def simplified(shapes: DataFrame, tolerance: float) -> DataFrame:
-    """``record_no, geometry`` of every record with a geometry, simplified once."""
-    return simplify.simplify_features(
-        shapes.where(F.col("geometry").isNotNull()).select("record_no", "geometry"), tolerance
-    )
+    """``record_no, geometry`` of every record, simplified once; a missing geometry stays missing."""
+    return simplify.simplify_features(shapes.select("record_no", "geometry"), tolerance)
 
 
 def city_interactive_layer(raw: DataFrame, cities: DataFrame, tolerance: float = 0.008, partials: DataFrame | None = None, attrs: DataFrame | None = None) -> DataFrame:
@@ -264,7 +262,7 @@ def geojson_features(layer_rows: DataFrame, layer: str) -> DataFrame:
     )
     feature = F.struct(
         F.lit("Feature").alias("type"),
-        F.struct(F.lit("MultiPolygon").alias("type"), coords.alias("coordinates")).alias("geometry"),
+        F.when(F.col("geometry").isNotNull(), F.struct(F.lit("MultiPolygon").alias("type"), coords.alias("coordinates"))).alias("geometry"),
         F.struct(
             F.col(key).alias("region_key"),
             F.col("nome").alias("nome"),

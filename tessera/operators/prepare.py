@@ -62,6 +62,10 @@ def is_eligible() -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
+#: Only tables that hold each delivered row once have this column, a copy of ``nu_ano``.
+EDITION = "edition"
+
+
 def row_fingerprint(df: DataFrame) -> list[Column]:
     """Two independent hashes of the whole row, NULL positions included.
 
@@ -84,6 +88,8 @@ def distinct_rows(df: DataFrame, keep: Sequence[str], key: Sequence[str] = CANDI
     to agree on both hashes and on every kept column to be merged.
     """
     keep = list(dict.fromkeys(keep))
+    if EDITION in df.columns:
+        return df.select(*keep)
     key = [k for k in key if k in df.columns]
     carried = [c for c in keep if c not in key]
     fp = row_fingerprint(df)
@@ -100,6 +106,8 @@ def eligible_rows(raw: DataFrame, keep: Sequence[str]) -> DataFrame:
     The eligibility filter is per row, so it runs before the de-duplication
     shuffle and shrinks it.
     """
+    if EDITION in raw.columns:
+        return raw.where(is_eligible()).select(*dict.fromkeys(keep))
     hashed = raw.select("*", *row_fingerprint(raw))
     key = [k for k in CANDIDATE_KEY if k in raw.columns]
     keep = list(dict.fromkeys(keep))

@@ -24,7 +24,7 @@ from tessera.operators.prepare import SCORE_COLUMNS, SUBJECTS
 
 # Exact mean of a decimal sum over a count keeps 19 decimals.
 _SUM_TYPE = "decimal(26,8)"
-_COUNT_TYPE = "decimal(10,0)"
+_COUNT_TYPE = "decimal(18,0)"
 
 
 def score_partials(rows: DataFrame, keys: Sequence[str], subjects: Sequence[str] = SUBJECTS, typed: bool = False) -> DataFrame:

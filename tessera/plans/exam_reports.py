@@ -4,8 +4,10 @@ Parquet tables and returns a lazy DataFrame (nothing is collected)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import exam, prepare
+from tessera.session import output_root
 from tessera.sources.tables import read_table
 
 
@@ -13,6 +15,21 @@ def _exam(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "exam_records")
 
 
+def write_distinct_rows(raw: DataFrame, path: str) -> DataFrame:
+    """Write each different row of ``raw`` once, partitioned by ``edition``, in place of an earlier table.
+
+    Every report takes the result instead of the delivered rows; it then reads only its columns
+    and compares no whole rows.
+    """
+    raw.distinct().withColumn(prepare.EDITION, F.col("nu_ano")).write.mode("overwrite").partitionBy(prepare.EDITION).parquet(path)
+    return raw.sparkSession.read.parquet(path)
+
+
+def distinct_exam_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered rows, identical ones once, written under the work folder."""
+    return write_distinct_rows(_exam(spark, folder), output_root(spark, folder, "distinct_exam_table")).drop(prepare.EDITION)
+
+
 def typed_subset(spark: SparkSession, folder: str) -> DataFrame:
     """Typed twelve-column analysis table, cached for reuse by the city and state jobs."""
     return prepare.typed_subset(_exam(spark, folder)).cache()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import style
 from tessera.operators import geometry, layers
+from tessera.session import output_root
 from tessera.sources.tables import read_table
 
 STATIC_TOLERANCE = 0.025
@@ -70,21 +71,38 @@ def simplify_outlines(spark: SparkSession, folder: str) -> DataFrame:
     return layers.simplify_outlines(_t(spark, folder, "city_shapes"), _t(spark, folder, "state_shapes"), STATIC_TOLERANCE)
 
 
+def written(spark: SparkSession, folder: str, name: str, layer: DataFrame, **beside: DataFrame) -> DataFrame:
+    """Write a finished layer and the tables that are drawn with it, replacing earlier ones; the layer as written."""
+    root = output_root(spark, folder, name)
+    for table, rows in {"layer": layer, **beside}.items():
+        rows.write.mode("overwrite").parquet(f"{root}/{table}")
+    return spark.read.schema(layer.schema).parquet(f"{root}/layer")
+
+
+def _legend(spark: SparkSession, folder: str, layer: str) -> DataFrame:
+    return legend_breaks(spark, folder).where(F.col("layer") == layer)
+
+
 def city_static_layer(spark: SparkSession, folder: str) -> DataFrame:
-    return layers.city_static_layer(_t(spark, folder, "exam_records"), _t(spark, folder, "city_shapes"), STATIC_TOLERANCE)
+    layer = layers.city_static_layer(_t(spark, folder, "exam_records"), _t(spark, folder, "city_shapes"), STATIC_TOLERANCE)
+    return written(spark, folder, "city_static_layer", layer, boundary_lines=geometry.boundary_lines(_t(spark, folder, "state_shapes")))
 
 
 def state_static_layer(spark: SparkSession, folder: str) -> DataFrame:
-    return layers.state_static_layer(_t(spark, folder, "exam_records"), _t(spark, folder, "state_shapes"), STATIC_TOLERANCE)
+    layer = layers.state_static_layer(_t(spark, folder, "exam_records"), _t(spark, folder, "state_shapes"), STATIC_TOLERANCE)
+    return written(spark, folder, "state_static_layer", layer)
 
 
 def city_interactive_layer(spark: SparkSession, folder: str) -> DataFrame:
-    return layers.city_interactive_layer(
+    layer = layers.city_interactive_layer(
         _t(spark, folder, "exam_records"), _t(spark, folder, "city_shapes"), INTERACTIVE_TOLERANCE
     )
+    lines = geometry.boundary_lines(_t(spark, folder, "state_shapes"))
+    return written(spark, folder, "city_interactive_layer", layer, boundary_lines=lines, legend_breaks=_legend(spark, folder, "city"))
 
 
 def state_interactive_layer(spark: SparkSession, folder: str) -> DataFrame:
-    return layers.state_interactive_layer(
+    layer = layers.state_interactive_layer(
         _t(spark, folder, "exam_records"), _t(spark, folder, "state_shapes"), INTERACTIVE_TOLERANCE
     )
+    return written(spark, folder, "state_interactive_layer", layer, legend_breaks=_legend(spark, folder, "state"))

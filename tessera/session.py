@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,23 +28,26 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tesse
 def work_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Only when the setting is absent (a local test session) is a fresh local
-    folder created and registered, so later checkpoints land there too.
+    Only in a local session without that setting is a fresh local folder
+    created and registered, so later checkpoints land there too.  On a
+    cluster its executors could not share one, so the setting is required.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         spark.sparkContext.setCheckpointDir(conf)
         return conf.rstrip("/")
+    if not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="tessera-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
     return local
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the checkpoint folder and return the reloaded frame."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def output_root(spark: SparkSession, folder: str, job: str) -> str:
+    """A folder under the shared work folder, distinct per input folder and job."""
+    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    return f"{work_dir(spark)}/{job}/{tag}"
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:

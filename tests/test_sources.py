@@ -63,8 +63,8 @@ def test_load_quarantines_and_loads_each_path_once(spark):
 
     lines = lines_frame(spark, made_up_files())
     root = tempfile.mkdtemp(prefix="tessera-load-")
-    first = load_microdata(lines, f"{root}/t", f"{root}/q").collect()
-    again = load_microdata(lines, f"{root}/t", f"{root}/q").collect()
+    first = load_microdata(lines, f"{root}/t", f"{root}/q", f"{root}/l").collect()
+    again = load_microdata(lines, f"{root}/t", f"{root}/q", f"{root}/l").collect()
     assert sorted((r.file_path, r.line_no) for r in first) == sorted((r.file_path, r.line_no) for r in again)
     keys = {(r.file_path, r.line_no) for r in first}
     assert keys == {("a.csv", 2), ("a.csv", 3), ("b.csv", 2), ("c.csv", 2)}

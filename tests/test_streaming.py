@@ -89,7 +89,7 @@ def test_file_ingest_loads_each_path_once_across_restarts(spark):
     ingest.start_microdata_ingest(stream, f"{root}/state")
     ingest.start_microdata_ingest(stream, f"{root}/state")  # a restart finds nothing new
     got = sorted(tuple(r) for r in ingest.ingested_table(spark, f"{root}/state").collect())
-    want = sorted(tuple(r) for r in load_microdata(lines, f"{root}/batch/t", f"{root}/batch/q").collect())
+    want = sorted(tuple(r) for r in load_microdata(lines, f"{root}/batch/t", f"{root}/batch/q", f"{root}/batch/l").collect())
     assert got == want
     repeats = [(r.file_path, r.landed_at) for r in ingest.repeated_landings(spark, f"{root}/state").collect()]
     assert repeats == [("a.csv", landings[-1][0])]
