@@ -51,7 +51,7 @@ def words(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
 
 
-def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_repeats: int = 3, block_words: int = 128, shards: int = 16, seed: int = 11, run_rows: int = 20_000) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_repeats: int = 3, block_words: int = 128, shards: int = 16, seed: int = 11, run_rows: int = 5_000) -> DataFrame:
     """Choose which words of each row a mix of sources takes, and to which output shards they go.
 
     The words of a source, one document after another, are packed into blocks of
