@@ -8,8 +8,9 @@ over the answer sheets:
   mode under a standard normal prior (finite even for perfect sheets),
   vectorised over Arrow batches of sheets in a pandas UDF;
 - difficulties given abilities: one Newton step per item from sums over its
-  sheets, aggregated map-side like any item statistic, then centred so each
-  booklet's difficulties average zero.
+  sheets, then centred so each booklet's difficulties average zero.  The sums
+  are reduced per Arrow batch, so the shuffle carries 45 rows per booklet and
+  batch, never one row per sheet and item.
 
 Abilities are never stored between rounds; only the item table (booklets
 times 45 rows) is carried, broadcast to every task.
@@ -19,44 +20,54 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from tessera.operators.items import ITEMS, sheets
+from tessera.operators.items import ITEMS, mark_matrix, sheets
 
 BOOKLET = ["nu_ano", "test", "co_prova"]
 
 
 def _marks_matrix(answers: pd.Series, keys: pd.Series) -> np.ndarray:
     """0/1 correctness of each sheet's 45 positions ('.' and '*' never correct)."""
-    n = len(answers)
-    a = np.frombuffer("".join(s[:ITEMS].ljust(ITEMS, "\x00") for s in answers).encode("utf-32-le"), dtype="<u4").reshape(n, ITEMS)
-    k = np.frombuffer("".join(s[:ITEMS].ljust(ITEMS, "\x01") for s in keys).encode("utf-32-le"), dtype="<u4").reshape(n, ITEMS)
+    a, k = mark_matrix(answers.tolist(), "\x00"), mark_matrix(keys.tolist(), "\x01")
     return ((a == k) & (a != ord(".")) & (a != ord("*"))).astype(float)
 
 
-def _ability_batch(answers: pd.Series, keys: pd.Series, b: pd.Series) -> pd.Series:
-    """Posterior-mode abilities of a batch of sheets, solved together as matrices."""
-    xs = _marks_matrix(answers, keys)
-    bs = np.stack(b.to_numpy()).astype(float)
+def _abilities(xs: np.ndarray, bs: np.ndarray) -> np.ndarray:
+    """Posterior-mode ability of each row of marks, all rows solved together."""
     theta = np.zeros(len(xs))
     for _ in range(NEWTON_STEPS):
         p = 1.0 / (1.0 + np.exp(bs - theta[:, None]))
-        g = (xs - p).sum(axis=1) - theta
-        h = (p * (1.0 - p)).sum(axis=1) + 1.0
-        theta = theta + g / h
-    return pd.Series(theta)
+        theta += ((xs - p).sum(axis=1) - theta) / ((p * (1.0 - p)).sum(axis=1) + 1.0)
+    return theta
+
+
+def _ability_batch(answers: pd.Series, keys: pd.Series, b: pd.Series) -> pd.Series:
+    return pd.Series(_abilities(_marks_matrix(answers, keys), np.stack(b.to_numpy()).astype(float)))
 
 
 NEWTON_STEPS = 25
 ability = F.pandas_udf(_ability_batch, DoubleType())
 ability.__doc__ = "Posterior-mode Rasch ability of each sheet (standard normal prior), from its marks, key and difficulties."
 
+STEP_PARTIALS = "nu_ano string, test string, co_prova string, item int, b double, g double, h double"
+
 
-def _correct_at(item: Column) -> Column:
-    ai = F.substring("answers", item, 1)
-    return ((ai != "") & (ai == F.substring("key", item, 1)) & (ai != ".") & (ai != "*")).cast("double")
+def _step_partials(batches):
+    """Per Arrow batch and booklet: each item's difficulty and the first and second derivatives summed over sheets."""
+    for pdf in batches:
+        out = []
+        for key, idx in pdf.groupby(BOOKLET, dropna=False, sort=False).indices.items():
+            part = pdf.iloc[idx]
+            b = np.asarray(part["bvec"].iloc[0], dtype=float)
+            xs = _marks_matrix(part["answers"], part["key"])
+            p = 1.0 / (1.0 + np.exp(b - _abilities(xs, b)[:, None]))
+            g, h = (p - xs).sum(axis=0), (p * (1.0 - p)).sum(axis=0)
+            out += [(*key, i + 1, float(b[i]), float(g[i]), float(h[i])) for i in range(ITEMS)]
+        if out:
+            yield pd.DataFrame(out, columns=[*BOOKLET, "item", "b", "g", "h"])
 
 
 def _by_booklet(rows: DataFrame, booklets: DataFrame) -> DataFrame:
@@ -79,36 +90,29 @@ def _difficulty_vectors(items: DataFrame) -> DataFrame:
     )
 
 
-def calibrate(raw: DataFrame, rounds: int = 10) -> tuple[DataFrame, DataFrame]:
+def calibrate(raw: DataFrame, tol: float = 0.01) -> tuple[DataFrame, DataFrame]:
     """(items, candidates): difficulty per booklet item, ability per sheet.
 
-    Only the sheets' answer and key strings are kept between rounds; marks
-    are derived where they are used.
+    Rounds go on until no difficulty moves by more than ``tol`` logits.  An
+    item's prior (normal, deviation 3) keeps it finite when all or none
+    answer it.  Steps are limited to one logit, and to ever less after ten
+    rounds, so that the rounds end.
     """
-    s = sheets(raw).select(*BOOKLET, "nu_inscricao", "answers", "key").persist()
-    pos = F.explode(F.sequence(F.lit(1), F.lit(ITEMS))).alias("item")
-    # Start from the logit of each item's share correct.
-    share = s.select(*BOOKLET, "answers", "key", pos).groupBy(*BOOKLET, "item").agg(F.avg(_correct_at(F.col("item"))).alias("p"))
-    items = share.select(*BOOKLET, "item", (-F.log((F.col("p") + 0.01) / (F.lit(1.01) - F.col("p")))).alias("b"))
-    for _ in range(rounds):
-        with_theta = _by_booklet(s, _difficulty_vectors(items)).select(
-            *BOOKLET, "answers", "key", "bvec", ability("answers", "key", "bvec").alias("theta")
-        )
-        # Exploding the difficulty vector itself gives each item row only its own difficulty.
-        e = with_theta.select(*BOOKLET, "answers", "key", "theta", F.posexplode("bvec").alias("_pos", "_b")).withColumn(
-            "item", F.col("_pos") + 1
-        )
-        b_i = F.col("_b")
-        p = F.lit(1.0) / (F.lit(1.0) + F.exp(b_i - F.col("theta")))
-        step = e.groupBy(*BOOKLET, "item").agg(
-            F.sum(p - _correct_at(F.col("item"))).alias("g"), F.sum(p * (F.lit(1.0) - p)).alias("h"), F.first(b_i).alias("b")
-        )
-        # Newton step on the log-likelihood: dL/db = sum(P - x), d2L/db2 = -sum(P(1 - P)); steps are kept within 1 logit.
-        move = F.least(F.greatest(F.col("g") / (F.col("h") + F.lit(1e-6)), F.lit(-1.0)), F.lit(1.0))
-        upd = step.select(*BOOKLET, "item", F.least(F.greatest(F.col("b") + move, F.lit(-10.0)), F.lit(10.0)).alias("b"))
-        centre = upd.groupBy(*BOOKLET).agg(F.avg("b").alias("_m"))
-        items = _by_booklet(upd, centre).select(*BOOKLET, "item", (F.col("b") - F.col("_m")).alias("b"))
-        items = items.checkpoint(eager=True)
+    s = sheets(raw).select(*BOOKLET, "nu_inscricao", "answers", "key").checkpoint()
+    booklets = s.select(*BOOKLET).distinct()
+    items = booklets.select(*BOOKLET, F.explode(F.sequence(F.lit(1), F.lit(ITEMS))).alias("item"), F.lit(0.0).alias("b"))
+    rounds, moved = 0, tol + 1
+    while moved > tol:
+        rounds += 1
+        sheets_now = _by_booklet(s, _difficulty_vectors(items)).select(*BOOKLET, "answers", "key", "bvec")
+        sums = sheets_now.mapInPandas(_step_partials, STEP_PARTIALS).groupBy(*BOOKLET, "item").agg(F.first("b").alias("b"), F.sum("g").alias("g"), F.sum("h").alias("h"))
+        # Newton step on the log-posterior: dL/db = sum(P - x) - b / 9, d2L/db2 = -sum(P(1 - P)) - 1 / 9.
+        move = (F.col("g") - F.col("b") / 9) / (F.col("h") + F.lit(1 / 9))
+        most = F.lit(min(1.0, 0.8 ** (rounds - 10)))
+        moves = sums.select(*BOOKLET, "item", "b", (F.col("b") + F.least(F.greatest(move, -most), most)).alias("new"))
+        centre = moves.groupBy(*BOOKLET).agg(F.avg("new").alias("mean"))
+        items = _by_booklet(moves, centre).select(*BOOKLET, "item", F.col("b").alias("old"), (F.col("new") - F.col("mean")).alias("b")).checkpoint()
+        moved = items.agg(F.max(F.abs(F.col("b") - F.col("old")))).first()[0] or 0.0
     candidates = _by_booklet(s, _difficulty_vectors(items)).select(
         *BOOKLET, "nu_inscricao", ability("answers", "key", "bvec").alias("ability")
     )
@@ -116,12 +120,12 @@ def calibrate(raw: DataFrame, rounds: int = 10) -> tuple[DataFrame, DataFrame]:
     return out_items, candidates
 
 
-def item_response_calibration(raw: DataFrame, rounds: int = 10) -> DataFrame:
+def item_response_calibration(raw: DataFrame) -> DataFrame:
     """Item difficulties and candidate abilities in one long table (``level`` item or candidate)."""
     from tessera.session import work_dir
 
     work_dir(raw.sparkSession)
-    items, cands = calibrate(raw, rounds)
+    items, cands = calibrate(raw)
     i = items.select(
         F.lit("item").alias("level"), *BOOKLET, "item", F.lit(None).cast("string").alias("nu_inscricao"), F.col("difficulty").alias("estimate")
     )

@@ -3,12 +3,13 @@
 Each ring is first reduced with Douglas and Peucker (1973) at the given
 tolerance, measuring point-to-segment distances in the plane (degrees, no
 reprojection).  The result is then repaired in the spirit of Saalfeld (1999):
-while an output segment crosses another segment of the same feature, or a
-hole leaves its shell, the farthest dropped vertex under an offending
-segment is put back.  Kept vertices are always a subsequence of the input
-ring starting at its first point, so rings stay closed, and every ring keeps
-at least 4 points, so no ring is lost.  If no repair is possible the
-feature keeps its input outline, which is valid by assumption.
+while an output segment crosses another segment of the same feature, the
+farthest dropped vertex under it is put back and both halves are reduced
+again, so dropped points stay within the tolerance; a shell that a hole has
+left gets all its vertices back.  Kept vertices are always a subsequence of
+the input ring starting at its first point, so rings stay closed, and every
+ring keeps at least 4 points, so no ring is lost.  Crossings that the input
+itself has stay.
 
 The work is per record: :func:`simplify_features` runs it with
 ``mapInArrow`` over Arrow batches, without a shuffle.  Neighbouring features
@@ -61,23 +62,19 @@ def _farthest_between(x: np.ndarray, y: np.ndarray, a: int, b: int) -> int:
     return a + 1 + int(np.argmax(d))
 
 
-def _ensure_min_points(x: np.ndarray, y: np.ndarray, idx: np.ndarray, minimum: int = 4) -> np.ndarray:
-    """Add back the farthest dropped vertices until the ring has ``minimum`` points."""
-    idx = list(idx)
-    while len(idx) < minimum:
-        best, best_d, best_pos = None, -1.0, None
-        for j in range(len(idx) - 1):
-            a, b = idx[j], idx[j + 1]
-            if b - a < 2:
-                continue
-            k = _farthest_between(x, y, a, b)
-            d = float(_seg_dist(x[k : k + 1], y[k : k + 1], x[a], y[a], x[b], y[b])[0])
-            if d > best_d:
-                best, best_d, best_pos = k, d, j + 1
-        if best is None:
-            break
-        idx.insert(best_pos, best)
-    return np.asarray(idx, dtype=np.int64)
+def _put_back(x: np.ndarray, y: np.ndarray, a: int, b: int, tol: float) -> np.ndarray:
+    """Vertices that split the segment a-b at its farthest dropped vertex, both halves within ``tol`` again."""
+    k = _farthest_between(x, y, a, b)
+    return np.concatenate([a + douglas_peucker(x[a : k + 1], y[a : k + 1], tol), k + douglas_peucker(x[k : b + 1], y[k : b + 1], tol)])
+
+
+def _ensure_min_points(x: np.ndarray, y: np.ndarray, idx: np.ndarray, tol: float, minimum: int = 4) -> np.ndarray:
+    """Put back the farthest dropped vertices until the ring has ``minimum`` points."""
+    while len(idx) < min(minimum, len(x)):
+        spans = [(a, b, _farthest_between(x, y, a, b)) for a, b in zip(idx[:-1], idx[1:]) if b - a >= 2]
+        a, b, _ = max(spans, key=lambda s: _seg_dist(x[s[2]], y[s[2]], x[s[0]], y[s[0]], x[s[1]], y[s[1]]))
+        idx = np.union1d(idx, _put_back(x, y, a, b, tol))
+    return idx
 
 
 def _orient(ax, ay, bx, by, cx, cy):
@@ -93,68 +90,59 @@ def _on_segment(ax, ay, bx, by, px, py):
     )
 
 
-def crossing_segments(segs: np.ndarray, ring_of: np.ndarray, pos_of: np.ndarray, ring_len: np.ndarray) -> set[int]:
+def _overlapping_boxes(segs: np.ndarray, most: int = 2_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of segments whose bounding boxes meet, found by a sweep along x, in blocks of about ``most`` pairs."""
+    x1, y1, x2, y2 = segs.T
+    order = np.argsort(np.minimum(x1, x2), kind="stable")
+    low, high = np.minimum(x1, x2)[order], np.maximum(x1, x2)[order]
+    bottom, top = np.minimum(y1, y2)[order], np.maximum(y1, y2)[order]
+    later = np.searchsorted(low, high, "right") - np.arange(len(segs)) - 1
+    done = np.concatenate([[0], np.cumsum(later)])
+    s = 0
+    while s < len(segs):
+        e = max(s + 1, int(np.searchsorted(done, done[s] + most, "right")) - 1)
+        i = np.repeat(np.arange(s, e), later[s:e])
+        j = i + 1 + np.arange(len(i)) - (done[i] - done[s])
+        meet = (bottom[i] <= top[j]) & (bottom[j] <= top[i])
+        yield order[i[meet]], order[j[meet]]
+        s = e
+
+
+def crossing_segments(
+    segs: np.ndarray, ring_of: np.ndarray, pos_of: np.ndarray, ring_len: np.ndarray, fresh: np.ndarray | None = None
+) -> set[int]:
     """Indices of segments that cross or overlap another, non-adjacent segment.
 
     ``segs`` is ``(m, 4)`` of x1, y1, x2, y2.  Segments touching only at a
-    shared end point are not crossings.  Pairs are pre-filtered by bounding
-    box in blocks, so memory stays linear in ``m`` per block.
+    shared end point are not crossings.  With ``fresh`` (a flag per segment)
+    only pairs with a fresh segment are tested.
     """
-    m = len(segs)
     bad: set[int] = set()
-    if m < 2:
-        return bad
     x1, y1, x2, y2 = segs.T
-    minx, maxx = np.minimum(x1, x2), np.maximum(x1, x2)
-    miny, maxy = np.minimum(y1, y2), np.maximum(y1, y2)
-    block = 512
-    for s in range(0, m, block):
-        e = min(m, s + block)
-        ii = np.arange(s, e)[:, None]
-        jj = np.arange(m)[None, :]
-        cand = (
-            (jj > ii)
-            & (minx[s:e, None] <= maxx[None, :])
-            & (minx[None, :] <= maxx[s:e, None])
-            & (miny[s:e, None] <= maxy[None, :])
-            & (miny[None, :] <= maxy[s:e, None])
-        )
-        pi, pj = np.nonzero(cand)
-        if len(pi) == 0:
-            continue
-        pi = pi + s
+    for pi, pj in _overlapping_boxes(segs):
         # Consecutive segments of one ring share a vertex by construction.
-        same = ring_of[pi] == ring_of[pj]
         gap = np.abs(pos_of[pi] - pos_of[pj])
-        adjacent = same & ((gap == 1) | (gap == ring_len[ring_of[pi]] - 1))
-        pi, pj = pi[~adjacent], pj[~adjacent]
-        if len(pi) == 0:
-            continue
+        tested = ~((ring_of[pi] == ring_of[pj]) & ((gap == 1) | (gap == ring_len[ring_of[pi]] - 1)))
+        if fresh is not None:
+            tested &= fresh[pi] | fresh[pj]
+        pi, pj = pi[tested], pj[tested]
         ax, ay, bx, by = x1[pi], y1[pi], x2[pi], y2[pi]
         cx, cy, dx, dy = x1[pj], y1[pj], x2[pj], y2[pj]
-        o1 = _orient(ax, ay, bx, by, cx, cy)
-        o2 = _orient(ax, ay, bx, by, dx, dy)
-        o3 = _orient(cx, cy, dx, dy, ax, ay)
-        o4 = _orient(cx, cy, dx, dy, bx, by)
-        proper = (o1 * o2 < 0) & (o3 * o4 < 0)
-        shares = (
-            ((ax == cx) & (ay == cy))
-            | ((ax == dx) & (ay == dy))
-            | ((bx == cx) & (by == cy))
-            | ((bx == dx) & (by == dy))
-        )
-        touch = (
-            ((o1 == 0) & _on_segment(ax, ay, bx, by, cx, cy) & ~(((cx == ax) & (cy == ay)) | ((cx == bx) & (cy == by))))
-            | ((o2 == 0) & _on_segment(ax, ay, bx, by, dx, dy) & ~(((dx == ax) & (dy == ay)) | ((dx == bx) & (dy == by))))
-            | ((o3 == 0) & _on_segment(cx, cy, dx, dy, ax, ay) & ~(((ax == cx) & (ay == cy)) | ((ax == dx) & (ay == dy))))
-            | ((o4 == 0) & _on_segment(cx, cy, dx, dy, bx, by) & ~(((bx == cx) & (by == cy)) | ((bx == dx) & (by == dy))))
+        o1, o2 = _orient(ax, ay, bx, by, cx, cy), _orient(ax, ay, bx, by, dx, dy)
+        o3, o4 = _orient(cx, cy, dx, dy, ax, ay), _orient(cx, cy, dx, dy, bx, by)
+
+        def touches(o, px, py, qx, qy, rx, ry):
+            """An end point p on the segment q-r, but not at its ends."""
+            return (o == 0) & _on_segment(qx, qy, rx, ry, px, py) & ~((px == qx) & (py == qy)) & ~((px == rx) & (py == ry))
+
+        hit = (
+            ((o1 * o2 < 0) & (o3 * o4 < 0))
+            | touches(o1, cx, cy, ax, ay, bx, by)
+            | touches(o2, dx, dy, ax, ay, bx, by)
+            | touches(o3, ax, ay, cx, cy, dx, dy)
+            | touches(o4, bx, by, cx, cy, dx, dy)
         )
-        # Collinear overlap of two segments that also share an end point.
-        overlap = shares & (o1 == 0) & (o2 == 0) & touch
-        hit = proper | touch | overlap
-        for k in np.flatnonzero(hit):
-            bad.add(int(pi[k]))
-            bad.add(int(pj[k]))
+        bad.update(pi[hit].tolist(), pj[hit].tolist())
     return bad
 
 
@@ -167,70 +155,59 @@ def point_in_ring(px: float, py: float, x: np.ndarray, y: np.ndarray) -> bool:
     return bool(np.count_nonzero(cond & (px < xs)) % 2 == 1)
 
 
-def simplify_rings(polygons: list[list[tuple[np.ndarray, np.ndarray]]], tol: float) -> list[list[np.ndarray]]:
-    """Kept vertex indices for every ring of one feature (polygons of rings of x, y arrays)."""
-    flat = [(pi, ri, x, y) for pi, poly in enumerate(polygons) for ri, (x, y) in enumerate(poly)]
-    kept = []
-    for _, _, x, y in flat:
-        n = len(x)
-        if n < 4:
-            kept.append(np.arange(n))
+def _shell_to_restore(flat: list, kept: list[np.ndarray]) -> int | None:
+    """A simplified shell that one of its holes has left, if any."""
+    shell = 0
+    for r, (ri, x, y) in enumerate(flat):
+        if ri == 0:
+            shell = r
             continue
-        kept.append(_ensure_min_points(x, y, douglas_peucker(x, y, tol)))
-
-    for _ in range(10_000):
-        segs, ring_of, pos_of = [], [], []
-        for r, (_, _, x, y) in enumerate(flat):
-            k = kept[r]
-            if len(k) < 2:
-                continue
-            segs.append(np.column_stack([x[k[:-1]], y[k[:-1]], x[k[1:]], y[k[1:]]]))
-            ring_of.append(np.full(len(k) - 1, r))
-            pos_of.append(np.arange(len(k) - 1))
-        if not segs:
-            break
-        segs_a = np.vstack(segs)
-        ring_a = np.concatenate(ring_of)
-        pos_a = np.concatenate(pos_of)
-        ring_len = np.array([max(len(k) - 1, 1) for k in kept])
-        bad = crossing_segments(segs_a, ring_a, pos_a, ring_len)
-        changed = False
-        for s in bad:
-            r, p = int(ring_a[s]), int(pos_a[s])
-            a, b = int(kept[r][p]), int(kept[r][p + 1])
-            if b - a >= 2:
-                _, _, x, y = flat[r]
-                kept[r] = np.sort(np.append(kept[r], _farthest_between(x, y, a, b)))
-                changed = True
-        if bad and not changed:
-            return [[np.arange(len(x)) for (x, y) in poly] for poly in polygons]
-        if bad:
+        _, sx, sy = flat[shell]
+        if len(kept[shell]) == len(sx):
+            continue
+        sx, sy = sx[kept[shell]], sy[kept[shell]]
+        on_shell = set(zip(sx.tolist(), sy.tolist()))
+        probe = next((p for p in zip(x[kept[r]].tolist(), y[kept[r]].tolist()) if p not in on_shell), None)
+        if probe is not None and not point_in_ring(*probe, sx, sy):
+            return shell
+    return None
+
+
+def simplify_rings(polygons: list[list[tuple[np.ndarray, np.ndarray]]], tol: float) -> list[list[np.ndarray]]:
+    """Kept vertex indices for every ring of one feature (polygons of rings of x, y arrays).
+
+    Every round puts vertices back, so the repairs end with the input outline at the latest.
+    """
+    flat = [(ri, x, y) for poly in polygons for ri, (x, y) in enumerate(poly)]
+    if not flat:
+        return [[] for _ in polygons]
+    kept = [_ensure_min_points(x, y, douglas_peucker(x, y, tol), tol) for _, x, y in flat]
+    first = np.cumsum([0] + [len(x) for _, x, _ in flat])
+    all_x, all_y = np.concatenate([x for _, x, _ in flat]), np.concatenate([y for _, _, y in flat])
+    tested = np.zeros(0, np.int64)
+    while True:
+        a = np.concatenate([k[:-1] + f for k, f in zip(kept, first)])
+        b = np.concatenate([k[1:] + f for k, f in zip(kept, first)])
+        ring_len = np.array([max(len(k) - 1, 0) for k in kept])
+        ring_of = np.repeat(np.arange(len(kept)), ring_len)
+        pos_of = np.concatenate([np.arange(n) for n in ring_len])
+        names = a * len(all_x) + b
+        segs = np.column_stack([all_x[a], all_y[a], all_x[b], all_y[b]])
+        bad = crossing_segments(segs, ring_of, pos_of, ring_len, ~np.isin(names, tested))
+        tested = names
+        split = [s for s in bad if b[s] - a[s] >= 2]
+        for s in split:
+            r = ring_of[s]
+            _, x, y = flat[r]
+            kept[r] = np.union1d(kept[r], _put_back(x, y, a[s] - first[r], b[s] - first[r], tol))
+        if split:
             continue
-        # Holes must stay inside their shells.
-        outside = None
-        for r, (pi, ri, x, y) in enumerate(flat):
-            if ri == 0:
-                continue
-            shell = next(j for j, f in enumerate(flat) if f[0] == pi and f[1] == 0)
-            sx, sy = flat[shell][2][kept[shell]], flat[shell][3][kept[shell]]
-            hx, hy = x[kept[r]], y[kept[r]]
-            on_shell = {(float(a), float(b)) for a, b in zip(sx, sy)}
-            probe = next(((float(a), float(b)) for a, b in zip(hx, hy) if (float(a), float(b)) not in on_shell), None)
-            if probe is not None and not point_in_ring(probe[0], probe[1], sx, sy):
-                outside = shell
-                break
-        if outside is None:
+        shell = _shell_to_restore(flat, kept)
+        if shell is None:
             break
-        kept[outside] = np.arange(len(flat[outside][2]))
-    result: list[list[np.ndarray]] = []
-    r = 0
-    for poly in polygons:
-        row = []
-        for _ in poly:
-            row.append(kept[r])
-            r += 1
-        result.append(row)
-    return result
+        kept[shell] = np.arange(len(flat[shell][1]))
+    rings = iter(kept)
+    return [[next(rings) for _ in poly] for poly in polygons]
 
 
 def _simplify_geometry_column(geom: pa.Array, tol: float) -> pa.Array:

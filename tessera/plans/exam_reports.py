@@ -31,8 +31,10 @@ def distinct_exam_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def typed_subset(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed twelve-column analysis table, cached for reuse by the city and state jobs."""
-    return prepare.typed_subset(_exam(spark, folder)).cache()
+    """Typed analysis table, written once under the work folder so that several jobs can read it."""
+    path = output_root(spark, folder, "typed_subset")
+    prepare.typed_subset(_exam(spark, folder)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def eligible_candidates(spark: SparkSession, folder: str) -> DataFrame:

@@ -128,32 +128,39 @@ def revised_city_scores(raw: DataFrame, revisions: DataFrame) -> DataFrame:
     )
 
 
+def with_latest_before(revisions: DataFrame) -> DataFrame:
+    """Adds ``_latest``: the largest ``revised_at`` among the rows received strictly earlier.
+
+    The running maximum is computed per arrival hour (a small table,
+    cumulated in order) plus a window inside the hour, so no single task
+    sorts the whole feed.
+    """
+    t = F.unix_micros(F.col("received_at").cast("timestamp"))
+    rows = revisions.withColumn("_hour", F.floor(t / F.lit(3_600_000_000)))
+    hourly = rows.groupBy("_hour").agg(F.max("revised_at").alias("_hmax"))
+    before = hourly.select(
+        F.col("_hour").alias("_h"), F.max("_hmax").over(Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior")
+    )
+    inside = Window.partitionBy("_hour").orderBy(t).rangeBetween(Window.unboundedPreceding, -1)
+    # One row per arrival hour of the feed: broadcast after a row count, else joined by shuffle.
+    r = rows.join(sized_broadcast(before, 1_000_000), F.col("_hour").eqNullSafe(F.col("_h")))
+    return r.withColumn("_latest", F.greatest("_prior", F.max("revised_at").over(inside))).drop("_hour", "_h", "_prior")
+
+
 def late_revision_counts(revisions: DataFrame, allowed_lateness_days: int = 2) -> DataFrame:
     """Daily revision counts by area, on time and late, under an arrival-order watermark.
 
     A row's watermark is the largest ``revised_at`` among rows received
     strictly earlier, minus the allowed lateness; a row older than its
-    watermark is late.  Only the first arrival of a revision counts.  The
-    running maximum is computed per arrival hour (a small table, cumulated
-    in order) plus a window inside the hour, so no single task sorts the
-    whole feed.
+    watermark is late.  Only the first arrival of a revision counts.
     """
     first = (
         normalised(revisions)
         .withColumn("_rank", F.row_number().over(Window.partitionBy("revision_id").orderBy("received_at")))
         .where(F.col("_rank") == 1)
         .drop("_rank")
-        .withColumn("_hour", F.floor(F.unix_micros(F.col("received_at").cast("timestamp")) / F.lit(3_600_000_000)))
-    )
-    hourly = first.groupBy("_hour").agg(F.max("revised_at").alias("_hmax"))
-    before = hourly.select(
-        "_hour", F.max("_hmax").over(Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior")
     )
-    t = F.unix_micros(F.col("received_at").cast("timestamp"))
-    inside = Window.partitionBy("_hour").orderBy(t).rangeBetween(Window.unboundedPreceding, -1)
-    # One row per arrival hour of the feed: broadcast after a row count, else joined by shuffle.
-    r = first.join(sized_broadcast(before, 1_000_000), "_hour").withColumn("_inside", F.max("revised_at").over(inside))
-    mark = F.greatest(F.col("_prior"), F.col("_inside"))
+    r, mark = with_latest_before(first), F.col("_latest")
     late = F.coalesce(F.col("revised_at") < mark - F.expr(f"INTERVAL {int(allowed_lateness_days)} DAYS"), F.lit(False))
     # Event-time windows are whole days of the (UTC) revision time.
     day = F.to_date("revised_at").cast("timestamp_ntz") if dict(revisions.dtypes)["revised_at"] == "timestamp_ntz" else F.date_trunc("day", "revised_at")
@@ -195,11 +202,8 @@ def start_late_revision_counts(stream: DataFrame, state_dir: str, allowed_latene
         write_batch(fresh.select("revision_id"), applied_path, batch_id)
         prior = latest_version(spark, mark_path, before=batch_id)
         prior_max = prior.first()["max_revised"] if prior is not None else None
-        t = F.unix_micros(F.col("received_at").cast("timestamp"))
-        earlier = Window.orderBy(t).rangeBetween(Window.unboundedPreceding, -1)
-        inside = F.max("revised_at").over(earlier)
-        mark = F.greatest(F.lit(prior_max).cast(fresh.schema["revised_at"].dataType), inside) if prior_max is not None else inside
-        rows = fresh.withColumn("_late", F.coalesce(F.col("revised_at") < mark - lateness, F.lit(False)))
+        mark = F.greatest(F.lit(prior_max).cast(fresh.schema["revised_at"].dataType), F.col("_latest"))
+        rows = with_latest_before(fresh).withColumn("_late", F.coalesce(F.col("revised_at") < mark - lateness, F.lit(False)))
         day = F.to_date("revised_at").cast(fresh.schema["revised_at"].dataType)
         counts = rows.groupBy(day.alias("window_start"), "area").agg(
             F.count(F.when(~F.col("_late"), 1)).alias("on_time"), F.count(F.when(F.col("_late"), 1)).alias("late")

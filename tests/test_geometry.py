@@ -122,3 +122,14 @@ def test_hole_in_shallow_bulge_stays_inside():
     polys = [[_arrays(shell), _arrays(hole)]]
     kept = simplify_rings(polys, 0.025)
     _check_laws(polys, kept, 0.025)
+
+
+@given(st.lists(st.floats(min_value=0.2, max_value=1.0), min_size=4, max_size=14), st.sampled_from([0.03, 0.1, 1.0]))
+@settings(max_examples=150, deadline=None)
+def test_simplify_laws_on_small_rings_with_hole_and_island(radii, size):
+    n = len(radii)
+    ring = [(size * r * math.cos(-2 * math.pi * i / n), size * r * math.sin(-2 * math.pi * i / n)) for i, r in enumerate(radii)]
+    ring.append(ring[0])
+    hole, island = [(0.3 * x, 0.3 * y) for x, y in ring[::-1]], [(0.05 * x + 2, 0.05 * y) for x, y in ring]
+    polys = [[_arrays(ring), _arrays(hole)], [_arrays(island)]]
+    _check_laws(polys, simplify_rings(polys, 0.025), 0.025)

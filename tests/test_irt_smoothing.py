@@ -3,7 +3,7 @@
 import numpy as np
 
 from helpers import exam_frame
-from tessera.operators import geometry, irt
+from tessera.operators import geometry, irt, smoothing
 
 
 def test_rasch_fit_recovers_made_up_difficulties(spark):
@@ -17,7 +17,7 @@ def test_rasch_fit_recovers_made_up_difficulties(spark):
         p = 1 / (1 + np.exp(b - t))
         marks = "".join("A" if rng.random() < pi else "B" for pi in p)
         rows.append({"nu_inscricao": f"{i:012d}", "nu_ano": "2017", "co_prova_cn": "1", "tx_respostas_cn": marks, "tx_gabarito_cn": key})
-    items, cands = irt.calibrate(exam_frame(spark, rows), rounds=10)
+    items, cands = irt.calibrate(exam_frame(spark, rows))
     est = np.array([r.difficulty for r in sorted(items.collect(), key=lambda r: r.item)])
     assert np.corrcoef(est, b)[0, 1] > 0.95
     ab = {r.nu_inscricao: r.ability for r in cands.collect()}
@@ -38,3 +38,26 @@ def test_adjacency_needs_a_shared_edge(spark):
     )
     out = {(r.city_a, r.city_b): r.shared_length for r in geometry.city_adjacency(cities).collect()}
     assert out == {("A", "B"): 1.0, ("B", "C"): 1.0}  # A and C touch at one point only
+
+
+def test_calibration_keeps_sheets_without_booklet_and_perfect_items(spark):
+    rows = [
+        {"nu_inscricao": str(i), "nu_ano": "2017", "co_prova_cn": code, "tx_respostas_cn": "A" * 44 + last, "tx_gabarito_cn": "A" * 45}
+        for i, (code, last) in enumerate([("1", "A"), ("1", "B"), (None, "A"), (None, ".")])
+    ]
+    items, candidates = irt.calibrate(exam_frame(spark, rows))
+    assert candidates.count() == 4
+    found = {(r.co_prova, r["item"]): r.difficulty for r in items.collect()}
+    assert len(found) == 90 and found[("1", 45)] > found[("1", 1)] and found[(None, 45)] > found[(None, 1)]
+
+
+def test_smoothing_solves_the_equations(spark, monkeypatch):
+    own = spark.createDataFrame([("2017", "A", 1, 500.0), ("2017", "B", 3, 600.0), ("2017", "C", 1, 400.0), ("2017", "D", 2, 450.0)], "nu_ano string, co_municipio_residencia string, count long, raw double")
+    links = spark.createDataFrame([("A", "B"), ("B", "C"), ("C", "X")], "city_a string, city_b string")
+    monkeypatch.setattr(smoothing, "_city_composites", lambda raw: own)
+    monkeypatch.setattr(geometry, "city_adjacency", lambda cities: links)
+    got = {r.co_municipio_residencia: r.smoothed for r in smoothing.neighbour_smoothed_scores(own, links, tol=1e-6).collect()}
+    # A = (500 + 5B) / 6, B = (1800 + 5(A + C) / 2) / 8, C = (400 + 5B) / 6; D has no neighbour
+    b = (1800 + 2.5 * 900 / 6) / (8 - 25 / 6)
+    want = {"A": (500 + 5 * b) / 6, "B": b, "C": (400 + 5 * b) / 6, "D": 450.0}
+    assert got.keys() == want.keys() and all(abs(got[c] - want[c]) < 1e-4 for c in want)

@@ -97,3 +97,17 @@ def test_archive_extract_refuses_escapes_and_overwrites(spark):
         assert f.read() == b"second"
     assert not os.path.exists(os.path.join(target, "escape.txt"))
     assert not os.path.exists(os.path.join(target, "r", "..", "escape.txt"))
+
+
+def test_delivered_files_are_read_by_path(spark, tmp_path):
+    # Names and scores are made up for the test.
+    (tmp_path / "a.csv").write_bytes("NU_INSCRICAO;NU_ANO;NO_MUNICIPIO_RESIDENCIA;NU_NOTA_CN\r\n000000000001;2017;São João;500.5\r\n\r\n000000000002;2017;Belém;\r\n".encode("latin-1"))
+    (tmp_path / "b.csv").write_bytes('NU_NOTA_CN;NO_MUNICIPIO_RESIDENCIA;NU_INSCRICAO;NU_ANO\n610.0;"Açu; RN";000000000003;2018\n'.encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "40")
+    try:
+        rows = delimited.csv_scan(delimited.read_lines(spark, str(tmp_path))).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    got = sorted((r.nu_inscricao, r.nu_ano, r.no_municipio_residencia, r.nu_nota_cn) for r in rows)
+    assert got == [("000000000001", "2017", "São João", "500.5"), ("000000000002", "2017", "Belém", None), ("000000000003", "2018", "Açu; RN", "610.0")]
+    assert len({(r.file_path, r.line_no) for r in rows}) == 3
