@@ -110,9 +110,9 @@ class PairCounts:
         self.width = np.uint64(2**64 // blocks)
         self.last = blocks - 1
 
-    def lower_counts(self, keys: np.ndarray) -> np.ndarray:
-        """The power of two below each pair's count; 0 for pairs seen once or never."""
-        out = np.zeros(len(keys))
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """How many levels each pair has, so 2 to that power is at most its count; 0 for pairs seen once or never."""
+        out = np.zeros(len(keys), np.uint8)
         block = np.minimum((keys // self.width).astype(np.int64), self.last)
         at, size, start, level = np.arange(len(keys)), self.sizes[block], self.starts[block], 0
         while len(at):
@@ -121,10 +121,42 @@ class PairCounts:
                 bit = start + (mix(keys + np.uint64(level * PROBES + probe)) % size).astype(np.int64)
                 there = (self.bits[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1
                 at, keys, size, start = at[there], keys[there], size[there], start[there]
-            out[at] = 2.0**level
+            out[at] = level
         return out
 
 
+def filter_parts(segments: DataFrame, blocks: int, most: float) -> Iterator[PairCounts]:
+    """The filter in parts of up to ``most`` bytes, but of one segment at least; the other parts' pairs look unseen."""
+    part, size = {}, 0
+    for block, bits in segments.toLocalIterator():
+        if part and size + len(bits) > most:
+            yield PairCounts(part, blocks)
+            part, size = {}, 0
+        part[block] = bytes(bits)
+        size += len(bits)
+    yield PairCounts(part, blocks)
+
+
+def add_levels(pairs):
+    """Function over batches (``row``, ``text``, ``levels``): notes what one part of the filter knows, a byte for each token."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, noted = text_bytes(batch["text"]), batch["levels"].to_pylist()
+            for i, j in slices(texts):
+                flat, before, starts = tokens(texts[i:j])
+                found = pairs.value.levels(pairs_of(flat, before)) + earlier_levels(noted[i:j], len(flat))
+                cut = [found[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([batch["row"][i:j], batch["text"][i:j], pa.array(cut, pa.binary())], ["row", "text", "levels"])
+
+    return run
+
+
+def earlier_levels(noted: list[bytes | None], size: int) -> np.ndarray:
+    """Levels that earlier parts of the filter gave to ``size`` tokens; none if there were no such parts."""
+    return np.frombuffer(b"".join(noted), np.uint8) if noted[0] is not None else np.zeros(size, np.uint8)
+
+
 def most_frequent(words: DataFrame, most: int) -> DataFrame:
     """The words above a count that no more than ``most`` of them reach."""
     step = F.floor(F.log2("count") * 16)
@@ -137,12 +169,12 @@ def most_frequent(words: DataFrame, most: int) -> DataFrame:
 
 
 def score_texts(model, weight: float):
-    """Function over batches (``row``, ``text``): sums over frequent words, and each text's other words."""
+    """Function over batches (``row``, ``text``, ``levels``): sums over frequent words, and each text's other words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, heads, counts, total = model.value
         for batch in batches:
-            texts = text_bytes(batch["text"])
+            texts, noted = text_bytes(batch["text"]), batch["levels"].to_pylist()
             for i, j in slices(texts):
                 flat, before, starts = tokens(texts[i:j])
                 at = np.minimum(np.searchsorted(heads, flat), len(heads) - 1)
@@ -151,7 +183,8 @@ def score_texts(model, weight: float):
                 ahead[starts[:-1]] = counts[np.searchsorted(heads, END)] if END in heads else 0
                 bonus = np.zeros(len(flat))
                 known = ahead > 0
-                bonus[known] = weight * np.minimum(1, pairs.lower_counts(pairs_of(flat[known], before[known])) / ahead[known])
+                level = pairs.levels(pairs_of(flat[known], before[known])) + earlier_levels(noted[i:j], len(flat))[known]
+                bonus[known] = weight * np.minimum(1, np.where(level > 0, 2.0**level, 0) / ahead[known])
                 share = np.where(known, 1 - weight, 1.0)
                 plain = (count + 1) / total
                 sums = [np.add.reduceat(x, starts[:-1]) for x in (count > 0, np.where(count > 0, np.log10(plain), 0), np.where(count > 0, np.log10(share * plain + bonus), 0))]
@@ -166,7 +199,7 @@ def score_texts(model, weight: float):
     return run
 
 
-def score_corpus(docs: DataFrame, training: DataFrame, weight: float = 0.4, head_words: int = 250_000, max_filter_mb: int = 1_000) -> DataFrame:
+def score_corpus(docs: DataFrame, training: DataFrame, weight: float = 0.4, head_words: int = 250_000, max_filter_mb: float = 1_000) -> DataFrame:
     """Score the texts of ``docs`` (``row``, ``text``) with a model of the texts of ``training`` (``text``).
 
     Tokens are runs of non-space characters, A-Z lower-cased, then one end for each text. A
@@ -176,17 +209,14 @@ def score_corpus(docs: DataFrame, training: DataFrame, weight: float = 0.4, head
     Returns ``row``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (log10, add-one probabilities alone) and ``score`` (log10, whole model), a
     row for each row of ``docs``. Null and empty texts hold the end only. Without training texts
-    every probability is 1. The filter grows with the distinct pairs that occur twice or more;
-    more than ``max_filter_mb`` of it raises an error instead of filling the workers' memory.
+    every probability is 1. The filter grows with the distinct pairs that occur twice or more.
+    Workers hold ``max_filter_mb`` of it at a time; a larger one takes a pass over the texts for each such part.
     """
     spark = docs.sparkSession
     blocks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     pieces = training.select("text").mapInArrow(count_pieces(blocks), "kind string, block int, keys binary, counts binary")
     counted = stored(pieces.groupBy("kind", "block").applyInArrow(count_block, "block int, bits binary, word bigint, count bigint"), "counts")
     words, segments = counted.filter("bits is null").select("word", "count"), counted.filter("bits is not null").select("block", "bits")
-    size = segments.agg(F.sum(F.octet_length("bits"))).first()[0] or 0
-    if size > max_filter_mb * 1e6:
-        raise ValueError(f"the pair filter takes {size / 1e6:.0f} MB; max_filter_mb is {max_filter_mb}")
     seen, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     total = seen + distinct + 1
 
@@ -194,10 +224,15 @@ def score_corpus(docs: DataFrame, training: DataFrame, weight: float = 0.4, head
     heads, counts = head["word"].to_numpy(np.int64).view(np.uint64), head["count"].to_numpy(np.int64)
     if not len(heads):
         heads, counts = np.array([0], np.uint64), np.array([0])
-    found = PairCounts({b: bytes(x) for b, x in segments.toLocalIterator()}, blocks)
-    model = spark.sparkContext.broadcast((found, heads, counts, float(total)))
 
-    rows = docs.select(F.struct("row", F.monotonically_increasing_id().alias("id")).alias("row"), "text")
+    rows = docs.select(F.struct("row", F.monotonically_increasing_id().alias("id")).alias("row"), "text", F.lit(None).cast("binary").alias("levels"))
+    parts = filter_parts(segments, blocks, max_filter_mb * 1e6)
+    part = next(parts)
+    while (following := next(parts, None)) is not None:
+        rows = stored(rows.mapInArrow(add_levels(spark.sparkContext.broadcast(part)), rows.schema), "levels")
+        part = following
+    model = spark.sparkContext.broadcast((part, heads, counts, float(total)))
+
     kind = f"struct<row:{docs.schema['row'].dataType.simpleString()},id:bigint>"
     scored = rows.mapInArrow(score_texts(model, weight), f"row {kind}, n_tokens bigint, n_known bigint, base double, score double, rare array<struct<word:bigint,share:double,bonus:double>>")
     rest = scored.select("row", "n_tokens", "n_known", "base", "score", F.explode_outer("rare").alias("r")).select("*", "r.*").drop("r")

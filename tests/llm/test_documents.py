@@ -111,6 +111,12 @@ def test_model_prefers_seen_pairs_and_counts_exactly(spark):
     assert language_model.score_corpus(docs, train.limit(0)).filter("base_score <> 0").count() == 0
 
 
+def test_scores_do_not_depend_on_the_parts_of_the_filter(docs):
+    texts = docs.select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("row"), "text")
+    score = lambda mb: sorted((str(r.row), round(r.score, 9), r.n_known) for r in language_model.score_corpus(texts, texts, max_filter_mb=mb).collect())
+    assert score(0.0008) == score(1_000)
+
+
 def test_mix_meets_targets_and_repeats_no_text_too_often(docs):
     sized = docs.select("doc_id", "source", mixing.words().alias("size"))
     found = mixing.mix_sources(sized, weights=(20, 1), block_words=8, run_rows=10)
