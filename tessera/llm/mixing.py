@@ -32,18 +32,22 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], most_repeats: i
     return levels.withColumn("target", F.least(limit.cast("double"), F.coalesce(F.col("level") * F.col("weight"), limit.cast("double")))).drop("full_at", "level")
 
 
-def slot_of_block(block: Column, blocks: Column, source: Column, seed: int) -> Column:
+def mirrors_of(source: Column, blocks: Column, seed: int) -> Column:
+    """What the rounds of a source's permutation mirror its blocks at."""
+    return F.transform(F.sequence(F.lit(1), F.lit(ROUNDS)), lambda r: F.struct(r.alias("round"), F.pmod(F.xxhash64(F.lit(seed), source, r), blocks).alias("at")))
+
+
+def slot_of_block(block: Column, blocks: Column, mirrors: Column, source: Column, seed: int) -> Column:
     """Where the source's permutation puts a block: a shuffle of 0 to ``blocks - 1`` that needs no table.
 
     In each round a block may swap places with its mirror image; a hash of the pair decides.
     """
 
-    def swap(x: Column, r: Column) -> Column:
-        mirror = F.pmod(F.xxhash64(F.lit(seed), source, r), blocks)
-        other = F.pmod(mirror - x + blocks, blocks)
-        return F.when(F.xxhash64(F.lit(seed), source, r, F.greatest(x, other)) % 2 == 0, other).otherwise(x)
+    def swap(x: Column, mirror: Column) -> Column:
+        other = F.pmod(mirror["at"] - x + blocks, blocks)
+        return F.when(F.xxhash64(F.lit(seed), source, mirror["round"], F.greatest(x, other)) % 2 == 0, other).otherwise(x)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), block, swap)
+    return F.aggregate(mirrors, block, swap)
 
 
 def words(text: str = "text") -> Column:
@@ -68,23 +72,25 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_re
     columns = [F.col(f"`{c}`") for c in docs.columns]
     rows = docs.select(F.struct(*columns).alias("row"), "size", "source", F.xxhash64(*columns).alias("hash"))
     sources = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents")), weights, most_repeats)
-    named = lambda df, alias: df.withColumnRenamed("source", alias)
-    rows = rows.join(named(sources, "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s", "weight")
+    blocks = F.ceil(F.col("source_size") / block_words)
+    sources = sources.withColumn("blocks", blocks).withColumn("mirrors", mirrors_of(F.col("source"), F.col("blocks"), seed))
+    rows = rows.join(sources.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s", "weight")
     rows = rows.withColumn("part", F.pmod("hash", F.ceil(F.col("documents") / run_rows)))
     offsets = rows.groupBy("source", "part").agg(F.sum("size").alias("words")).withColumn("before", F.sum("words").over(Window.partitionBy("source").orderBy("part")) - F.col("words"))
     offsets = offsets.select(F.col("source").alias("s"), F.col("part").alias("p"), "before")
     order = Window.partitionBy("source", "part").orderBy("hash").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("end", F.sum("size").over(order)).join(offsets, F.col("source").eqNullSafe(F.col("s")) & (F.col("part") == F.col("p")))
-    rows = rows.withColumn("end", F.col("end") + F.col("before")).withColumn("blocks", F.ceil(F.col("source_size") / block_words))
+    rows = rows.withColumn("end", F.col("end") + F.col("before"))
     rows = rows.withColumn("slots", F.round(F.col("target") / F.col("source_size") * F.col("blocks")).cast("bigint"))
 
     first = F.col("end") - F.col("size")
 
     def piece(b: Column) -> Column:
         start = F.greatest(b * block_words, first)
-        slot = slot_of_block(b, F.col("blocks"), F.col("source"), seed)
-        taken = F.filter(F.transform(F.sequence(F.lit(0), F.lit(most_repeats - 1)), lambda e: F.named_struct(F.lit("e"), e, F.lit("slot"), slot + e * F.col("blocks"))), lambda s: s["slot"] < F.col("slots"))
-        dealt = F.transform(taken, lambda s: F.pmod(F.xxhash64(F.lit(seed), F.col("source"), s["slot"]), F.lit(shards)).cast("int"))
+        slot = slot_of_block(b, F.col("blocks"), F.col("mirrors"), F.col("source"), seed)
+        turns = F.sequence(F.lit(0), F.lit(most_repeats - 1))
+        taken = F.transform(F.array(slot), lambda s: F.filter(F.transform(turns, lambda e: s + e * F.col("blocks")), lambda x: x < F.col("slots")))[0]
+        dealt = F.transform(taken, lambda s: F.pmod(F.xxhash64(F.lit(seed), F.col("source"), s), F.lit(shards)).cast("int"))
         return F.struct((start - first).alias("start"), (F.least((b + 1) * block_words, F.col("end")) - start).alias("words"), dealt.alias("shards"))
 
     blocks = F.when(F.col("size") > 0, F.sequence(F.expr(f"(end - size) div {block_words}"), F.expr(f"(end - 1) div {block_words}"))).otherwise(F.array().cast("array<bigint>"))
@@ -97,10 +103,12 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     A text taken whole keeps its form; the words of a part are joined by spaces and ``n_chars``, if present, is counted again.
     """
     whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    rows = mix_sources(docs.select(whole, "source", words().alias("size")), **options).select("row.row", "row.size", "pieces")
+    sized = stored(docs.select(whole, "source", words().alias("size")), "sized")
+    rows = mix_sources(sized, **options).select("row.row", "pieces")
     times = F.array_max(F.transform("pieces", lambda p: F.size(p["shards"])))
-    rows = rows.filter("size > 0").select("row", "pieces", times.alias("times")).filter("times > 0")
-    rows = rows.select("row", "pieces", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("turn"))
+    rows = rows.select("row", "pieces", times.alias("times"))
+    # An outer explode: Spark would compute the pieces a second time to filter rows before a plain one.
+    rows = rows.select("row", "pieces", F.explode_outer(F.when(F.col("times") > 0, F.sequence(F.lit(1), F.col("times")))).alias("turn")).filter("turn is not null")
     rows = rows.withColumn("taken", F.filter("pieces", lambda p: F.size(p["shards"]) >= F.col("turn")))
     found = F.regexp_extract_all("row.text", F.lit(WORD), 0)
     part = F.transform(F.array(found), lambda w: F.array_join(F.flatten(F.transform("taken", lambda p: F.slice(w, (p["start"] + 1).cast("int"), p["words"].cast("int")))), " "))[0]
