@@ -36,31 +36,21 @@ def winners(revisions: DataFrame) -> DataFrame:
     ).select(*KEY, "w.new_score", "w.revision_id", "w.revised_at", "revisions")
 
 
-def merge(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Upsert ``incoming`` winners into ``current`` by key; the newer revision wins."""
-    if current is None:
-        return incoming
-    cur = current.select(*KEY, F.struct("new_score", "revision_id", "revised_at").alias("c"), F.col("revisions").alias("cn"))
-    inc = incoming.select(*KEY, F.struct("new_score", "revision_id", "revised_at").alias("i"), F.col("revisions").alias("inn"))
-    j = cur.join(inc, list(KEY), "full")
-    c_newer = F.struct(F.col("c.revised_at"), F.col("c.revision_id")) >= F.struct(F.col("i.revised_at"), F.col("i.revision_id"))
-    pick = F.when(F.col("i").isNull(), F.col("c")).when(F.col("c").isNull(), F.col("i")).when(c_newer, F.col("c")).otherwise(F.col("i"))
-    return j.select(
-        *KEY,
-        pick["new_score"].alias("new_score"),
-        pick["revision_id"].alias("revision_id"),
-        pick["revised_at"].alias("revised_at"),
-        (F.coalesce(F.col("cn"), F.lit(0)) + F.coalesce(F.col("inn"), F.lit(0))).cast("bigint").alias("revisions"),
-    )
+def merge(rows: DataFrame) -> DataFrame:
+    """One row per key from several winners of it: the newest revision, and all revisions counted."""
+    return rows.groupBy(*KEY).agg(
+        F.max_by(F.struct("new_score", "revision_id", "revised_at"), _order()).alias("w"), F.sum("revisions").alias("revisions")
+    ).select(*KEY, "w.*", "revisions")
 
 
 def start_revision_upsert(stream: DataFrame, state_dir: str) -> None:
-    """Upsert each micro-batch into the current-score table, versioned by batch id.
+    """Upsert each micro-batch into the current-score table.
 
     Revision ids applied by earlier batches are skipped (replays and repeats
-    apply once); the new version of the table is the previous version merged
-    with the batch's winners.  A replayed batch recomputes the same version
-    from the same earlier state.
+    apply once).  A batch writes only the keys that it revises, merged with
+    their rows so far, so its cost does not follow the size of the table; the
+    row of a key's newest batch is the current one.  A replayed batch
+    recomputes the same rows from the same earlier state.
     """
     applied_path = f"{state_dir}/applied"
     current_path = f"{state_dir}/current"
@@ -73,15 +63,25 @@ def start_revision_upsert(stream: DataFrame, state_dir: str) -> None:
             fresh = fresh.join(seen.select("revision_id"), "revision_id", "left_anti")
         fresh = fresh.cache()
         write_batch(fresh.select("revision_id", *KEY), applied_path, batch_id)
-        previous = latest_version(spark, current_path, before=batch_id)
-        write_batch(merge(previous, winners(fresh)), current_path, batch_id)
+        changed, table = winners(fresh), read_batches(spark, current_path, before=batch_id)
+        if table is not None:
+            same_key = F.col("t.nu_inscricao").eqNullSafe(F.col("k.nu_inscricao")) & F.col("t.area").eqNullSafe(F.col("k.area"))
+            touched = table.alias("t").join(changed.select(*KEY).alias("k"), same_key, "left_semi")
+            changed = merge(newest_rows(touched).unionByName(changed))
+        write_batch(changed, current_path, batch_id)
         fresh.unpersist()
 
     run_available(stream.writeStream.foreachBatch(per_batch), f"{state_dir}/checkpoint")
 
 
+def newest_rows(table: DataFrame) -> DataFrame:
+    """Each key's row from the last batch that revised it."""
+    columns = [c for c in table.columns if c not in (*KEY, "batch")]
+    return table.groupBy(*KEY).agg(F.max_by(F.struct(*columns), "batch").alias("r")).select(*KEY, "r.*")
+
+
 def latest_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """The newest version of the current-score table (optionally older than ``before``)."""
+    """The newest version of a small state table that each batch writes whole (optionally older than ``before``)."""
     versions = read_batches(spark, path, before=before)
     if versions is None:
         return None
@@ -92,7 +92,8 @@ def latest_version(spark: SparkSession, path: str, before: int | None = None) ->
 
 
 def current_scores(spark: SparkSession, state_dir: str) -> DataFrame:
-    return latest_version(spark, f"{state_dir}/current")
+    """The current-score table: one row per candidate and area."""
+    return newest_rows(read_batches(spark, f"{state_dir}/current"))
 
 
 def revised_city_scores(raw: DataFrame, revisions: DataFrame) -> DataFrame:

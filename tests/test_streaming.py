@@ -55,6 +55,22 @@ def test_revision_upsert_stream_equals_batch_winners(spark):
     assert got == batch
 
 
+def test_a_batch_writes_only_the_keys_that_it_revises(spark):
+    t = datetime(2018, 1, 10)
+    # Made up: candidate A is revised in both batches, B only in the first, and an area is missing in both.
+    feed = [(1, "A", "CN", 500.0, 0), (2, "B", "CN", 600.0, 0), (3, "C", None, 300.0, 0), (4, "A", "CN", 450.0, 1), (5, "C", None, 310.0, 1)]
+    rows = [(i, who, area, score, "r", t + timedelta(days=i if i != 4 else -9), t + timedelta(days=day)) for i, who, area, score, day in feed]
+    revs = spark.createDataFrame(rows, made_up_revisions(spark).schema)
+    root = tempfile.mkdtemp(prefix="tessera-rev-")
+    stage(revs, f"{root}/in", [F.col("received_at") == t + timedelta(days=d) for d in (0, 1)])
+    stream = spark.readStream.schema(revs.schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/in/part=*")
+    revisions.start_revision_upsert(stream, f"{root}/state")
+    got = {(r.nu_inscricao, r.area): (r.new_score, r.revision_id, r.revisions) for r in revisions.current_scores(spark, f"{root}/state").collect()}
+    assert got == {("A", "CN"): (500.0, 1, 2), ("B", "CN"): (600.0, 2, 1), ("C", None): (310.0, 5, 2)}
+    written = spark.read.parquet(f"{root}/state/current").groupBy("batch").count().orderBy("batch").collect()
+    assert [r["count"] for r in written] == [3, 2]
+
+
 def test_late_revision_counts_match_brute_force(spark):
     revs = made_up_revisions(spark)
     rows = sorted(revs.collect(), key=lambda r: r.received_at)
