@@ -26,6 +26,17 @@ def test_page_text_without_an_article_element(spark):
     assert sorted(r.text for r in found.collect()) == [f"Body {i}\nMore" for i in range(3)]
 
 
+def test_page_text_keeps_all_varying_slots_and_drops_repeated_ones(spark):
+    pages = {
+        "http://lead.example/": ("<body><div class=motto>Best site</div><p>Welcome<p>Enjoy<div class=intro>Lead {0}</div><div class=content><p>Body {0}</p><p>More</p><div>Write to us</div></div><div>Made in 1999</div></body>", "Lead {0}\nBody {0}\nMore"),
+        "http://body.example/": ("<body class=has-sidebar><div class=sidebar>Links {0}</div><div class=content><p>Body {0}</p></div></body>", "Body {0}"),
+        "http://wrap.example/": ("<body><p>Hello<form id=all><div class=sidebar-layout><div class=sidebar>Links</div><div class=content><p>Long body {0}</p></div></div></form></body>", "Long body {0}"),
+    }
+    rows = [(u, page.format(i), text.format(i)) for u, (page, text) in pages.items() for i in range(4)]
+    found = page_text.extract_text(spark.createDataFrame(rows, "url string, html string, want string")).collect()
+    assert [r.text for r in found] == [r.row.want for r in found] and len(found) == 12
+
+
 def test_longest_rule_and_terms_decide(spark):
     rules = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/")]
     want = {
