@@ -169,7 +169,7 @@ def most_frequent(words: DataFrame, most: int) -> DataFrame:
 
 
 def score_texts(model, weight: float):
-    """Function over batches (``row``, ``text``, ``levels``): sums over frequent words, and each text's other words."""
+    """Function over batches (``row``, ``text``, ``levels``): sums over frequent words, and each text's tokens that are or follow another word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, heads, counts, total = model.value
@@ -181,16 +181,15 @@ def score_texts(model, weight: float):
                 count = np.where(heads[at] == flat, counts[at], 0)
                 ahead = np.concatenate([[0], count[:-1]])
                 ahead[starts[:-1]] = counts[np.searchsorted(heads, END)] if END in heads else 0
-                bonus = np.zeros(len(flat))
-                known = ahead > 0
-                level = pairs.levels(pairs_of(flat[known], before[known])) + earlier_levels(noted[i:j], len(flat))[known]
-                bonus[known] = weight * np.minimum(1, np.where(level > 0, 2.0**level, 0) / ahead[known])
-                share = np.where(known, 1 - weight, 1.0)
-                plain = (count + 1) / total
-                sums = [np.add.reduceat(x, starts[:-1]) for x in (count > 0, np.where(count > 0, np.log10(plain), 0), np.where(count > 0, np.log10(share * plain + bonus), 0))]
-                rare = np.flatnonzero(count == 0)
+                level = pairs.levels(pairs_of(flat, before)) + earlier_levels(noted[i:j], len(flat))
+                seen = np.where(level > 0, 2.0**level, 0)
+                plain, known = (count + 1) / total, (count > 0) & (ahead > 0)
+                whole = (1 - weight) * plain + weight * np.minimum(1, seen / np.maximum(ahead, 1))
+                sums = [np.add.reduceat(x, starts[:-1]) for x in (count > 0, np.where(count > 0, np.log10(plain), 0), np.where(known, np.log10(whole), 0))]
+                rare = np.flatnonzero(~known)
                 lists = np.searchsorted(rare, starts)
-                words = pa.StructArray.from_arrays([pa.array(flat[rare].view(np.int64)), pa.array(share[rare]), pa.array(bonus[rare])], ["word", "share", "bonus"])
+                fields = [pa.array(x[rare], mask=x[rare] == 0) for x in (count, ahead)]
+                words = pa.StructArray.from_arrays([pa.array(flat[rare].view(np.int64)), pa.array(before[rare].view(np.int64)), *fields, pa.array(seen[rare])], ["word", "before", "count", "ahead", "seen"])
                 yield pa.RecordBatch.from_arrays(
                     [batch["row"][i:j], pa.array(np.diff(starts)), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]), pa.ListArray.from_arrays(pa.array(lists, pa.int32()), words)],
                     ["row", "n_tokens", "n_known", "base", "score", "rare"],
@@ -204,12 +203,13 @@ def score_corpus(docs: DataFrame, training: DataFrame, weight: float = 0.4, head
 
     Tokens are runs of non-space characters, A-Z lower-cased, then one end for each text. A
     token's probability is ``weight`` times the share of its pair among those with the same
-    word before, plus the rest times its add-one probability. Pairs seen once are not kept.
+    word before, plus the rest times its add-one probability. Pairs seen once are not kept. After a word that training lacks, the add-one probability counts alone.
 
     Returns ``row``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (log10, add-one probabilities alone) and ``score`` (log10, whole model), a
     row for each row of ``docs``. Null and empty texts hold the end only. Without training texts
     every probability is 1. The filter grows with the distinct pairs that occur twice or more.
+    The ``head_words`` most frequent words are looked up without a join; their number changes the speed only.
     Workers hold ``max_filter_mb`` of it at a time; a larger one takes a pass over the texts for each such part.
     """
     spark = docs.sparkSession
@@ -234,14 +234,20 @@ def score_corpus(docs: DataFrame, training: DataFrame, weight: float = 0.4, head
     model = spark.sparkContext.broadcast((part, heads, counts, float(total)))
 
     kind = f"struct<row:{docs.schema['row'].dataType.simpleString()},id:bigint>"
-    scored = rows.mapInArrow(score_texts(model, weight), f"row {kind}, n_tokens bigint, n_known bigint, base double, score double, rare array<struct<word:bigint,share:double,bonus:double>>")
-    rest = scored.select("row", "n_tokens", "n_known", "base", "score", F.explode_outer("rare").alias("r")).select("*", "r.*").drop("r")
-    tail = rest.join(words.withColumnRenamed("word", "w"), F.col("word") == F.col("w"), "left")
-    plain = (F.coalesce("count", F.lit(0)) + 1) / F.lit(float(total))
-    here = lambda x: F.coalesce(F.sum(F.when(F.col("word").isNotNull(), x)), F.lit(0))
-    out = tail.groupBy("row", "n_tokens", "n_known", "base", "score").agg(
-        here(F.when(F.col("count").isNotNull(), 1).otherwise(0)).alias("known"), here(F.log10(plain)).alias("b"), here(F.log10(F.col("share") * plain + F.col("bonus"))).alias("s")
-    )
+    scored = rows.mapInArrow(score_texts(model, weight), f"row {kind}, n_tokens bigint, n_known bigint, base double, score double, rare array<struct<word:bigint,before:bigint,count:bigint,ahead:bigint,seen:double>>")
+    rest = scored.select("row", "n_tokens", "n_known", "base", "score", F.explode_outer("rare").alias("r"))
+    # What needs no lookup gets a key of its own, so that such rows are spread over all tasks.
+    spread = F.xxhash64("row.id", "r.word", "r.before")
+    for key, known in (("word", "count"), ("before", "ahead")):
+        found = words.select(F.col("word").alias("w"), F.col("count").alias(f"found_{known}"))
+        wanted = F.col("r.word").isNotNull() & F.col(f"r.{known}").isNull()
+        rest = rest.join(found, F.when(wanted, F.col(f"r.{key}")).otherwise(spread) == F.col("w"), "left").drop("w")
+    count, ahead = (F.coalesce(f"r.{c}", f"found_{c}", F.lit(0)) for c in ("count", "ahead"))
+    plain = (count + 1) / F.lit(float(total))
+    whole = F.when(ahead > 0, (1 - weight) * plain + weight * F.least(F.lit(1.0), F.col("r.seen") / ahead)).otherwise(plain)
+    here = lambda fits, x: F.coalesce(F.sum(F.when(F.col("r.word").isNotNull() & fits, x)), F.lit(0))
+    new = F.col("r.count").isNull()
+    out = rest.groupBy("row", "n_tokens", "n_known", "base", "score").agg(here(new & (count > 0), F.lit(1)).alias("known"), here(new, F.log10(plain)).alias("b"), here(F.lit(True), F.log10(whole)).alias("s"))
     return out.select("row.row", "n_tokens", (F.col("n_known") + F.col("known")).alias("n_known"), F.lit(seen).cast("bigint").alias("train_tokens"), (F.col("base") + F.col("b")).alias("base_score"), (F.col("score") + F.col("s")).alias("score"))
 
 

@@ -111,6 +111,12 @@ def test_model_prefers_seen_pairs_and_counts_exactly(spark):
     assert language_model.score_corpus(docs, train.limit(0)).filter("base_score <> 0").count() == 0
 
 
+def test_scores_do_not_depend_on_head_words(docs):
+    texts = docs.select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("row"), "text")
+    score = lambda n: sorted((str(r.row), round(r.score, 6), r.n_known) for r in language_model.score_corpus(texts, texts, head_words=n).collect())
+    assert score(20) == score(100_000)
+
+
 def test_scores_do_not_depend_on_the_parts_of_the_filter(docs):
     texts = docs.select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("row"), "text")
     score = lambda mb: sorted((str(r.row), round(r.score, 9), r.n_known) for r in language_model.score_corpus(texts, texts, max_filter_mb=mb).collect())
