@@ -1,7 +1,7 @@
 """Text probabilities from a bigram model whose counts live in a log-frequency Bloom filter.
 
 Counts of word pairs are kept to the nearest lower power of two. A pair seen ``2^j`` times is
-entered in the filter under the levels 1 to j, so its count is read back by asking for one
+entered in the filter under the levels 1 to j + 1, so its count is read back by asking for one
 level after another until one is missing. The filter can overrate a pair, rarely, but never
 underrates one. Word counts stay exact: the most frequent words are held by every worker as
 two sorted arrays of bounded size, and the others are looked up by a join.
@@ -79,8 +79,8 @@ def count_block(group: pa.Table) -> pa.Table:
 
 
 def levels(counts: np.ndarray) -> np.ndarray:
-    """How many times each count can be halved: the levels of its entry."""
-    return np.log2(counts).astype(np.int64)
+    """The levels of each count's entry: one, and one more for each time that it can be halved."""
+    return np.log2(counts).astype(np.int64) + 1
 
 
 def places(keys: np.ndarray, level: int, size: int, probe: int) -> np.ndarray:
@@ -90,7 +90,7 @@ def places(keys: np.ndarray, level: int, size: int, probe: int) -> np.ndarray:
 
 def segment(keys: np.ndarray, counts: np.ndarray) -> bytes:
     """The filter's segment for one block of pairs."""
-    keys, top = keys[counts > 1], levels(counts[counts > 1])
+    top = levels(counts)
     size = -(-BITS * max(1, int(top.sum())) // 8) * 8
     bits = np.zeros(size, bool)
     for level in range(1, int(top.max(initial=0)) + 1):
@@ -111,7 +111,7 @@ class PairCounts:
         self.last = blocks - 1
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
-        """How many levels each pair has, so 2 to that power is at most its count; 0 for pairs seen once or never."""
+        """How many levels each pair has, so 2 to that power is at most twice its count; 0 for pairs never seen."""
         out = np.zeros(len(keys), np.uint8)
         block = np.minimum((keys // self.width).astype(np.int64), self.last)
         at, size, start, level = np.arange(len(keys)), self.sizes[block], self.starts[block], 0
@@ -169,7 +169,11 @@ def most_frequent(words: DataFrame, most: int) -> DataFrame:
 
 
 def score_texts(model, weight: float):
-    """Function over batches (``row``, ``text``, ``levels``): sums over frequent words, and each text's tokens that are or follow another word."""
+    """Function over batches (``row``, ``text``, ``levels``): sums over frequent words, and each text's other words.
+
+    Another word comes with what its count decides: its own probability, and that of the token after it. If both are such
+    words and their pair is known, ``pair`` is set for both, and the counts must meet again.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, heads, counts, total = model.value
@@ -178,18 +182,25 @@ def score_texts(model, weight: float):
             for i, j in slices(texts):
                 flat, before, starts = tokens(texts[i:j])
                 at = np.minimum(np.searchsorted(heads, flat), len(heads) - 1)
-                count = np.where(heads[at] == flat, counts[at], 0)
+                count = np.where(heads[at] == flat, counts[at], -1)
                 ahead = np.concatenate([[0], count[:-1]])
-                ahead[starts[:-1]] = counts[np.searchsorted(heads, END)] if END in heads else 0
+                ahead[starts[:-1]] = counts[np.searchsorted(heads, END)]
                 level = pairs.levels(pairs_of(flat, before)) + earlier_levels(noted[i:j], len(flat))
-                seen = np.where(level > 0, 2.0**level, 0)
-                plain, known = (count + 1) / total, (count > 0) & (ahead > 0)
-                whole = (1 - weight) * plain + weight * np.minimum(1, seen / np.maximum(ahead, 1))
-                sums = [np.add.reduceat(x, starts[:-1]) for x in (count > 0, np.where(count > 0, np.log10(plain), 0), np.where(known, np.log10(whole), 0))]
-                rare = np.flatnonzero(~known)
+                seen = np.where(level > 0, 2.0 ** (level - 1.0), 0)
+                plain, share = np.maximum(count + 1, 1) / total, np.where(ahead > 0, 1 - weight, 1.0)
+                bonus = np.where(ahead > 0, weight * np.minimum(1, seen / np.maximum(ahead, 1)), 0)
+                known = (count >= 0) & (ahead >= 0)
+                sums = [np.add.reduceat(x, starts[:-1]) for x in (count > 0, np.where(count >= 0, np.log10(plain), 0), np.where(known, np.log10(share * plain + bonus), 0))]
+                rare = np.flatnonzero(count < 0)
                 lists = np.searchsorted(rare, starts)
-                fields = [pa.array(x[rare], mask=x[rare] == 0) for x in (count, ahead)]
-                words = pa.StructArray.from_arrays([pa.array(flat[rare].view(np.int64)), pa.array(before[rare].view(np.int64)), *fields, pa.array(seen[rare])], ["word", "before", "count", "ahead", "seen"])
+                both = (count < 0) & (ahead < 0) & (seen > 0)
+                # A word after such a word whose pair is unknown multiplies: the word before gives the share only.
+                after = np.where(count < 0, 1.0, plain)[rare + 1]
+                fields = [
+                    pa.array(flat[rare].view(np.int64)), pa.array(share[rare], mask=both[rare]), pa.array(bonus[rare]), pa.array(after, mask=both[rare + 1]), pa.array(seen[rare + 1]),
+                    pa.array(rare.astype(np.int32), mask=~(both[rare] | both[rare + 1])), pa.array(np.where(both, seen, 0)[rare]),
+                ]
+                words = pa.StructArray.from_arrays(fields, ["word", "share", "bonus", "after", "after_seen", "at", "pair"])
                 yield pa.RecordBatch.from_arrays(
                     [batch["row"][i:j], pa.array(np.diff(starts)), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]), pa.ListArray.from_arrays(pa.array(lists, pa.int32()), words)],
                     ["row", "n_tokens", "n_known", "base", "score", "rare"],
@@ -203,12 +214,12 @@ def score_corpus(docs: DataFrame, training: DataFrame, weight: float = 0.4, head
 
     Tokens are runs of non-space characters, A-Z lower-cased, then one end for each text. A
     token's probability is ``weight`` times the share of its pair among those with the same
-    word before, plus the rest times its add-one probability. Pairs seen once are not kept. After a word that training lacks, the add-one probability counts alone.
+    word before, plus the rest times its add-one probability. After a word that training lacks, the add-one probability counts alone.
 
     Returns ``row``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (log10, add-one probabilities alone) and ``score`` (log10, whole model), a
     row for each row of ``docs``. Null and empty texts hold the end only. Without training texts
-    every probability is 1. The filter grows with the distinct pairs that occur twice or more.
+    every probability is 1. The filter grows with the distinct pairs.
     The ``head_words`` most frequent words are looked up without a join; their number changes the speed only.
     Workers hold ``max_filter_mb`` of it at a time; a larger one takes a pass over the texts for each such part.
     """
@@ -222,8 +233,9 @@ def score_corpus(docs: DataFrame, training: DataFrame, weight: float = 0.4, head
 
     head = most_frequent(words, head_words).toPandas().sort_values("word", key=lambda w: w.astype("uint64"))
     heads, counts = head["word"].to_numpy(np.int64).view(np.uint64), head["count"].to_numpy(np.int64)
-    if not len(heads):
-        heads, counts = np.array([0], np.uint64), np.array([0])
+    if END not in heads:
+        ends, at = words.filter(F.col("word") == int(END.view(np.int64))).first(), np.searchsorted(heads, END)
+        heads, counts = np.insert(heads, at, END), np.insert(counts, at, ends["count"] if ends else 0)
 
     rows = docs.select(F.struct("row", F.monotonically_increasing_id().alias("id")).alias("row"), "text", F.lit(None).cast("binary").alias("levels"))
     parts = filter_parts(segments, blocks, max_filter_mb * 1e6)
@@ -234,20 +246,24 @@ def score_corpus(docs: DataFrame, training: DataFrame, weight: float = 0.4, head
     model = spark.sparkContext.broadcast((part, heads, counts, float(total)))
 
     kind = f"struct<row:{docs.schema['row'].dataType.simpleString()},id:bigint>"
-    scored = rows.mapInArrow(score_texts(model, weight), f"row {kind}, n_tokens bigint, n_known bigint, base double, score double, rare array<struct<word:bigint,before:bigint,count:bigint,ahead:bigint,seen:double>>")
-    rest = scored.select("row", "n_tokens", "n_known", "base", "score", F.explode_outer("rare").alias("r"))
-    # What needs no lookup gets a key of its own, so that such rows are spread over all tasks.
-    spread = F.xxhash64("row.id", "r.word", "r.before")
-    for key, known in (("word", "count"), ("before", "ahead")):
-        found = words.select(F.col("word").alias("w"), F.col("count").alias(f"found_{known}"))
-        wanted = F.col("r.word").isNotNull() & F.col(f"r.{known}").isNull()
-        rest = rest.join(found, F.when(wanted, F.col(f"r.{key}")).otherwise(spread) == F.col("w"), "left").drop("w")
-    count, ahead = (F.coalesce(f"r.{c}", f"found_{c}", F.lit(0)) for c in ("count", "ahead"))
-    plain = (count + 1) / F.lit(float(total))
-    whole = F.when(ahead > 0, (1 - weight) * plain + weight * F.least(F.lit(1.0), F.col("r.seen") / ahead)).otherwise(plain)
-    here = lambda fits, x: F.coalesce(F.sum(F.when(F.col("r.word").isNotNull() & fits, x)), F.lit(0))
-    new = F.col("r.count").isNull()
-    out = rest.groupBy("row", "n_tokens", "n_known", "base", "score").agg(here(new & (count > 0), F.lit(1)).alias("known"), here(new, F.log10(plain)).alias("b"), here(F.lit(True), F.log10(whole)).alias("s"))
+    scored = rows.mapInArrow(score_texts(model, weight), f"row {kind}, n_tokens bigint, n_known bigint, base double, score double, rare array<struct<word:bigint,share:double,bonus:double,after:double,after_seen:double,at:int,pair:double>>")
+    rest = scored.select("*", F.posexplode_outer("rare").alias("n", "r"))
+    numbers = ["n_tokens", "n_known", "base", "score"]
+    # Only a text's first row carries its sums, and texts without other words get keys of their own, to be spread over all tasks.
+    rest = rest.select("row", *[F.when(F.coalesce("n", F.lit(0)) == 0, F.col(c)).alias(c) for c in numbers], "r.*").withColumn("key", F.coalesce("word", F.xxhash64("row.id")))
+    tail = rest.join(words.select(F.col("word").alias("key"), "count"), "key", "left").withColumn("count", F.coalesce("count", F.lit(0)))
+
+    plain = lambda count: (count + 1) / F.lit(float(total))
+    following = lambda p, seen, ahead: F.log10(F.when(ahead > 0, (1 - weight) * p + weight * F.least(F.lit(1.0), seen / ahead)).otherwise(p))
+    here = lambda x: F.coalesce(F.sum(F.when(F.col("word").isNotNull(), x)), F.lit(0))
+    own = F.coalesce(F.log10(F.col("share") * plain(F.col("count")) + F.col("bonus")), F.lit(0.0))
+    after = F.coalesce(following(F.col("after"), F.col("after_seen"), F.col("count")), F.lit(0.0))
+    out = tail.groupBy("row").agg(
+        *[F.max(c).alias(c) for c in numbers], here((F.col("count") > 0).cast("int")).alias("known"), here(F.log10(plain(F.col("count")))).alias("b"), here(own + after).alias("s"),
+        F.array_sort(F.collect_list(F.when(F.col("at").isNotNull(), F.struct("at", "count", "pair")))).alias("met"),
+    )
+    pairs = F.transform("met", lambda m, k: F.when(m["pair"] > 0, following(plain(m["count"]), m["pair"], F.get("met", k - 1)["count"])).otherwise(0.0))
+    out = out.withColumn("s", F.col("s") + F.aggregate(pairs, F.lit(0.0), lambda a, x: a + x))
     return out.select("row.row", "n_tokens", (F.col("n_known") + F.col("known")).alias("n_known"), F.lit(seen).cast("bigint").alias("train_tokens"), (F.col("base") + F.col("b")).alias("base_score"), (F.col("score") + F.col("s")).alias("score"))
 
 

@@ -117,6 +117,16 @@ def test_scores_do_not_depend_on_head_words(docs):
     assert score(20) == score(100_000)
 
 
+@pytest.mark.parametrize("head_words", [1, 3, 1_000])
+def test_every_seen_pair_counts_after_any_word(spark, head_words):
+    train = spark.createDataFrame([("a b",)] * 3 + [("a b c d",)] + [("a",)] * 5, "text string")
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "a b")], "row long, text string")
+    found = {r.row: r.score for r in language_model.score_corpus(docs, train, head_words=head_words).collect()}
+    p = lambda word, pair, before: 0.6 * (word + 1) / (24 + 5 + 1) + 0.4 * pair / before
+    assert 10 ** found[1] == pytest.approx(p(9, 8, 9) * p(4, 4, 9) * p(1, 1, 4) * p(1, 1, 1) * p(9, 1, 1))
+    assert 10 ** found[2] == pytest.approx(p(9, 8, 9) * p(4, 4, 9) * p(9, 2, 4))
+
+
 def test_scores_do_not_depend_on_the_parts_of_the_filter(docs):
     texts = docs.select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("row"), "text")
     score = lambda mb: sorted((str(r.row), round(r.score, 9), r.n_known) for r in language_model.score_corpus(texts, texts, max_filter_mb=mb).collect())
