@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
+from urllib.parse import unquote
 
 import ahocorasick
 import pandas as pd
@@ -11,10 +13,23 @@ from pyspark.sql import functions as F
 
 from tessera.sources.tables import read_table
 
-#: Terms that mark an unwanted address by themselves.
-STRICT_TERMS = ("casino", "escort", "hentai", "milf", "porn", "porno", "viagra", "xvideos", "xxx")
-#: Terms that do so only together with other ones.
-SOFT_TERMS = ("adult", "bet", "bets", "bonus", "cheap", "crack", "dating", "free", "jackpot", "loan", "loans", "nude", "pills", "poker", "sex", "sexy", "slots", "torrent", "win")
+HOST_END = re.compile(r"[/?#]|$")
+#: Parts of words that mark an unwanted address by themselves, as in "pornhub" or "onlinecasino".
+STEMS = tuple("blowjob bukkake camgirl camsex casino cumshot fleshlight gangbang hardcoresex hentai kasino porn redtube sexcam sexchat sexshop sexvideo sportsbook sportwetten viagra warez xhamster xnxx xvideo youporn порно казино".split())
+#: Whole words that do so; like all whole words below, also with a plural ending and in compounds of listed words.
+STRICT_TERMS = tuple("anal apuestas bdsm bordell bordello cialis dildo erotik erotika erotique erotic erotica erotico erotismo escort fetish fetisch fick ficken fuck fucking gokkast incest jailbait kamagra keygen levitra masturbation milf nsfw nutte orgy porno prostituta pussy putas scommesse sexo sexe shemale slut slotmachine striptease tramadol vibrator whore xxx xanax секс".split())
+#: Whole words that do so in a host name; in the rest of an address they weigh as little as soft ones.
+HOST_TERMS = tuple("adult adulte adulto bet bingo erwachsene gambling jackpot nude naked poker roulette sex sexy sesso seks slot torrent wetten".split())
+#: Words that mark an unwanted address only together with other ones.
+SOFT_TERMS = tuple(
+    "amateur hooker lolita voyeur babe baccarat blackjack bonus boob busty cheap cheat crack dating free gratis hack kredit lender loan lottery lotto mature meds nulled payday pharmacy pill "
+    "prize promo replica steroid teen tit viral wager win "
+    "billig geil gewinn gluck nackt partnersuche spielautomat apotheke gagner gratuit nue pari rencontre barato citas ganar desnuda farmacia prestamo tragamonedas nuda incontri prestito vincere aposta emprestimo gratuito gokken lening naakt бесплатно ставки".split()
+)
+#: Words that fill up compounds and have no weight.
+FILLERS = tuple("a and best big club for hub live my now of on online pro site the top tube video web world x".split())
+#: Words of teaching, care and reports; each takes one from the weight of host and soft terms.
+EXCUSES = tuple("addiction advice care clinic college counselling education health help history learning library literacy museum news prevention rehab research school science statistics university".split())
 #: Rules of this corpus: whether to allow or block, and the beginning of the address.
 CORPUS_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"))
 
@@ -37,24 +52,44 @@ def longest_rule(rules: Iterable[tuple[str, str]], host: F.Column, path: F.Colum
     return found
 
 
-def term_weights(strict: Iterable[str], soft: Iterable[str], distinct: int):
+def term_weights(strict: Iterable[str], soft: Iterable[str], distinct: int, stems: Iterable[str] = STEMS, hosts: Iterable[str] = HOST_TERMS):
     """Pandas UDF: summed weight of the distinct terms in a URL; a strict term weighs as much as ``distinct`` soft ones.
 
-    A term counts only between characters that are not letters, so "bet" is not found in "better".
+    Stems count anywhere. Other terms count as whole words or in a word made of listed ones only,
+    so "bet" is found in "freebets" but not in "better".
     """
-    weights = {t: 1 for t in soft} | {t: distinct for t in strict}
+    weights = dict.fromkeys(FILLERS, 0) | dict.fromkeys(EXCUSES, -1) | dict.fromkeys((*soft, *hosts), 1) | dict.fromkeys((*strict, *stems), distinct)
+    stems, hosts = frozenset(stems), frozenset(hosts)
 
     @F.pandas_udf("int")
     def weigh(urls: Iterator[pd.Series]) -> Iterator[pd.Series]:
         automaton = ahocorasick.Automaton()
         for term in weights:
-            automaton.add_word(term, term)
+            for form in (term, term + "s", term + "es"):
+                if form == term or form not in weights and weights[term]:
+                    automaton.add_word(form, (len(form), term))
         automaton.make_automaton()
 
         def one(url: str | None) -> int:
-            text = f" {(url or '').lower()} "
-            found = {t for end, t in automaton.iter(text) if not text[end + 1].isalpha() and not text[end - len(t)].isalpha()}
-            return sum(weights[t] for t in found)
+            text = f" {unquote(url or '').lower()} "
+            scheme = text.find("://") + 3
+            host_end = HOST_END.search(text, scheme).start() if scheme > 2 else 0
+            found, reached = set(), {}
+            for end, (size, term) in automaton.iter(text):
+                start, end = end + 1 - size, end + 1
+                if term in stems:
+                    found.add((term, False))
+                before = frozenset() if not text[start - 1].isalpha() else reached.get(start)
+                if before is not None:
+                    terms = before | {(term, start < host_end)}
+                    if not text[end].isalpha():
+                        found |= terms
+                    elif len(terms) >= len(reached.get(end, ())):
+                        reached[end] = terms
+            sure = {t for t, _ in found if weights[t] == distinct}
+            named = {t for t, in_host in found if in_host and t in hosts}
+            rest = {t for t, _ in found} - sure - named
+            return len(sure) * distinct + max(0, len(named) * distinct + sum(weights[t] for t in rest))
 
         for batch in urls:
             yield batch.map(one).astype("int32")
@@ -65,8 +100,8 @@ def term_weights(strict: Iterable[str], soft: Iterable[str], distinct: int):
 def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str]] = (), strict: Iterable[str] = STRICT_TERMS, soft: Iterable[str] = SOFT_TERMS, distinct: int = 2) -> DataFrame:
     """``row`` (all columns of ``pages``), ``host``, ``path``, ``rule`` and ``verdict`` for each row's ``url``.
 
-    The longest fitting rule decides. Without one, an address is blocked for one strict term or
-    ``distinct`` different soft ones. A null or malformed URL fits no rule and holds the terms of
+    The longest fitting rule decides. Without one, an address is blocked for one strict term, one
+    host term in its host, or ``distinct`` different soft ones. A null or malformed URL fits no rule and holds the terms of
     its whole text, so null is allowed. Repeated rows get the same verdict.
     """
     host, path = address("row.url")

@@ -45,7 +45,8 @@ def test_longest_rule_and_terms_decide(spark):
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
         "http://example.com": ("example.com", "", None, "allow"),
         "http://a.org/casino": ("a.org", "/casino", None, "block"),
-        "http://a.org/casinos-bet-better": ("a.org", "/casinos-bet-better", None, "allow"),
+        "http://a.org/casinos-bet-better": ("a.org", "/casinos-bet-better", None, "block"),
+        "http://a.org/bet-better": ("a.org", "/bet-better", None, "allow"),
         "http://free-bets.org#top": ("free-bets.org", "", None, "block"),
         "free": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
@@ -54,6 +55,13 @@ def test_longest_rule_and_terms_decide(spark):
     assert {r.row.url: (r.host, r.path, r.rule, r.verdict) for r in out} == want
 
 
+def test_terms_are_found_in_plurals_compounds_and_other_languages(spark):
+    block = ["http://pornhub.org", "http://casinos.org/", "http://blog.adult-x.example.net/en/1", "http://freebets.example/", "http://a.org/sportwetten", "http://a.org/%D0%BF%D0%BE%D1%80%D0%BD%D0%BE", "http://a.org/pillole-gratis-nuda"]
+    allow = ["http://adult-education.org/", "http://essex.ac.uk/better", "http://a.org/specialist", "http://milford.org/free", "http://a.org/sex-education", "http://betterhomes.org/"]
+    out = url_filter.judge_urls(spark.createDataFrame([(u,) for u in block + allow], "url string")).collect()
+    assert {r.row.url for r in out if r.verdict == "block"} == set(block)
+
+
 def test_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(300, 12)).astype(np.float32)
