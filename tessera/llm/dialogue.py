@@ -13,12 +13,14 @@ def rotate_speakers(turns: DataFrame, narrators: tuple[str, ...] = ("system",),
 
     ``turns`` holds ``conv_id``, ``turn``, ``role`` (the speaker) and ``text``. Narrators are no
     speakers: their turns stay as they are and are never trained on. Returns ``conv_id``, ``part``,
-    ``speaker``, ``n_turns``, ``text`` (all turns as ``<|role|>``, a line with the words, and
+    ``speaker``, ``n_turns``, ``text`` (the turns as ``<|role|>``, a line with the words, and
     ``<|end|>``) and ``masks``: ``start`` and ``end`` (exclusive) of each character span that the
     assistant says, its end mark included.
 
     Turns are ordered by number, null last, then by speaker and text; repeated rows count once. A
     conversation is cut where the turn number passes a multiple of ``part_turns``, so that none is too long for a task.
+    Each part is rendered for all speakers of the conversation, and later parts begin with the narrators' turns that open
+    it; ``n_turns`` leaves these repeated ones out.
     A null speaker is called ``unknown``, a null text is empty, and each turn without ``conv_id``
     stands alone. Conversations of narrators only have a null speaker and no masks. Marks inside a text are broken up, so they cannot end a turn.
     """
@@ -28,7 +30,17 @@ def rotate_speakers(turns: DataFrame, narrators: tuple[str, ...] = ("system",),
     talks = said.groupBy("conv_id", "own", "part").agg(F.array_sort(F.collect_list(message)).alias("turns"))
     narrator = lambda role: role.isin(*narrators) if narrators else F.lit(False)
     speakers = F.array_distinct(F.filter(F.transform("turns", lambda t: t["role"]), lambda r: ~narrator(r)))
-    talks = talks.select("conv_id", "part", "turns", F.explode_outer(speakers).alias("speaker"))
+
+    # Only conversations of several parts need more than a part holds; the part is in the join's key, so long ones are spread.
+    placed = said.filter("conv_id is not null").select("conv_id", "part", message.alias("m"))
+    spoken = F.when(~narrator(F.col("m.role")), F.struct("m.unplaced", "m.turn", "m.role"))
+    cut = placed.groupBy("conv_id").agg(F.collect_set("part").alias("parts"), F.collect_set(spoken["role"]).alias("all_speakers"), F.min(spoken).alias("first")).filter("size(parts) > 1")
+    early = placed.filter(narrator(F.col("m.role"))).join(cut.select("conv_id", "first"), "conv_id").filter(F.struct("m.unplaced", "m.turn", "m.role") < F.col("first"))
+    opening = early.groupBy("conv_id").agg(F.array_sort(F.collect_list("m")).alias("opening"))
+    whole = cut.join(opening, "conv_id", "left").select("conv_id", F.explode("parts").alias("part"), "all_speakers", "opening")
+    talks = talks.join(whole, ["conv_id", "part"], "left").withColumn("n_turns", F.size("turns"))
+    repeated = F.filter("opening", lambda t: t < F.col("turns")[0])
+    talks = talks.select("conv_id", "part", "n_turns", F.when(F.col("opening").isNull(), F.col("turns")).otherwise(F.concat(repeated, "turns")).alias("turns"), F.explode_outer(F.coalesce("all_speakers", speakers)).alias("speaker"))
 
     def rendered(t: Column) -> Column:
         mine = F.coalesce(t["role"] == F.col("speaker"), F.lit(False))
@@ -45,7 +57,7 @@ def rotate_speakers(turns: DataFrame, narrators: tuple[str, ...] = ("system",),
     talks = talks.withColumn("lines", F.transform("turns", rendered))
     none = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("masks"))
     text = F.array_join(F.transform("lines", lambda m: F.concat(m["head"], m["body"])), "")
-    return talks.select("conv_id", "part", "speaker", F.size("turns").alias("n_turns"), text.alias("text"), F.aggregate("lines", none, add_mask)["masks"].alias("masks"))
+    return talks.select("conv_id", "part", "speaker", "n_turns", text.alias("text"), F.aggregate("lines", none, add_mask)["masks"].alias("masks"))
 
 
 def conversation_views(spark: SparkSession, folder: str) -> DataFrame:

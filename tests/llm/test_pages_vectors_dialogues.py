@@ -88,6 +88,16 @@ def test_every_speaker_is_the_assistant_once(spark):
     assert [ann.text[m.start : m.end] for m in ann.masks] == ["Hi < |end|><|end|>", "Bye<|end|>"]
 
 
+def test_parts_of_a_long_conversation_share_opening_and_speakers(spark):
+    rows = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi"), (1, 2, "bob", "Yes"), (1, 3, "system", "Later"), (1, 4, "bob", "Bye"), (2, 0, "system", "x"), (2, 1, "ann", "y")]
+    found = dialogue.rotate_speakers(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), part_turns=2).collect()
+    views = {(r.conv_id, r.part, r.speaker): r for r in found}
+    assert set(views) == {(1, p, s) for p in range(3) for s in ("ann", "bob")} | {(2, 0, "ann")} and len(found) == 7
+    assert views[1, 2, "bob"].text == "<|system|>\nBe kind<|end|>\n<|assistant|>\nBye<|end|>\n"
+    assert [views[1, 2, "bob"].text[m.start : m.end] for m in views[1, 2, "bob"].masks] == ["Bye<|end|>"]
+    assert views[1, 0, "ann"].text.count("Be kind") == 1 and not views[1, 2, "ann"].masks and views[1, 2, "ann"].n_turns == 1
+
+
 def test_network_gradient_and_held_out_accuracy(spark):
     rng = np.random.default_rng(0)
     net = toxicity.new_network(rng)
