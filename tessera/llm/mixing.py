@@ -72,7 +72,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_re
     columns = [F.col(f"`{c}`") for c in docs.columns]
     rows = docs.select(F.struct(*columns).alias("row"), "size", "source", F.xxhash64(*columns).alias("hash"))
     sources = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents")), weights, most_repeats)
-    blocks = F.ceil(F.col("source_size") / block_words)
+    # A source without words has one block, which is empty, and no slots.
+    blocks = F.greatest(F.ceil(F.col("source_size") / block_words), F.lit(1))
     sources = sources.withColumn("blocks", blocks).withColumn("mirrors", mirrors_of(F.col("source"), F.col("blocks"), seed))
     rows = rows.join(sources.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s", "weight")
     rows = rows.withColumn("part", F.pmod("hash", F.ceil(F.col("documents") / run_rows)))
@@ -81,7 +82,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_re
     order = Window.partitionBy("source", "part").orderBy("hash").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("end", F.sum("size").over(order)).join(offsets, F.col("source").eqNullSafe(F.col("s")) & (F.col("part") == F.col("p")))
     rows = rows.withColumn("end", F.col("end") + F.col("before"))
-    rows = rows.withColumn("slots", F.round(F.col("target") / F.col("source_size") * F.col("blocks")).cast("bigint"))
+    rows = rows.withColumn("slots", F.round(F.col("target") / F.greatest("source_size", F.lit(1)) * F.col("blocks")).cast("bigint"))
 
     first = F.col("end") - F.col("size")
 

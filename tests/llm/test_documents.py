@@ -146,6 +146,40 @@ def test_mix_meets_targets_and_repeats_no_text_too_often(docs):
     assert mixing.mixed_documents(docs).columns == docs.columns
 
 
+def test_source_without_words_takes_no_part_in_the_mix(spark):
+    rows = [(1, None, "bare"), (2, " \n", "bare"), (3, "some words here", "full"), (4, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    sized = docs.select("doc_id", "source", mixing.words().alias("size"))
+    found = {r.row.doc_id: (r.source_size, r.target, len(r.pieces)) for r in mixing.mix_sources(sized).collect()}
+    assert found == {1: (0, 0, 0), 2: (0, 0, 0), 3: (3, 3, 1), 4: (0, 0, 0)}
+    assert [r.doc_id for r in mixing.mixed_documents(docs).collect()] == [3]
+    assert mixing.mixed_documents(docs.filter("doc_id <> 3")).count() == 0
+
+
+def test_pipeline_from_documents_to_shards(spark, tmp_path):
+    """The rude words, labels and documents are made up for this test."""
+    import corpus_pipeline
+
+    rng = random.Random(11)
+    words = [f"word{i}" for i in range(300)]
+    passage = " ".join(f"item{i}" for i in range(12))
+    text = lambda bad: " ".join(rng.choices(words + ["vile", "scum", "filth"] * 60 * bad, k=60))
+    rows = [(i, text(i % 4 == 0), "en", f"s{i % 3}", 400) for i in range(160)]
+    rows += [(500, rows[2][1], "en", "s2", 400), (501, None, "en", "bare", None), (502, "", None, "bare", 0), (503, f"{text(False)} {passage} {text(False)}", "en", "s2", 900)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(r[0], 1, int(r[0] % 4 == 0)) for r in rows[:160]], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    out = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    ids = {r.doc_id for r in out}
+    assert all(i % 4 for i in ids if i < 160)
+    assert len(ids & {2, 500}) == 1
+    # The heaviest source keeps every clean document; the mix takes only part of the others.
+    assert ids >= {i for i in range(5, 160, 3) if i % 4}
+    assert not any(passage in r.text for r in out) and 503 in ids
+    assert {r.shard for r in out} == set(range(16))
+
+
 def test_shards_are_even_gapless_runs_of_the_curve(docs, spark):
     rows = sharding.shard_by_curve(docs, ["lang", "source", "n_chars"], "doc_id", shards=7, run_rows=20).collect()
     slots = {}
