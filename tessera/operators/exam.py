@@ -23,7 +23,7 @@ from tessera.operators.prepare import (
     is_eligible,
     row_fingerprint,
 )
-from tessera.session import sized_broadcast
+from tessera.session import sized_broadcast, stored
 
 CITY_KEYS = ("nu_ano", "co_municipio_residencia", "sg_uf_residencia")
 STATE_KEYS = ("nu_ano", "sg_uf_residencia")
@@ -449,6 +449,45 @@ def city_score_spread(raw: DataFrame) -> DataFrame:
     )
 
 
+def context_adjusted_city_scores(raw: DataFrame) -> DataFrame:
+    """City scores corrected for the family income and school type of each city's candidates.
+
+    A candidate is expected to score the edition's mean of all candidates of the same background.
+    ``adjusted`` is the edition's mean plus what the city's candidates score above expectation.
+    Rows are summed by city and background first; all later steps use those sums.
+    """
+    background = ["q006", "tp_escola"]
+    cells = row_composite(raw, [*CITY_KEYS, *background]).groupBy(*CITY_KEYS, *background).agg(F.count(F.lit(1)).alias("k"), F.sum("_total").alias("s"))
+    cells = stored(cells, "city-backgrounds")
+    mean = lambda s, k: F.sum(s).cast("double") / F.sum(k) / 5.0
+    like = cells.groupBy("nu_ano", *background).agg(mean("s", "k").alias("like"))
+    edition = cells.groupBy("nu_ano").agg(mean("s", "k").alias("edition"))
+    rows = stats.null_safe_join(cells, like, ["nu_ano", *background])
+    cities = rows.groupBy(*CITY_KEYS).agg(F.sum("k").alias("count"), mean("s", "k").alias("observed"), (F.sum(F.col("k") * F.col("like")) / F.sum("k")).alias("expected"))
+    out = cities.join(F.broadcast(edition), "nu_ano")  # one row per edition
+    return out.select(*CITY_KEYS, "count", "observed", "expected", (F.col("edition") + F.col("observed") - F.col("expected")).alias("adjusted"))
+
+
+PROFILE = ("co_municipio_residencia", "nu_idade", "tp_sexo", "tp_cor_raca", "tp_escola")
+
+
+def disclosure_risk(raw: DataFrame, small: int = 5) -> DataFrame:
+    """How many candidates stand out in the published rows by home city, age, sex, race and school type.
+
+    ``unique_candidates`` have a profile that no other candidate of their edition and state shares,
+    ``small_group`` one with fewer than ``small`` candidates.  Repeated rows change nothing.
+    """
+    keys = [*STATE_KEYS, *PROFILE]
+    people = stored(raw.select(*keys, "nu_inscricao").distinct(), "profiles")
+    rare = people.groupBy(*keys).agg(F.count(F.lit(1)).alias("size")).where(F.col("size") < small)
+    # A common profile meets no rare one; Spark splits its rows if they crowd one task.
+    exposed = stats.null_safe_join(people, rare, keys).groupBy(*STATE_KEYS, "nu_inscricao").agg(F.min("size").alias("size"))
+    everyone = people.select(*STATE_KEYS, "nu_inscricao").distinct().groupBy(*STATE_KEYS).agg(F.count(F.lit(1)).alias("candidates"))
+    found = exposed.groupBy(*STATE_KEYS).agg(F.count(F.when(F.col("size") == 1, 1)).alias("unique_candidates"), F.count(F.lit(1)).alias("small_group"))
+    out = stats.null_safe_join(everyone, found, list(STATE_KEYS), "left")
+    return out.select(*STATE_KEYS, "candidates", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("unique_candidates", "small_group")])
+
+
 def candidate_percentile(raw: DataFrame) -> DataFrame:
     """National percentile rank of each eligible row's own composite, per edition.
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import exam, prepare
+from tessera.operators import access, exam, prepare
 from tessera.session import output_root
 from tessera.sources.tables import read_table
 
@@ -135,6 +135,18 @@ def candidate_percentile(spark: SparkSession, folder: str) -> DataFrame:
     return exam.candidate_percentile(_exam(spark, folder))
 
 
+def context_adjusted_city_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return exam.context_adjusted_city_scores(_exam(spark, folder))
+
+
+def disclosure_risk(spark: SparkSession, folder: str) -> DataFrame:
+    return exam.disclosure_risk(_exam(spark, folder))
+
+
+def exam_access(spark: SparkSession, folder: str) -> DataFrame:
+    return access.exam_access(_exam(spark, folder), read_table(spark, folder, "city_shapes"))
+
+
 def distinct_candidates_approx(spark: SparkSession, folder: str) -> DataFrame:
     return exam.distinct_candidates_approx(_exam(spark, folder))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,6 +51,17 @@ def output_root(spark: SparkSession, folder: str, job: str) -> str:
     return f"{work_dir(spark)}/{job}/{tag}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder of the work folder and read it back.
+
+    For tables that several steps use: they read the files instead of computing ``df`` again, Spark knows their size when it plans joins, and
+    neither a lost executor nor a forgotten cache matters.
+    """
+    path = f"{work_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def sized_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast ``df`` only when a row count proves it small; else leave the join to a shuffle.
 
