@@ -31,9 +31,9 @@ SCORES = tuple(SCORE_COLUMNS[s] for s in SUBJECTS)
 
 
 def city_partials(raw: DataFrame) -> DataFrame:
-    """Additive score partials per edition, city code and state of residence."""
+    """Additive score partials per edition, city code and state of residence, from delivered or typed rows."""
     rows = eligible_rows(raw, [*CITY_KEYS, *SCORES])
-    return stats.score_partials(rows, CITY_KEYS)
+    return stats.score_partials(rows, CITY_KEYS, typed=rows.schema[SCORES[0]].dataType.typeName() == "double")
 
 
 def city_means(raw: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import style
 from tessera.operators import exam, geometry, simplify
-from tessera.session import sized_broadcast
+from tessera.session import sized_broadcast, stored
 
 STAT_COLUMNS = ("count", "nu_nota_ch", "nu_nota_cn", "nu_nota_lc", "nu_nota_mt", "nu_nota_redacao", "nota_med")
 
@@ -37,8 +37,9 @@ def city_attributes(raw: DataFrame, cities: DataFrame, partials: DataFrame | Non
     A code seen under two states gives two rows; statistics that match no
     record vanish; NULL codes never match.
     """
+    partials = stored(exam.city_partials(raw), "city-partials") if partials is None else partials
     stats = exam.city_scores_full(raw, partials).where(F.col("co_municipio_residencia").isNotNull())
-    stats = sized_broadcast(stats.cache(), 2_000_000)
+    stats = sized_broadcast(stats, 2_000_000)
     polys = per_edition(cities.select("record_no", "geocodigo", "nome"), editions(raw))
     j = polys.join(
         stats,
@@ -50,8 +51,9 @@ def city_attributes(raw: DataFrame, cities: DataFrame, partials: DataFrame | Non
 
 def state_attributes(raw: DataFrame, states: DataFrame, partials: DataFrame | None = None) -> DataFrame:
     """Per edition and state record: the state's statistics, or NULLs."""
+    partials = stored(exam.city_partials(raw), "city-partials") if partials is None else partials
     stats = exam.state_scores_full(raw, partials).where(F.col("sg_uf_residencia").isNotNull())
-    stats = sized_broadcast(stats.cache(), 2_000_000)
+    stats = sized_broadcast(stats, 2_000_000)
     polys = per_edition(states.select("record_no", "sigla", "nome", "regiao"), editions(raw))
     j = polys.join(
         stats, (polys["nu_ano"] == stats["nu_ano"]) & (polys["sigla"] == stats["sg_uf_residencia"]), "left"
@@ -61,7 +63,7 @@ def state_attributes(raw: DataFrame, states: DataFrame, partials: DataFrame | No
 
 def attach_geometry(attrs: DataFrame, shapes: DataFrame) -> DataFrame:
     """Add each record's ``geometry`` to the attribute rows without moving geometry."""
-    side = sized_broadcast(attrs.cache(), 5_000_000)
+    side = sized_broadcast(attrs, 5_000_000)
     return shapes.select("record_no", "geometry").join(side, "record_no")
 
 
@@ -98,7 +100,7 @@ def styled_city_attributes(
 ) -> DataFrame:
     """Scored city rows with colour and popup (``attrs``: precomputed city attributes, if any)."""
     base = city_attributes(raw, cities, partials) if attrs is None else attrs
-    attrs = base.where(F.col("nota_med").isNotNull()).cache()
+    attrs = base.where(F.col("nota_med").isNotNull())
     out = coloured(attrs, domain_of(attrs))
     return out.withColumn("popup", style.city_popup("nome", "sg_uf_residencia", "nota_med", "count"))
 
@@ -107,12 +109,13 @@ def styled_state_attributes(
     raw: DataFrame, states: DataFrame, partials: DataFrame | None = None, attrs: DataFrame | None = None
 ) -> DataFrame:
     """All state rows with colour (grey when unscored) and the state's own popup."""
-    attrs = (state_attributes(raw, states, partials) if attrs is None else attrs).cache()
+    attrs = state_attributes(raw, states, partials) if attrs is None else attrs
     out = coloured(attrs, domain_of(attrs))
     return out.withColumn("popup", style.state_popup("nome", "nota_med", "count"))
 
 
 def value_domain(raw: DataFrame, cities: DataFrame, states: DataFrame, partials: DataFrame | None = None) -> DataFrame:
+    partials = stored(exam.city_partials(raw), "city-partials") if partials is None else partials
     return domains(city_attributes(raw, cities, partials), state_attributes(raw, states, partials))
 
 

@@ -101,21 +101,22 @@ def distinct_rows(df: DataFrame, keep: Sequence[str], key: Sequence[str] = CANDI
 
 
 def eligible_rows(raw: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Distinct eligible rows, with the ``keep`` columns as delivered text.
+    """Distinct eligible rows, with the ``keep`` columns as delivered text, or typed if ``raw`` is a typed table (:func:`typed_rows`).
 
     The eligibility filter is per row, so it runs before the de-duplication
     shuffle and shrinks it.
     """
     if EDITION in raw.columns:
         return raw.where(is_eligible()).select(*dict.fromkeys(keep))
-    hashed = raw.select("*", *row_fingerprint(raw))
+    typed = "_fp1" in raw.columns
+    hashed = raw if typed else raw.select("*", *row_fingerprint(raw))
     key = [k for k in CANDIDATE_KEY if k in raw.columns]
     keep = list(dict.fromkeys(keep))
     carried = [c for c in keep if c not in key]
-    return hashed.where(is_eligible()).select(*key, "_fp1", "_fp2", *carried).distinct().select(*keep)
+    return hashed.where(typed_is_eligible() if typed else is_eligible()).select(*key, "_fp1", "_fp2", *carried).distinct().select(*keep)
 
 
-def typed_subset(raw: DataFrame) -> DataFrame:
+def typed_subset(raw: DataFrame, more: Sequence[str] = ()) -> DataFrame:
     """The twelve analysis columns plus the candidate key, leniently typed.
 
     Nothing is dropped and repeats stay.  The trainee flag becomes boolean
@@ -131,7 +132,12 @@ def typed_subset(raw: DataFrame) -> DataFrame:
     }
     for c in [*PRESENCE_COLUMNS.values(), *SCORE_COLUMNS.values()]:
         exprs[c] = lenient_double(c)
-    return raw.select(*[exprs[c].alias(c) for c in TYPED_COLUMNS])
+    return raw.select(*[exprs[c].alias(c) for c in TYPED_COLUMNS], *more)
+
+
+def typed_rows(raw: DataFrame) -> DataFrame:
+    """:func:`typed_subset` with each row's fingerprint, so that rows delivered twice can still be told from rows that only look alike here."""
+    return typed_subset(raw.select("*", *row_fingerprint(raw)), ["_fp1", "_fp2"])
 
 
 def typed_is_eligible() -> Column:

@@ -30,11 +30,15 @@ def distinct_exam_table(spark: SparkSession, folder: str) -> DataFrame:
     return write_distinct_rows(_exam(spark, folder), output_root(spark, folder, "distinct_exam_table")).drop(prepare.EDITION)
 
 
+def write_typed_rows(raw: DataFrame, path: str) -> DataFrame:
+    """Write the typed analysis table in place of an earlier one; city, state and map jobs take it instead of the delivered rows."""
+    prepare.typed_rows(raw).write.mode("overwrite").parquet(path)
+    return raw.sparkSession.read.parquet(path)
+
+
 def typed_subset(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed analysis table, written once under the work folder so that several jobs can read it."""
-    path = output_root(spark, folder, "typed_subset")
-    prepare.typed_subset(_exam(spark, folder)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """The typed analysis table, written under the work folder."""
+    return write_typed_rows(_exam(spark, folder), output_root(spark, folder, "typed_subset")).select(*prepare.TYPED_COLUMNS)
 
 
 def eligible_candidates(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import style
 from tessera.operators import geometry, layers
-from tessera.session import output_root
+from tessera.session import output_root, stored
 from tessera.sources.tables import read_table
 
 STATIC_TOLERANCE = 0.025
@@ -79,8 +79,9 @@ def written(spark: SparkSession, folder: str, name: str, layer: DataFrame, **bes
     return spark.read.schema(layer.schema).parquet(f"{root}/layer")
 
 
-def _legend(spark: SparkSession, folder: str, layer: str) -> DataFrame:
-    return legend_breaks(spark, folder).where(F.col("layer") == layer)
+def _legend(attrs: DataFrame, layer: str) -> DataFrame:
+    """The legend of a layer, from its own attribute rows."""
+    return layers.legend_breaks(layers.domain_of(attrs).withColumn("layer", F.lit(layer)))
 
 
 def city_static_layer(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,15 +95,15 @@ def state_static_layer(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def city_interactive_layer(spark: SparkSession, folder: str) -> DataFrame:
-    layer = layers.city_interactive_layer(
-        _t(spark, folder, "exam_records"), _t(spark, folder, "city_shapes"), INTERACTIVE_TOLERANCE
-    )
+    raw, cities = _t(spark, folder, "exam_records"), _t(spark, folder, "city_shapes")
+    attrs = stored(layers.city_attributes(raw, cities), "city-attributes")
+    layer = layers.city_interactive_layer(raw, cities, INTERACTIVE_TOLERANCE, attrs=attrs)
     lines = geometry.boundary_lines(_t(spark, folder, "state_shapes"))
-    return written(spark, folder, "city_interactive_layer", layer, boundary_lines=lines, legend_breaks=_legend(spark, folder, "city"))
+    return written(spark, folder, "city_interactive_layer", layer, boundary_lines=lines, legend_breaks=_legend(attrs, "city"))
 
 
 def state_interactive_layer(spark: SparkSession, folder: str) -> DataFrame:
-    layer = layers.state_interactive_layer(
-        _t(spark, folder, "exam_records"), _t(spark, folder, "state_shapes"), INTERACTIVE_TOLERANCE
-    )
-    return written(spark, folder, "state_interactive_layer", layer, legend_breaks=_legend(spark, folder, "state"))
+    raw, states = _t(spark, folder, "exam_records"), _t(spark, folder, "state_shapes")
+    attrs = stored(layers.state_attributes(raw, states), "state-attributes")
+    layer = layers.state_interactive_layer(raw, states, INTERACTIVE_TOLERANCE, attrs=attrs)
+    return written(spark, folder, "state_interactive_layer", layer, legend_breaks=_legend(attrs, "state"))
