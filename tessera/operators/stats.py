@@ -27,18 +27,19 @@ _SUM_TYPE = "decimal(26,8)"
 _COUNT_TYPE = "decimal(18,0)"
 
 
-def score_partials(rows: DataFrame, keys: Sequence[str], subjects: Sequence[str] = SUBJECTS, typed: bool = False) -> DataFrame:
+def score_partials(rows: DataFrame, keys: Sequence[str], subjects: Sequence[str] = SUBJECTS, typed: bool = False, more: Sequence[Column] = ()) -> DataFrame:
     """Per group: ``count`` rows, and ``s_<S>`` exact sum, ``n_<S>`` non-NULL scores per subject.
 
     ``rows`` carries the score columns as delivered text, or as doubles when
     ``typed`` (then each double is read back as the decimal it was parsed from).
+    ``more`` aggregates are computed in the same pass.
     """
     aggs = [F.count(F.lit(1)).alias("count")]
     for s in subjects:
         v = F.col(SCORE_COLUMNS[s]).cast(EXACT_TYPE) if typed else lenient_decimal(SCORE_COLUMNS[s])
         aggs.append(F.sum(v).alias(f"s_{s}"))
         aggs.append(F.count(v).alias(f"n_{s}"))
-    return rows.groupBy(*keys).agg(*aggs)
+    return rows.groupBy(*keys).agg(*aggs, *more)
 
 
 def roll_up(partials: DataFrame, keys: Sequence[str], subjects: Sequence[str] = SUBJECTS) -> DataFrame:

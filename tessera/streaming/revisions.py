@@ -96,37 +96,39 @@ def current_scores(spark: SparkSession, state_dir: str) -> DataFrame:
     return newest_rows(read_batches(spark, f"{state_dir}/current"))
 
 
-def revised_city_scores(raw: DataFrame, revisions: DataFrame) -> DataFrame:
-    """City scores after replacing scores by each candidate's winning, non-withdrawn revisions.
+def with_revisions(rows: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Candidate rows with their scores replaced by the winning revisions that were not withdrawn, and ``_rev``: whether any was.
 
-    Winners are one row per candidate and area, pivoted to one row per
-    candidate, and joined to the distinct eligible rows by registration
-    number before the city aggregation.
+    Winners are one row per candidate and area, pivoted to one row per candidate and joined by registration number.
     """
+    from tessera.operators.prepare import SCORE_COLUMNS
+
+    w = winners(revisions).where(F.col("new_score").isNotNull())
+    new = [F.max(F.when(F.col("area") == a, F.col("new_score"))).alias(f"_r_{a}") for a in SCORE_COLUMNS]
+    joined = rows.join(w.groupBy("nu_inscricao").agg(*new), "nu_inscricao", "left")
+    # Where scores are still text, a revised one becomes the text of the published double.
+    scores = {c: F.coalesce(F.col(f"_r_{a}").cast(rows.schema[c].dataType), F.col(c)) for a, c in SCORE_COLUMNS.items()}
+    replaced = F.coalesce(*[F.col(f"_r_{a}") for a in SCORE_COLUMNS]).isNotNull()
+    return joined.select(*[scores.get(c, F.col(c)).alias(c) for c in rows.columns], replaced.alias("_rev"))
+
+
+def revised_partials(raw: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Score partials per edition, city and state after the revisions, and ``revised_rows``; ``raw`` is delivered or typed."""
     from tessera.operators import stats
     from tessera.operators.exam import CITY_KEYS, SCORES
-    from tessera.operators.prepare import SCORE_COLUMNS, eligible_rows
+    from tessera.operators.prepare import eligible_rows
 
-    w = winners(revisions).where(F.col("new_score").isNotNull())
-    per_candidate = w.groupBy("nu_inscricao").agg(
-        *[F.max(F.when(F.col("area") == a, F.col("new_score"))).alias(f"_r_{a}") for a in SCORE_COLUMNS]
-    )
-    rows = eligible_rows(raw, ["nu_inscricao", *CITY_KEYS, *SCORES])
-    j = rows.join(per_candidate, "nu_inscricao", "left")
-    replaced = F.lit(False)
-    cols = []
-    for a, c in SCORE_COLUMNS.items():
-        r = F.col(f"_r_{a}")
-        replaced = replaced | r.isNotNull()
-        # Revised scores are exact decimals of the published double.
-        cols.append(F.when(r.isNotNull(), r.cast("string")).otherwise(F.col(c)).alias(c))
-    j = j.select(*CITY_KEYS, *cols, replaced.alias("_rev"))
-    partial = stats.score_partials(j, CITY_KEYS)
-    revised = j.groupBy(*CITY_KEYS).agg(F.count(F.when(F.col("_rev"), 1)).alias("revised_rows"))
-    scores = stats.finish_scores(partial, CITY_KEYS)
-    return stats.null_safe_join(scores, revised, list(CITY_KEYS)).select(
-        *CITY_KEYS, "count", "nota_med", "revised_rows"
-    )
+    rows = with_revisions(eligible_rows(raw, ["nu_inscricao", *CITY_KEYS, *SCORES]), revisions)
+    typed = rows.schema[SCORES[0]].dataType.typeName() == "double"
+    return stats.score_partials(rows, CITY_KEYS, typed=typed, more=[F.count(F.when(F.col("_rev"), 1)).alias("revised_rows")])
+
+
+def revised_city_scores(raw: DataFrame, revisions: DataFrame) -> DataFrame:
+    """City scores after replacing scores by each candidate's winning, non-withdrawn revisions."""
+    from tessera.operators import stats
+    from tessera.operators.exam import CITY_KEYS
+
+    return revised_partials(raw, revisions).select(*CITY_KEYS, "count", stats.nota_med().alias("nota_med"), "revised_rows")
 
 
 def with_latest_before(revisions: DataFrame) -> DataFrame:
