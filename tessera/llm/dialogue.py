@@ -25,7 +25,11 @@ def rotate_speakers(turns: DataFrame, narrators: tuple[str, ...] = ("system",),
     stands alone. Conversations of narrators only have a null speaker and no masks. Marks inside a text are broken up, so they cannot end a turn.
     """
     own = F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "role", "text"))
-    said = turns.select("conv_id", "turn", "role", "text", own.alias("own"), F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(-1)).cast("bigint").alias("part")).distinct()
+    said = turns.select("conv_id", "turn", "role", "text", own.alias("own"), F.floor(F.col("turn") / part_turns).cast("bigint").alias("part")).distinct()
+    # Turns without a number end the last part of their conversation.
+    last = said.filter("turn is not null").groupBy("conv_id").agg(F.max("part").alias("last"))
+    loose = said.filter("turn is null").drop("part").join(last, "conv_id", "left").withColumn("part", F.coalesce("last", F.lit(0)).cast("bigint"))
+    said = said.filter("turn is not null").unionByName(loose.drop("last"))
     message = F.struct(F.col("turn").isNull().alias("unplaced"), "turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     talks = said.groupBy("conv_id", "own", "part").agg(F.array_sort(F.collect_list(message)).alias("turns"))
     narrator = lambda role: role.isin(*narrators) if narrators else F.lit(False)

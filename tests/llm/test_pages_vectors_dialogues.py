@@ -98,6 +98,17 @@ def test_parts_of_a_long_conversation_share_opening_and_speakers(spark):
     assert views[1, 0, "ann"].text.count("Be kind") == 1 and not views[1, 2, "ann"].masks and views[1, 2, "ann"].n_turns == 1
 
 
+def test_turn_without_a_number_ends_its_conversation(spark):
+    """Both conversations are made up for this test."""
+    rows = [(1, 0, "ann", "hi"), (1, 1, "bob", "yes?"), (1, None, "ann", "bye"), (1, 2, "ann", "so"), (2, None, "ann", "alone"), (None, None, "bob", "nowhere")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = dialogue.rotate_speakers(turns).collect()
+    assert sorted((r.conv_id or 0, r.speaker, r.n_turns) for r in found) == [(0, "bob", 1), (1, "ann", 4), (1, "bob", 4), (2, "ann", 1)]
+    assert all(r.text.endswith("bye<|end|>\n") for r in found if r.conv_id == 1)
+    parts = {(r.part, r.speaker): r for r in dialogue.rotate_speakers(turns, part_turns=2).collect() if r.conv_id == 1}
+    assert set(parts) == {(p, s) for p in (0, 1) for s in ("ann", "bob")} and parts[1, "bob"].n_turns == 2
+
+
 def test_network_gradient_and_held_out_accuracy(spark):
     rng = np.random.default_rng(0)
     net = toxicity.new_network(rng)
