@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -54,20 +54,32 @@ def tile_neighbours(qid: np.ndarray, q: np.ndarray, vid: np.ndarray, v: np.ndarr
     """For each query its best (score, -id) in the tile: all pairs that the rounding bounds cannot rule out are scored exactly.
 
     The product of the rounded rows differs from the true one by at most
-    ``|rounding of q| * |v| + |rounded q| * |rounding of v|``.
+    ``|rounding of q| * |v| + |rounded q| * |rounding of v|``. An id that occurs in several rows
+    counts once, by its best score, so that many more rows must pass the bounds.
     """
+    enough = most + len(vid) - len(np.unique(vid))
     (qi, qs, qe), (vi, vs, ve) = quantised(q), quantised(v)
     kind = np.float32 if q.shape[1] * 127 * 127 < 2**24 else np.float64
     near = (qi.astype(kind) @ vi.astype(kind).T) * qs[:, None] * vs
     slack = (np.outer(qe, np.linalg.norm(v, axis=1)) + np.outer(np.linalg.norm(q, axis=1) + qe, ve)) * (1 + 1e-9) + 1e-12 * (1 + np.abs(near))
     near[qid[:, None] == vid] = -np.inf
     least = near - slack
-    floor = np.partition(least, -most, axis=1)[:, -most] if least.shape[1] > most else np.full(len(q), -np.inf)
+    floor = np.partition(least, -enough, axis=1)[:, -enough] if least.shape[1] > enough else np.full(len(q), -np.inf)
     for k in range(len(q)):
         left = np.flatnonzero((near[k] + slack[k] >= floor[k]) & (near[k] > -np.inf))
         scores = np.einsum("ij,j->i", v[left], q[k])
-        order = np.lexsort((vid[left], -scores))[:most]
-        yield int(qid[k]), list(zip(scores[order].tolist(), (-vid[left][order]).tolist(), strict=True))
+        order = np.lexsort((vid[left], -scores))
+        yield int(qid[k]), first_of_each(zip(scores[order].tolist(), (-vid[left][order]).tolist(), strict=True), most)
+
+
+def first_of_each(found: Iterable[tuple[float, int]], most: int) -> list[tuple[float, int]]:
+    """The first ``most`` entries with different ids."""
+    seen: dict[int, float] = {}
+    for score, i in found:
+        if len(seen) == most:
+            break
+        seen.setdefault(i, score)
+    return [(score, i) for i, score in seen.items()]
 
 
 def best_of_tiles(most: int):
@@ -91,7 +103,7 @@ def best_of_tiles(most: int):
                     yield from merged()
                     tile, best = row["tile"], {}
                 for q, found in tile_neighbours(*unpack(row, "q_"), *unpack(row, "v_"), most):
-                    best[q] = heapq.nlargest(most, best.get(q, []) + found)
+                    best[q] = first_of_each(heapq.merge(best.get(q, []), found, reverse=True), most)
         yield from merged()
 
     return run
@@ -100,7 +112,8 @@ def best_of_tiles(most: int):
 def nearest(queries: DataFrame, vectors: DataFrame, most: int = 20) -> DataFrame:
     """The ``most`` vectors of largest inner product with each query, itself (by ``id``) left out.
 
-    Both frames hold ``id`` (bigint, unique) and ``vector``. Returns ``query_id``, ``rank`` from 1,
+    Both frames hold ``id`` (bigint) and ``vector``. An id in several rows takes one rank, with the
+    best score of its rows. Returns ``query_id``, ``rank`` from 1,
     ``vec_id`` and ``score`` in double precision; ties go to the smaller id. Vectors that are null,
     zero, empty or hold a null or non-finite number take no part, nor do rows without an id; only
     vectors of equal length are compared. The result is exact: rounding only rules pairs out.
@@ -112,6 +125,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, most: int = 20) -> DataFrame
     v = pack(vectors, VECTOR_TILE).select("width", F.col("ids").alias("v_ids"), F.col("vectors").alias("v_vectors"), (F.xxhash64("ids") % parts + parts).alias("part"))
     v = v.withColumn("part", (F.col("part") % parts).cast("int"))
     found = q.join(v, ["part", "width"]).sortWithinPartitions("tile").select("tile", "q_ids", "q_vectors", "v_ids", "v_vectors").mapInArrow(best_of_tiles(most), "query_id bigint, vec_id bigint, score double")
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     best = found.groupBy("query_id").agg(F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("far"), "vec_id", "score"))), 1, most).alias("best"))
     return best.select("query_id", F.posexplode("best").alias("rank", "b")).select("query_id", (F.col("rank") + 1).alias("rank"), "b.vec_id", "b.score")
 
