@@ -1,10 +1,12 @@
 """Main text of web pages, found by deducing the template that pages of the same host share.
 
-An element's token is its path of tag names and classes; plain containers are numbered. A token
-that stands once on most pages of a host belongs to the template, and the paths nest these
-elements. Each holds a slot. Text that the pages repeat in a slot is the template's own and goes;
+An element's token is its path of tag names and classes; plain containers are numbered. How often
+a token stands on each page of its host is its occurrence vector, and tokens with the same vector
+form a class. Classes found on most pages are valid: their paths nest them into the host's template,
+and each element holds a slot. Text that the pages repeat in a slot is the template's own and goes;
 slots whose text varies stay, unless they stand beside the article. One slot, the same for the
-whole host, carries the article, and no name can rule out the elements around it.
+whole host, carries the article. No name can rule out the elements around it, nor text inside an
+``article`` element.
 """
 
 from __future__ import annotations
@@ -97,8 +99,10 @@ def words_of(token: str) -> set[str]:
 @lru_cache(10_000)
 def named_beside(token: str) -> bool:
     """Whether a name says that an element stands beside the article; it may also hold both."""
-    name = token.partition(".")[0]
-    return name in ("form", "header") or name not in ("html", "body", "main") and bool(words_of(token) & BESIDE_LABELS)
+    name, *labels = token.split(".")
+    # Articles often list their topics as classes, like "category-social", so only a whole class counts there.
+    words = labels if name == "article" else words_of(token)
+    return name in ("form", "header") or name not in ("html", "body", "main") and not BESIDE_LABELS.isdisjoint(words)
 
 
 def beside(token: str) -> bool:
@@ -165,8 +169,13 @@ def main_text(page: str, slot: str | None, boxes: frozenset[str] = frozenset(),
     def stays(path: tuple[str, ...]) -> bool:
         shared = next((k for k, (a, b) in enumerate(zip(path, within, strict=False)) if a != b), min(len(path), len(within)))
         inside = shared == len(within)
-        if any(beside(t) and not (inside and t.partition(".")[0] == "header" and not words_of(t) & BESIDE_LABELS) for t in path[shared:]):
-            return False
+        own = inside and any(t.partition(".")[0] == "article" for t in within)
+        for token in path[shared:]:
+            name = token.partition(".")[0]
+            if name in BESIDE or name == "form":
+                return False
+            if not own and named_beside(token) and not (inside and name == "header" and not words_of(token) & BESIDE_LABELS):
+                return False
         if not inside and ">".join(block_of(path)) in lines:
             return False
         return not boxes or not any(">".join(path[: k + 1]) in boxes for k in range(shared, len(path)) if not inside or path[k].partition(".")[0] in BOXES)
@@ -185,12 +194,12 @@ def main_text(page: str, slot: str | None, boxes: frozenset[str] = frozenset(),
     return "\n".join(line for line in found if line)
 
 
-TOKENS = pa.schema([("host", pa.string()), ("token", pa.string()), ("depth", pa.int32()), ("fitness", pa.float64()), ("times", pa.int64()), ("chars", pa.int64()), ("whole", pa.int64()), ("own", pa.int64())])
+TOKENS = pa.schema([("host", pa.string()), ("page", pa.int64()), ("token", pa.string()), ("depth", pa.int32()), ("fitness", pa.float64()), ("times", pa.int64()), ("chars", pa.int64()), ("whole", pa.int64()), ("own", pa.int64())])
 
 
 def tokens_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [(h, ">".join(p), len(p), fitness(p), *rest) for h, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True) for p, *rest in slots_of(page or "")]
+        rows = [(h, zlib.crc32((page or "").encode("utf-8", "replace")), ">".join(p), len(p), fitness(p), *rest) for h, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True) for p, *rest in slots_of(page or "")]
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), TOKENS.types, strict=True)], schema=TOKENS)
 
@@ -198,19 +207,30 @@ def tokens_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def deduce_slots(pages: DataFrame) -> DataFrame:
     """The template of each ``host``: ``slot``, the path of the element that holds the articles, and what its pages repeat, as ``boxes`` and ``lines`` of :func:`main_text`.
 
-    Only elements on half of a host's pages count, so a template is no longer than two pages. Text is
-    repeated if three pages or more have it, and only where the articles differ.
+    Only classes on half of a host's pages are valid, so a template is no longer than two pages. Text is
+    repeated if three pages or more have it, and only where the articles differ. Pages that are equal
+    byte for byte count as often as they occur.
     """
-    tokens = pages.mapInArrow(tokens_of, "host string, token string, depth int, fitness double, times bigint, chars bigint, whole bigint, own bigint")
+    tokens = pages.mapInArrow(tokens_of, "host string, page bigint, token string, depth int, fitness double, times bigint, chars bigint, whole bigint, own bigint")
     same = lambda c: F.min(c) == F.max(c)
-    found = tokens.groupBy("host", "token", "depth", "fitness").agg(F.count("*").alias("pages"), F.sum("times").alias("times"), F.sum("chars").alias("chars"), same("whole").alias("same_whole"), (same("own") & (F.max("own") != 0)).alias("same_own"))
+    # Two sums of 32-bit hashes stand for the occurrence vector; they are equal for equal vectors and can't overflow.
+    mark = F.xxhash64("page", "times")
+    vector = F.struct(F.sum(F.shiftrightunsigned(mark, 32)).alias("high"), F.sum(mark.bitwiseAND(F.lit(2**32 - 1))).alias("low"))
+    found = stored(tokens.groupBy("host", "token", "depth", "fitness").agg(vector.alias("vector"), F.count("*").alias("pages"), F.sum("times").alias("times"), F.sum("chars").alias("chars"), same("whole").alias("same_whole"), (same("own") & (F.max("own") != 0)).alias("same_own")), "tokens")
     most = found.groupBy("host").agg(F.max("pages").alias("most"))
-    valid = found.filter("chars > 0").join(most, "host").filter("2 * pages >= most")
+    valid = found.join(most, "host").filter("2 * pages >= most")
+    # Tokens of a class stand on the same pages equally often, so "once on each page" holds for all or none.
     once, often = F.col("times") == F.col("pages"), F.col("pages") >= 3
-    template = valid.groupBy("host").agg(
-        F.max(F.when(once, F.struct((F.col("fitness") * F.col("chars")).alias("weight"), "depth", "token", "same_whole"))).alias("best"),
-        F.collect_list(F.when(once & often & F.col("same_whole"), F.col("token"))).alias("boxes"),
-        F.collect_list(F.when(often & F.col("same_own"), F.col("token"))).alias("lines"),
+    some = F.col("chars") > 0
+    classes = valid.groupBy("host", "vector", "pages", "times").agg(
+        F.max(F.when(some, F.struct((F.col("fitness") * F.col("chars")).alias("weight"), "depth", "token", "same_whole"))).alias("best"),
+        F.collect_list(F.when(some & F.col("same_whole"), F.col("token"))).alias("boxes"),
+        F.collect_list(F.when(some & F.col("same_own"), F.col("token"))).alias("lines"),
+    )
+    template = classes.groupBy("host").agg(
+        F.max(F.when(once, F.col("best"))).alias("best"),
+        F.flatten(F.collect_list(F.when(once & often, F.col("boxes")))).alias("boxes"),
+        F.flatten(F.collect_list(F.when(often, F.col("lines")))).alias("lines"),
     )
     differ = lambda c: F.when(~F.col("best.same_whole"), F.col(c)).alias(c)
     return template.select("host", F.col("best.token").alias("slot"), differ("boxes"), differ("lines"))
@@ -221,7 +241,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments are left
     out, and so are boxes and lines that the pages of a host repeat. The article's own headings and
-    paragraphs stay, whether or not other pages repeat them. Character
+    paragraphs stay, whether or not other pages repeat them, and so do elements of an ``article`` that are only
+    named like an advert or a menu. Character
     references are decoded and white space within a block becomes one space. A null or empty
     page has an empty text; pages without a host form one group; repeated rows are treated alike.
     """
