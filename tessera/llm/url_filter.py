@@ -17,18 +17,18 @@ HOST_END = re.compile(r"[/?#]|$")
 #: Parts of words that mark an unwanted address by themselves, as in "pornhub" or "onlinecasino".
 STEMS = tuple("blowjob bukkake camgirl camsex casino cumshot fleshlight gangbang hardcoresex hentai kasino porn redtube sexcam sexchat sexshop sexvideo sportsbook sportwetten viagra warez xhamster xnxx xvideo youporn порно казино".split())
 #: Whole words that do so; like all whole words below, also with a plural ending and in compounds of listed words.
-STRICT_TERMS = tuple("anal apuestas bdsm bordell bordello cialis dildo erotik erotika erotique erotic erotica erotico erotismo escort fetish fetisch fick ficken fuck fucking gokkast incest jailbait kamagra keygen levitra masturbation milf nsfw nutte orgy porno prostituta pussy putas scommesse sexo sexe shemale slut slotmachine striptease tramadol vibrator whore xxx xanax секс".split())
+STRICT_TERMS = tuple("anal apuestas bdsm bordell bordello cialis dildo erotik erotika erotique erotic erotica erotico erotismo fetish fetisch fick ficken fuck fucking gokkast incest jailbait kamagra keygen levitra masturbation milf nsfw nutte orgy porno prostituta pussy putas scommesse sexo sexe shemale slut slotmachine striptease tramadol vibrator whore xxx xanax секс".split())
 #: Whole words that do so in a host name; in the rest of an address they weigh as little as soft ones.
 HOST_TERMS = tuple("adult adulte adulto bet bingo erwachsene gambling jackpot nude naked poker roulette sex sexy sesso seks slot torrent wetten".split())
 #: Words that mark an unwanted address only together with other ones.
 SOFT_TERMS = tuple(
-    "amateur hooker lolita voyeur babe baccarat blackjack bonus boob busty cheap cheat crack dating free gratis hack kredit lender loan lottery lotto mature meds nulled payday pharmacy pill "
-    "prize promo replica steroid teen tit viral wager win "
+    "amateur hooker lolita voyeur babe baccarat blackjack bonus boob busty cheat crack dating escort free gratis hack kredit lender loan lottery lotto mature meds nulled payday pharmacy pill "
+    "promo replica steroid teen tit viral wager "
     "billig geil gewinn gluck nackt partnersuche spielautomat apotheke gagner gratuit nue pari rencontre barato citas ganar desnuda farmacia prestamo tragamonedas nuda incontri prestito vincere aposta emprestimo gratuito gokken lening naakt бесплатно ставки".split()
 )
 #: Words that fill up compounds and have no weight.
-FILLERS = tuple("a and best big club for hub live my now of on online pro site the top tube video web world x".split())
-#: Words of teaching, care and reports; each takes one from the weight of host and soft terms.
+FILLERS = tuple("a and best big cheap club for hub live my now of on online prize pro site the top tube video web win world x".split())
+#: Words of teaching, care and reports; each takes one from the weight of host terms, and none from that of soft ones.
 EXCUSES = tuple("addiction advice care clinic college counselling education health help history learning library literacy museum news prevention rehab research school science statistics university".split())
 #: Rules of this corpus: whether to allow or block, and the beginning of the address.
 CORPUS_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"))
@@ -88,8 +88,8 @@ def term_weights(strict: Iterable[str], soft: Iterable[str], distinct: int, stem
                         reached[end] = terms
             sure = {t for t, _ in found if weights[t] == distinct}
             named = {t for t, in_host in found if in_host and t in hosts}
-            rest = {t for t, _ in found} - sure - named
-            return len(sure) * distinct + max(0, len(named) * distinct + sum(weights[t] for t in rest))
+            rest = [weights[t] for t in {t for t, _ in found} - sure - named]
+            return len(sure) * distinct + max(0, len(named) * distinct - rest.count(-1)) + rest.count(1)
 
         for batch in urls:
             yield batch.map(one).astype("int32")
@@ -101,7 +101,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str]] = (), strict:
     """``row`` (all columns of ``pages``), ``host``, ``path``, ``rule`` and ``verdict`` for each row's ``url``.
 
     The longest fitting rule decides. Without one, an address is blocked for one strict term, one
-    host term in its host, or ``distinct`` different soft ones. A null or malformed URL fits no rule and holds the terms of
+    host term in its host that no word of teaching or care explains, or ``distinct`` different soft ones. A null or malformed URL fits no rule and holds the terms of
     its whole text, so null is allowed. Repeated rows get the same verdict.
     """
     host, path = address("row.url")

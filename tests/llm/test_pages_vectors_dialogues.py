@@ -37,6 +37,22 @@ def test_page_text_keeps_all_varying_slots_and_drops_repeated_ones(spark):
     assert [r.text for r in found] == [r.row.want for r in found] and len(found) == 12
 
 
+def test_names_remove_nothing_inside_an_article(spark):
+    page = '<body><div class="widget">Links {0}</div><article class="post category-social tag-newsletter"><h1>Title {0}</h1><div class="widget">Box {0}</div><p class="social">Said {0}</p><form>Mail</form></article><div class="comments"><article class="comment">First {0}!</article></div></body>'
+    rows = [(f"http://{h}.example/", page.format(i)) for h, n in (("one", 1), ("many", 5)) for i in range(n)]
+    found = page_text.extract_text(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert sorted(r.text for r in found) == sorted(f"Title {i}\nBox {i}\nSaid {i}" for i in (0, *range(5)))
+
+
+def test_tokens_of_equal_occurrence_share_the_template(spark):
+    page = "<body><div class=top>Same top</div>{1}<div class=content><p>Words {0}</p></div></body>"
+    offer = "<div class=offer>Same offer</div>"
+    rows = [("h", page.format(i, offer if i < 4 else "")) for i in range(6)] + [("h", None), ("g", ""), (None, "only text")]
+    found = {r.host: r for r in page_text.deduce_slots(spark.createDataFrame(rows, "host string, html string")).collect()}
+    assert set(found) == {"h"} and found["h"].slot == "body>div.content"
+    assert sorted(found["h"].boxes) == ["body>div.offer", "body>div.top"]
+
+
 def test_longest_rule_and_terms_decide(spark):
     rules = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/")]
     want = {
@@ -62,6 +78,12 @@ def test_terms_are_found_in_plurals_compounds_and_other_languages(spark):
     assert {r.row.url for r in out if r.verdict == "block"} == set(block)
 
 
+def test_two_soft_terms_always_block_and_ordinary_words_never_do(spark):
+    want = {"http://x.org/free-dating-advice": "block", "http://uni.org/cheap-free-textbooks": "allow", "http://bbc.org/win-a-free-prize": "allow", "http://escort-ford.org/": "allow", "http://escort-ford.org/dating": "block", "http://x.org/free/free-free": "allow"}
+    out = url_filter.judge_urls(spark.createDataFrame([(u,) for u in want], "url string")).collect()
+    assert {r.row.url: r.verdict for r in out} == want
+
+
 def test_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(300, 12)).astype(np.float32)
@@ -79,6 +101,14 @@ def test_neighbours_equal_brute_force(spark):
     assert not found
 
 
+def test_repeated_vector_ids_take_one_rank(spark):
+    rows = [(0, [1.0, 0.0])] * 2 + [(1, [3.0, 1.0])] * 4 + [(2, [2.0, 5.0]), (2, [0.5, 0.0]), (3, [1.0, 1.0]), (4, [-1.0, 0.0])]
+    frame = spark.createDataFrame(rows, "id long, vector array<double>").repartition(3)
+    for most, want in ((2, [(1, 1, 3.0), (2, 2, 2.0)]), (9, [(1, 1, 3.0), (2, 2, 2.0), (3, 3, 1.0), (4, 4, -1.0)])):
+        found = neighbours.nearest(frame.filter("id = 0"), frame, most).orderBy("rank").collect()
+        assert [(r.rank, r.vec_id, r.score) for r in found] == want
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     rows = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi <|end|>"), (1, 2, "bob", None), (1, 2, "bob", None), (1, 3, "ann", "Bye"), (None, 1, None, "alone"), (2, None, "system", "x")]
     views = {(r.conv_id, r.speaker): r for r in dialogue.rotate_speakers(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
