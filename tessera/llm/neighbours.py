@@ -2,45 +2,40 @@
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.sources.tables import read_table
 
-#: Vectors in a tile. A product tile of this size in 32-bit floats takes 64 MB at most.
-QUERY_TILE, VECTOR_TILE = 2048, 8192
+#: Queries in a product tile; the other side is an Arrow batch of vectors.
+QUERY_TILE = 256
 
+#: About how many numbers the queries of one task hold, their neighbours included.
+TASK_NUMBERS = 1 << 23
 
-def tiles(size: int):
-    """Function over batches (``id``, ``vector``): packs runs of up to ``size`` vectors of equal length, leaving out unusable ones."""
+#: Pairs that are scored exactly at a time.
+PAIRS = 1 << 17
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: dict[int, tuple[list[int], list[np.ndarray]]] = {}
-
-        def packed(width: int) -> pa.RecordBatch:
-            ids, vectors = waiting.pop(width)
-            return pa.RecordBatch.from_pydict({"width": pa.array([width], pa.int32()), "ids": pa.array([np.array(ids, "<i8").tobytes()]), "vectors": pa.array([np.array(vectors, "<f8").tobytes()])})
-
-        for batch in batches:
-            for i, v in zip(batch["id"].to_pylist(), batch["vector"], strict=True):
-                if i is None or not v.is_valid or v.values.null_count or not len(v.values):
-                    continue
-                x = v.values.to_numpy(zero_copy_only=False).astype(np.float64)
-                if np.isfinite(x).all() and x.any():
-                    ids, vectors = waiting.setdefault(len(x), ([], []))
-                    ids.append(i)
-                    vectors.append(x)
-                    if len(ids) == size:
-                        yield packed(len(x))
-        for width in list(waiting):
-            yield packed(width)
 
-    return run
+def usable(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and vectors of a batch, those of equal length together, leaving out unusable ones."""
+    batch = batch.filter(pc.and_(batch["id"].is_valid(), batch["vector"].is_valid()))
+    ids, lists = batch["id"].to_numpy(zero_copy_only=False), batch["vector"]
+    lengths = lists.value_lengths().to_numpy(zero_copy_only=False)
+    starts = np.cumsum(lengths) - lengths
+    numbers = lists.flatten().cast(pa.float64()).fill_null(np.nan).to_numpy(zero_copy_only=False)
+    for width in np.unique(lengths[lengths > 0]):
+        rows = np.flatnonzero(lengths == width)
+        x = numbers[starts[rows][:, None] + np.arange(width)]
+        good = np.isfinite(x).all(1) & x.any(1)
+        if good.any():
+            yield ids[rows][good], x[good]
 
 
 def quantised(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -50,60 +45,110 @@ def quantised(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return whole.astype(np.int8), scale, np.linalg.norm(x - whole * scale[:, None], axis=1)
 
 
-def tile_neighbours(qid: np.ndarray, q: np.ndarray, vid: np.ndarray, v: np.ndarray, most: int) -> Iterator[tuple[int, list[tuple[float, int]]]]:
-    """For each query its best (score, -id) in the tile: all pairs that the rounding bounds cannot rule out are scored exactly.
-
-    The product of the rounded rows differs from the true one by at most
-    ``|rounding of q| * |v| + |rounded q| * |rounding of v|``. An id that occurs in several rows
-    counts once, by its best score, so that many more rows must pass the bounds.
-    """
-    enough = most + len(vid) - len(np.unique(vid))
-    (qi, qs, qe), (vi, vs, ve) = quantised(q), quantised(v)
-    kind = np.float32 if q.shape[1] * 127 * 127 < 2**24 else np.float64
-    near = (qi.astype(kind) @ vi.astype(kind).T) * qs[:, None] * vs
-    slack = (np.outer(qe, np.linalg.norm(v, axis=1)) + np.outer(np.linalg.norm(q, axis=1) + qe, ve)) * (1 + 1e-9) + 1e-12 * (1 + np.abs(near))
-    near[qid[:, None] == vid] = -np.inf
-    least = near - slack
-    floor = np.partition(least, -enough, axis=1)[:, -enough] if least.shape[1] > enough else np.full(len(q), -np.inf)
-    for k in range(len(q)):
-        left = np.flatnonzero((near[k] + slack[k] >= floor[k]) & (near[k] > -np.inf))
-        scores = np.einsum("ij,j->i", v[left], q[k])
-        order = np.lexsort((vid[left], -scores))
-        yield int(qid[k]), first_of_each(zip(scores[order].tolist(), (-vid[left][order]).tolist(), strict=True), most)
-
-
-def first_of_each(found: Iterable[tuple[float, int]], most: int) -> list[tuple[float, int]]:
-    """The first ``most`` entries with different ids."""
-    seen: dict[int, float] = {}
-    for score, i in found:
-        if len(seen) == most:
-            break
-        seen.setdefault(i, score)
-    return [(score, i) for i, score in seen.items()]
-
-
-def best_of_tiles(most: int):
-    """Function over joined tiles: the best neighbours of each query among all tiles that this task sees."""
-
-    def unpack(row: dict, side: str) -> tuple[np.ndarray, np.ndarray]:
-        ids = np.frombuffer(row[side + "ids"], "<i8")
-        return ids, np.frombuffer(row[side + "vectors"], "<f8").reshape(len(ids), -1)
+class Queries:
+    """Queries of equal length with the best neighbours found so far."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, most: int):
+        self.ids, self.vectors, self.most = ids, vectors, most
+        self.whole, self.scale, self.lost = quantised(vectors)
+        self.length = np.linalg.norm(vectors, axis=1)
+        self.scores = np.full((len(ids), most), -np.inf)
+        self.found = np.zeros((len(ids), most), np.int64)
+
+    def see(self, vid: np.ndarray, v: np.ndarray) -> None:
+        """Take these vectors into account.
+
+        The product of the rounded rows differs from the true one by at most
+        ``|rounding of q| * |v| + |rounded q| * |rounding of v|``. Two more columns add this bound, so
+        that one product gives the most that each pair can score. Pairs that may reach the best
+        found so far are scored exactly.
+        """
+        whole, scale, lost = quantised(v)
+        length = np.linalg.norm(v, axis=1)
+        top = length.max()
+        right = np.column_stack([whole * (scale / top)[:, None], length / top, lost / top]).astype(np.float32)
+        slip = (v.shape[1] + 4) * 2.0**-23  # what sums in 32 bits may lose, as a share of both lengths
+        # The query itself and repeated ids may hold places among the highest.
+        enough = self.most + 1 + len(vid) - len(np.unique(vid))
+        for start in range(0, len(self.ids), QUERY_TILE):
+            part = slice(start, start + QUERY_TILE)
+            size = self.scale[part]
+            reach = (self.length[part] + self.lost[part]) / size
+            left = np.column_stack([self.whole[part], self.lost[part] / size + 2 * slip * reach, (1 + slip) * reach]).astype(np.float32)
+            highest = left @ right.T
+            floor = self.scores[part, -1] / size / top
+            new = np.flatnonzero(np.isneginf(floor))
+            if len(new) and enough < len(vid):
+                least = highest[new] - 2 * (left[new, -2:] @ right[:, -2:].T)
+                floor[new] = np.partition(least, -enough, axis=1)[:, -enough]
+            floor -= 1e-6 * np.abs(floor) + 1e-30
+            query, vector = np.divmod(np.flatnonzero(highest >= floor.astype(np.float32)[:, None]), len(vid))
+            other = self.ids[part][query] != vid[vector]
+            self.keep(query[other] + start, vid, v, vector[other])
+
+    def keep(self, query: np.ndarray, vid: np.ndarray, v: np.ndarray, vector: np.ndarray) -> None:
+        """Score these pairs exactly and merge them into the best."""
+        for start in range(0, len(query), PAIRS):
+            q, w = query[start : start + PAIRS], vector[start : start + PAIRS]
+            scores = np.einsum("ij,ij->i", self.vectors[q], v[w])
+            better = scores >= self.scores[q, -1]
+            q, ids, scores = q[better], vid[w[better]], scores[better]
+            touched = np.unique(q)
+            known, old, near = self.entries(touched)
+            q, ids, scores, place = first_of_each(np.concatenate([q, known]), np.concatenate([ids, old]), np.concatenate([scores, near]), self.most)
+            self.scores[q, place], self.found[q, place] = scores, ids
+
+    def entries(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What the queries at these places have found: place, id and score."""
+        row, column = np.nonzero(self.scores[places] > -np.inf)
+        q = places[row]
+        return q, self.found[q, column], self.scores[q, column]
+
+
+def first_of_each(q: np.ndarray, ids: np.ndarray, scores: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The ``most`` best entries of each query and their places from 0; an id counts once, by its best score."""
+    order = np.lexsort((-scores, ids, q))
+    q, ids, scores = q[order], ids[order], scores[order]
+    first = np.ones(len(q), bool)
+    first[1:] = (q[1:] != q[:-1]) | (ids[1:] != ids[:-1])
+    q, ids, scores = q[first], ids[first], scores[first]
+    order = np.lexsort((ids, -scores, q))
+    q, ids, scores = q[order], ids[order], scores[order]
+    place = np.arange(len(q)) - np.searchsorted(q, q)
+    best = place < most
+    return q[best], ids[best], scores[best], place[best]
+
+
+def best_of_cells(most: int):
+    """Function over rows (``cell``, ``candidate``, ``id``, ``vector``) sorted by the first two: the best neighbours of a cell's queries among its candidates."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile, best = None, {}
+        cell, waiting, queries = None, {}, {}
 
         def merged() -> Iterator[pa.RecordBatch]:
-            rows = [(q, -i, s) for q, found in best.items() for s, i in found]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.float64()), strict=True)], ["query_id", "vec_id", "score"])
+            found = [(group.ids[q], ids, scores) for group in queries.values() for q, ids, scores in [group.entries(np.arange(len(group.ids)))]]
+            if found:
+                q, ids, scores, _ = first_of_each(*(np.concatenate(x) for x in zip(*found, strict=True)), most)
+                yield pa.RecordBatch.from_arrays([pa.array(q, pa.int64()), pa.array(ids, pa.int64()), pa.array(scores, pa.float64())], ["query_id", "vec_id", "score"])
 
         for batch in batches:
-            for row in batch.to_pylist():
-                if row["tile"] != tile:
+            cells, candidate = batch["cell"].to_numpy(), batch["candidate"].to_numpy(zero_copy_only=False)
+            ends = [*(np.flatnonzero((cells[1:] != cells[:-1]) | (candidate[1:] != candidate[:-1])) + 1), len(cells)]
+            for start, end in zip([0, *ends], ends, strict=False):
+                if start == end:
+                    continue
+                if cells[start] != cell:
                     yield from merged()
-                    tile, best = row["tile"], {}
-                for q, found in tile_neighbours(*unpack(row, "q_"), *unpack(row, "v_"), most):
-                    best[q] = first_of_each(heapq.merge(best.get(q, []), found, reverse=True), most)
+                    cell, waiting, queries = cells[start], {}, {}
+                for ids, vectors in usable(batch.slice(start, end - start)):
+                    width = vectors.shape[1]
+                    if not candidate[start]:
+                        waiting.setdefault(width, []).append((ids, vectors))
+                        continue
+                    if width in waiting:
+                        queries[width] = Queries(*(np.concatenate(x) for x in zip(*waiting.pop(width), strict=True)), most)
+                    if width in queries:
+                        queries[width].see(ids, vectors)
         yield from merged()
 
     return run
@@ -117,17 +162,26 @@ def nearest(queries: DataFrame, vectors: DataFrame, most: int = 20) -> DataFrame
     ``vec_id`` and ``score`` in double precision; ties go to the smaller id. Vectors that are null,
     zero, empty or hold a null or non-finite number take no part, nor do rows without an id; only
     vectors of equal length are compared. The result is exact: rounding only rules pairs out.
+
+    Groups of queries and groups of vectors span a grid, and each of its cells is a task. A task holds
+    its queries and reads its vectors in batches. Rows are copied along the grid's sides only, by a
+    shuffle, so that no side passes through the driver.
     """
-    kind = "width int, ids binary, vectors binary"
-    pack = lambda df, size: df.select("id", "vector").mapInArrow(tiles(size), kind)
     parts = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    q = pack(queries.repartition(max(1, parts // 8)), QUERY_TILE).select(F.monotonically_increasing_id().alias("tile"), "width", F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
-    v = pack(vectors, VECTOR_TILE).select("width", F.col("ids").alias("v_ids"), F.col("vectors").alias("v_vectors"), (F.xxhash64("ids") % parts + parts).alias("part"))
-    v = v.withColumn("part", (F.col("part") % parts).cast("int"))
-    found = q.join(v, ["part", "width"]).sortWithinPartitions("tile").select("tile", "q_ids", "q_vectors", "v_ids", "v_vectors").mapInArrow(best_of_tiles(most), "query_id bigint, vec_id bigint, score double")
-    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    best = found.groupBy("query_id").agg(F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("far"), "vec_id", "score"))), 1, most).alias("best"))
-    return best.select("query_id", F.posexplode("best").alias("rank", "b")).select("query_id", (F.col("rank") + 1).alias("rank"), "b.vec_id", "b.score")
+    asked, width = queries.agg(F.count("id"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
+    # A copied query also brings back its neighbours, so it weighs about twice as much as a copied vector.
+    even = math.sqrt(2 * parts * asked / max(1, vectors.count()))
+    rows = max(1, min(round(even), parts), math.ceil(asked * (2 * width + 2 * most) / TASK_NUMBERS))
+    columns = math.ceil(parts / rows)
+    group = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+    along = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    usual = lambda df: df.where("id is not null and vector is not null")
+    q = usual(queries).select((group(rows) * columns).alias("at"), "id", "vector", along(columns).alias("step")).select((F.col("at") + F.col("step")).alias("cell"), F.lit(False).alias("candidate"), "id", "vector")
+    v = usual(vectors).select(group(columns).alias("at"), "id", "vector", along(rows).alias("step")).select((F.col("at") + F.col("step") * columns).alias("cell"), F.lit(True).alias("candidate"), "id", "vector")
+    cells = q.unionByName(v).repartitionById(rows * columns, F.col("cell")).sortWithinPartitions("cell", "candidate")
+    found = cells.mapInArrow(best_of_cells(most), "query_id bigint, vec_id bigint, score double")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= most)
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:

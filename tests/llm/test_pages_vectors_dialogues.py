@@ -109,6 +109,14 @@ def test_repeated_vector_ids_take_one_rank(spark):
         assert [(r.rank, r.vec_id, r.score) for r in found] == want
 
 
+def test_neighbour_search_sends_no_vectors_through_the_driver(spark):
+    rng = np.random.default_rng(4)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(200, 4)))], "id long, vector array<double>")
+    found = neighbours.nearest(frame.filter("id % 20 = 0"), frame, 3)
+    assert len(found.collect()) == 30
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     rows = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi <|end|>"), (1, 2, "bob", None), (1, 2, "bob", None), (1, 3, "ann", "Bye"), (None, 1, None, "alone"), (2, None, "system", "x")]
     views = {(r.conv_id, r.speaker): r for r in dialogue.rotate_speakers(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
