@@ -81,6 +81,18 @@ def test_item_bias_by_hand_and_with_the_sexes_exchanged(spark):
         assert found[item].women == sum(r["tp_sexo"] == "F" for r in rows)
 
 
+def test_sheets_are_added_up_by_total(spark):
+    sheet = lambda sex, booklet, marks: ("2016", booklet, sex, marks, "ABC")
+    rows = [sheet("F", "1", "AB."), sheet("F", "1", "A*C"), sheet("F", "1", "ABC"), sheet("M", None, "..."), sheet("M", None, "B")]
+    found = items.strata(spark.createDataFrame(rows, "nu_ano string, co_prova string, tp_sexo string, answers string, key string").repartition(3), ["nu_ano", "co_prova", "tp_sexo"]).collect()
+    assert len(found) == 3 * 45
+    assert {(r.co_prova, r.tp_sexo, r.correct, r.item): (r.sheets, r.right) for r in found if r.item < 4} == {
+        **{("1", "F", 2, i): (2, n) for i, n in ((1, 2), (2, 1), (3, 1))},
+        **{("1", "F", 3, i): (1, 1) for i in (1, 2, 3)},
+        **{(None, "M", 0, i): (2, 0) for i in (1, 2, 3)},
+    }
+
+
 def kilometres(a, b):
     (x, y), (u, v) = ([math.radians(c) for c in p] for p in (a, b))
     h = math.sin((v - y) / 2) ** 2 + math.cos(y) * math.cos(v) * math.sin((u - x) / 2) ** 2
