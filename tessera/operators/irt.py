@@ -1,19 +1,17 @@
 """Item-response calibration: a Rasch (one-parameter logistic) model per booklet.
 
 P(correct) = 1 / (1 + exp(-(theta - b))) for a candidate of ability theta
-and an item of difficulty b.  The fit alternates two steps, each one pass
-over the answer sheets:
-
-- abilities given difficulties: a per-sheet Newton solve of the posterior
-  mode under a standard normal prior (finite even for perfect sheets),
-  vectorised over Arrow batches of sheets in a pandas UDF;
-- difficulties given abilities: one Newton step per item from sums over its
-  sheets, then centred so each booklet's difficulties average zero.  The sums
-  are reduced per Arrow batch, so the shuffle carries 45 rows per booklet and
-  batch, never one row per sheet and item.
-
-Abilities are never stored between rounds; only the item table (booklets
-times 45 rows) is carried, broadcast to every task.
+and an item of difficulty b.  In this model a sheet's ability depends on its
+total of correct items only.  So the answer sheets are read once and added up
+by booklet and total, and the fit alternates two steps over these sums:
+
+- abilities given difficulties: a Newton solve of the posterior mode under a
+  standard normal prior for each total (finite even for perfect sheets);
+- difficulties given abilities: one Newton step per item from sums over the
+  totals, then centred so each booklet's difficulties average zero.
+
+The sums hold 46 totals a booklet, however many candidates there are.  At the
+end each sheet gets the ability of its total.
 """
 
 from __future__ import annotations
@@ -22,72 +20,73 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
-from tessera.operators.items import ITEMS, mark_matrix, sheets
+from tessera.operators.items import ITEMS, right_marks, sheets, strata
+from tessera.session import stored
 
 BOOKLET = ["nu_ano", "test", "co_prova"]
+NEWTON_STEPS = 25
 
 
-def _marks_matrix(answers: pd.Series, keys: pd.Series) -> np.ndarray:
-    """0/1 correctness of each sheet's 45 positions ('.' and '*' never correct)."""
-    a, k = mark_matrix(answers.tolist(), "\x00"), mark_matrix(keys.tolist(), "\x01")
-    return ((a == k) & (a != ord(".")) & (a != ord("*"))).astype(float)
-
-
-def _abilities(xs: np.ndarray, bs: np.ndarray) -> np.ndarray:
-    """Posterior-mode ability of each row of marks, all rows solved together."""
-    theta = np.zeros(len(xs))
+def _abilities(b: np.ndarray) -> np.ndarray:
+    """Posterior-mode ability for each total from 0 to 45, given a booklet's difficulties."""
+    totals = np.arange(ITEMS + 1)
+    theta = np.zeros(ITEMS + 1)
     for _ in range(NEWTON_STEPS):
-        p = 1.0 / (1.0 + np.exp(bs - theta[:, None]))
-        theta += ((xs - p).sum(axis=1) - theta) / ((p * (1.0 - p)).sum(axis=1) + 1.0)
+        p = 1.0 / (1.0 + np.exp(b - theta[:, None]))
+        theta += (totals - p.sum(axis=1) - theta) / ((p * (1.0 - p)).sum(axis=1) + 1.0)
     return theta
 
 
-def _ability_batch(answers: pd.Series, keys: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series(_abilities(_marks_matrix(answers, keys), np.stack(b.to_numpy()).astype(float)))
+@F.pandas_udf(ArrayType(DoubleType()))
+def abilities(b: pd.Series) -> pd.Series:
+    """Ability for each total from 0 to 45, from the difficulties of a booklet's items."""
+    return pd.Series([_abilities(np.asarray(x, float)) for x in b])
 
 
-NEWTON_STEPS = 25
-ability = F.pandas_udf(_ability_batch, DoubleType())
-ability.__doc__ = "Posterior-mode Rasch ability of each sheet (standard normal prior), from its marks, key and difficulties."
+@F.pandas_udf(IntegerType())
+def total_correct(answers: pd.Series, keys: pd.Series) -> pd.Series:
+    """Correct items of each sheet."""
+    return pd.Series(right_marks(answers, keys).sum(axis=1))
 
-STEP_PARTIALS = "nu_ano string, test string, co_prova string, item int, b double, g double, h double"
 
+FIT = "nu_ano string, test string, co_prova string, sheets array<double>, right array<double>, b array<double>, moved double"
 
-def _step_partials(batches):
-    """Per Arrow batch and booklet: each item's difficulty and the first and second derivatives summed over sheets."""
-    for pdf in batches:
-        out = []
-        for key, idx in pdf.groupby(BOOKLET, dropna=False, sort=False).indices.items():
-            part = pdf.iloc[idx]
-            b = np.asarray(part["bvec"].iloc[0], dtype=float)
-            xs = _marks_matrix(part["answers"], part["key"])
-            p = 1.0 / (1.0 + np.exp(b - _abilities(xs, b)[:, None]))
-            g, h = (p - xs).sum(axis=0), (p * (1.0 - p)).sum(axis=0)
-            out += [(*key, i + 1, float(b[i]), float(g[i]), float(h[i])) for i in range(ITEMS)]
-        if out:
-            yield pd.DataFrame(out, columns=[*BOOKLET, "item", "b", "g", "h"])
 
+def _start(counts: pd.DataFrame) -> pd.DataFrame:
+    """A booklet's sheets by total, right answers by item, and difficulties of zero."""
+    n = np.zeros((ITEMS + 1, ITEMS, 2))
+    n[counts["correct"], counts["item"] - 1] = counts[["sheets", "right"]]
+    return counts[BOOKLET].head(1).assign(sheets=[n[:, 0, 0]], right=[n[:, :, 1].sum(axis=0)], b=[np.zeros(ITEMS)], moved=np.inf)
 
-def _by_booklet(rows: DataFrame, booklets: DataFrame) -> DataFrame:
-    """Join on the booklet columns, where a missing code is a booklet of its own."""
-    other = booklets.select(*[F.col(c).alias(f"_b_{c}") for c in BOOKLET], *[c for c in booklets.columns if c not in BOOKLET])
-    same = [F.col(c).eqNullSafe(F.col(f"_b_{c}")) for c in BOOKLET]
-    return rows.join(F.broadcast(other), same).drop(*[f"_b_{c}" for c in BOOKLET])
 
+def _step(most: float):
+    """Function over booklets: one Newton step of at most ``most`` logits for every difficulty, then centred."""
 
-def _difficulty_vectors(items: DataFrame) -> DataFrame:
-    """One row per booklet with its 45 difficulties in item order.
+    def run(batches):
+        for pdf in batches:
+            new, moved = [], []
+            for n, right, b in zip(pdf["sheets"], pdf["right"], pdf["b"], strict=True):
+                p = 1.0 / (1.0 + np.exp(b - _abilities(b)[:, None]))
+                # On the log-posterior: dL/db = sum(P - x) - b / 9, d2L/db2 = -sum(P(1 - P)) - 1 / 9.
+                move = (n @ p - right - b / 9) / (n @ (p * (1.0 - p)) + 1 / 9)
+                after = b + np.clip(move, -most, most)
+                new.append(after - after.mean())
+                moved.append(np.abs(new[-1] - b).max())
+            yield pdf.assign(b=new, moved=moved)
 
-    Broadcast: its size is set by the exam's design (booklets per test and
-    edition), not by the number of candidates.
+    return run
+
+
+def _by_booklet(rows: DataFrame, booklets: DataFrame) -> DataFrame:
+    """Join on the booklet columns, where a missing code is a booklet of its own.
+
+    Broadcast: the number of booklets is set by the exam's design, not by the number of candidates.
     """
-    return (
-        items.groupBy(*BOOKLET)
-        .agg(F.array_sort(F.collect_list(F.struct("item", "b"))).alias("_bs"))
-        .select(*BOOKLET, F.transform("_bs", lambda e: e["b"]).alias("bvec"))
-    )
+    other = booklets.select(*[F.col(c).alias(f"_b_{c}") for c in BOOKLET], *[c for c in booklets.columns if c not in BOOKLET])
+    same = [F.col(c).eqNullSafe(F.col(f"_b_{c}")) for c in BOOKLET]
+    return rows.join(F.broadcast(other), same).drop(*[f"_b_{c}" for c in BOOKLET])
 
 
 def calibrate(raw: DataFrame, tol: float = 0.01) -> tuple[DataFrame, DataFrame]:
@@ -98,33 +97,22 @@ def calibrate(raw: DataFrame, tol: float = 0.01) -> tuple[DataFrame, DataFrame]:
     answer it.  Steps are limited to one logit, and to ever less after ten
     rounds, so that the rounds end.
     """
-    s = sheets(raw).select(*BOOKLET, "nu_inscricao", "answers", "key").checkpoint()
-    booklets = s.select(*BOOKLET).distinct()
-    items = booklets.select(*BOOKLET, F.explode(F.sequence(F.lit(1), F.lit(ITEMS))).alias("item"), F.lit(0.0).alias("b"))
+    s = stored(sheets(raw).select(*BOOKLET, "nu_inscricao", "answers", "key"), "sheets")
+    fit = strata(s, BOOKLET).groupBy(*BOOKLET).applyInPandas(_start, FIT).checkpoint()
     rounds, moved = 0, tol + 1
     while moved > tol:
         rounds += 1
-        sheets_now = _by_booklet(s, _difficulty_vectors(items)).select(*BOOKLET, "answers", "key", "bvec")
-        sums = sheets_now.mapInPandas(_step_partials, STEP_PARTIALS).groupBy(*BOOKLET, "item").agg(F.first("b").alias("b"), F.sum("g").alias("g"), F.sum("h").alias("h"))
-        # Newton step on the log-posterior: dL/db = sum(P - x) - b / 9, d2L/db2 = -sum(P(1 - P)) - 1 / 9.
-        move = (F.col("g") - F.col("b") / 9) / (F.col("h") + F.lit(1 / 9))
-        most = F.lit(min(1.0, 0.8 ** (rounds - 10)))
-        moves = sums.select(*BOOKLET, "item", "b", (F.col("b") + F.least(F.greatest(move, -most), most)).alias("new"))
-        centre = moves.groupBy(*BOOKLET).agg(F.avg("new").alias("mean"))
-        items = _by_booklet(moves, centre).select(*BOOKLET, "item", F.col("b").alias("old"), (F.col("new") - F.col("mean")).alias("b")).checkpoint()
-        moved = items.agg(F.max(F.abs(F.col("b") - F.col("old")))).first()[0] or 0.0
-    candidates = _by_booklet(s, _difficulty_vectors(items)).select(
-        *BOOKLET, "nu_inscricao", ability("answers", "key", "bvec").alias("ability")
-    )
-    out_items = items.select(*BOOKLET, F.col("item").cast("int").alias("item"), F.col("b").alias("difficulty"))
-    return out_items, candidates
+        fit = fit.mapInPandas(_step(min(1.0, 0.8 ** (rounds - 10))), FIT).checkpoint()
+        moved = fit.agg(F.max("moved")).first()[0] or 0.0
+    of_total = fit.select(*BOOKLET, abilities("b").alias("abilities"))
+    marked = s.select(*BOOKLET, "nu_inscricao", total_correct("answers", "key").alias("total"))
+    candidates = _by_booklet(marked, of_total).select(*BOOKLET, "nu_inscricao", F.get("abilities", "total").alias("ability"))
+    items = fit.select(*BOOKLET, F.posexplode("b").alias("at", "difficulty")).select(*BOOKLET, (F.col("at") + 1).alias("item"), "difficulty")
+    return items, candidates
 
 
 def item_response_calibration(raw: DataFrame) -> DataFrame:
     """Item difficulties and candidate abilities in one long table (``level`` item or candidate)."""
-    from tessera.session import work_dir
-
-    work_dir(raw.sparkSession)
     items, cands = calibrate(raw)
     i = items.select(
         F.lit("item").alias("level"), *BOOKLET, "item", F.lit(None).cast("string").alias("nu_inscricao"), F.col("difficulty").alias("estimate")

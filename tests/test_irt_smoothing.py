@@ -1,6 +1,7 @@
 """Item-response calibration recovers made-up parameters; smoothing and clustering behave."""
 
 import numpy as np
+import pandas as pd
 
 from helpers import exam_frame
 from tessera.operators import geometry, irt, smoothing
@@ -51,6 +52,17 @@ def test_calibration_keeps_sheets_without_booklet_and_perfect_items(spark):
     assert len(found) == 90 and found[("1", 45)] > found[("1", 1)] and found[(None, 45)] > found[(None, 1)]
 
 
+def test_a_billion_sheets_are_fitted_from_their_sums():
+    """Made-up sums: each total is reached by as many sheets, and the first item is the hardest."""
+    share = np.linspace(0.4, 0.6, 45)
+    counts = pd.DataFrame([("2017", "CN", None, t, i + 1, 10**9, int(10**9 * share[i] * t / 22.5)) for t in range(10, 36) for i in range(45)], columns=[*irt.BOOKLET, "correct", "item", "sheets", "right"])
+    fit = irt._start(counts)
+    for _ in range(40):
+        (fit,) = irt._step(1.0)([fit])
+    assert len(fit) == 1 and fit["moved"][0] < 0.01
+    assert (np.diff(fit["b"][0]) < 0).all() and abs(fit["b"][0].sum()) < 1e-9
+
+
 def test_smoothing_solves_the_equations(spark, monkeypatch):
     own = spark.createDataFrame([("2017", "A", 1, 500.0), ("2017", "B", 3, 600.0), ("2017", "C", 1, 400.0), ("2017", "D", 2, 450.0)], "nu_ano string, co_municipio_residencia string, count long, raw double")
     links = spark.createDataFrame([("A", "B"), ("B", "C"), ("C", "X")], "city_a string, city_b string")
