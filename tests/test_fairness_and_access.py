@@ -4,6 +4,7 @@ import itertools
 import math
 import random
 
+import numpy as np
 import pytest
 from helpers import exam_frame
 from pyspark.sql import functions as F
@@ -56,6 +57,13 @@ def test_similar_sheets_equal_comparing_all_pairs(spark, block):
     assert {tuple(r[:6]): (-r.shared_wrong, r.wrong_a, r.wrong_b) for r in found} == best and len(found) == len(best)
 
 
+def test_sheets_of_one_block_are_compared_once():
+    sheets = np.random.default_rng(3).integers(0, 2, (600, 225)).astype(np.float32)
+    found = [(i, j, n) for part in sheet_pairs.shared_pairs(sheets, sheets, 60, same=True) for i, j, n in zip(*part, strict=True)]
+    shared = sheets @ sheets.T
+    assert found and sorted(found) == [(i, j, shared[i, j]) for i, j in itertools.combinations(range(600), 2) if shared[i, j] >= 60]
+
+
 def test_item_bias_by_hand_and_with_the_sexes_exchanged(spark):
     rnd, key = random.Random(2), "ABCDE" * 9
     rows = []
