@@ -12,12 +12,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.text import slices, text_bytes
 from tessera.sources.tables import read_table
 
 #: How byte-level vocabularies split a text into words.
@@ -37,6 +37,8 @@ HAS_NEWER = re.compile(f"[{NEWER}]")
 LOOSE_SPACE = re.compile(r"\s (?:\s|\Z)")
 AFTER_WORD = re.compile(r"(?<=\S)(?= )")
 NONE = np.iinfo(np.int64).max
+#: Bytes, characters or tokens worked on at a time. Their arrays and words need some hundred times as much memory.
+STRETCH = 500_000
 
 
 class Vocabulary(NamedTuple):
@@ -94,7 +96,7 @@ def read_vocabulary(path: str) -> Vocabulary:
 def merge_words(words: list[bytes], v: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all words, one after another, and where each word's begin (one entry more than words).
 
-    All words' symbols lie in one array. Each round looks up every neighbouring pair and joins
+    All words' symbols lie in one array. Each round looks up the neighbouring pairs that are new and joins
     those of the lowest rank nearby; words without a pair to join leave. Nearby means
     closer than the longest token reaches: what lies farther off can't touch a pair before its turn. So a very long word takes
     few rounds, and a short one joins its pairs strictly by rank.
@@ -103,11 +105,14 @@ def merge_words(words: list[bytes], v: Vocabulary) -> tuple[np.ndarray, np.ndarr
     symbols = v.of_byte[np.frombuffer(b"".join(words), np.uint8)]
     word = np.repeat(np.arange(len(words)), sizes)
     done_words, done_symbols = [], []
+    rank, joined, changed = np.full(len(word), NONE), np.zeros(len(word), np.int64), np.ones(len(word), bool)
     while len(word):
-        pairs = symbols[:-1] << 32 | symbols[1:]
+        new = np.flatnonzero((changed[:-1] | changed[1:]) & (word[:-1] == word[1:]))
+        pairs = symbols[new] << 32 | symbols[new + 1]
         at = np.minimum(np.searchsorted(v.pairs, pairs), len(v.pairs) - 1)
-        rank = np.where((v.pairs[at] == pairs) & (word[:-1] == word[1:]), v.ranks[at], NONE)
-        rank, at = np.append(rank, NONE), np.append(at, 0)
+        rank[changed] = NONE
+        rank[new] = np.where(v.pairs[at] == pairs, v.ranks[at], NONE)
+        joined[new] = v.joined[at]
 
         # Lowest rank in each stretch of a word as long as a token can reach, and then in the stretches beside it too.
         first = np.flatnonzero(np.diff(word, prepend=-1))
@@ -128,13 +133,14 @@ def merge_words(words: list[bytes], v: Vocabulary) -> tuple[np.ndarray, np.ndarr
 
         keep = np.ones(len(word), bool)
         keep[1:] = ~lowest[:-1]
-        symbols = np.where(lowest, v.joined[at], symbols)[keep]
+        symbols = np.where(lowest, joined, symbols)[keep]
         open_words = np.minimum.reduceat(rank, first) < NONE
         stays = np.repeat(open_words, np.diff(first, append=len(word)))[keep]
         word = word[keep]
         done_words.append(word[~stays])
         done_symbols.append(symbols[~stays])
         word, symbols = word[stays], symbols[stays]
+        rank, joined, changed = (x[keep][stays] for x in (rank, joined, lowest))
     word = np.concatenate([*done_words, np.zeros(0, np.int64)])
     order = np.argsort(word, kind="stable")
     symbols = np.concatenate([*done_symbols, np.zeros(0, np.int64)])[order]
@@ -147,14 +153,23 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
 
 
+def runs(ends: np.ndarray, most: int = STRETCH) -> Iterator[tuple[int, int]]:
+    """Runs of rows that hold up to ``most`` in all, given where each row ends; a larger row has its own run."""
+    i = 0
+    while i < len(ends) - 1:
+        j = max(i + 1, int(np.searchsorted(ends, ends[i] + most, "right")) - 1)
+        yield i, j
+        i = j
+
+
 class Encoder:
-    """Encodes texts piece by piece and remembers up to ``most`` different pieces.
+    """Encodes texts piece by piece and remembers about ``most`` different pieces.
 
     A piece is what stands between two places where a word surely begins. A piece kept as text follows a space; one
     in a tuple stands as it is; a number is the id of a special token.
     """
 
-    def __init__(self, vocabulary: Vocabulary, most: int = 1_000_000) -> None:
+    def __init__(self, vocabulary: Vocabulary, most: int = 500_000) -> None:
         self.v, self.most = vocabulary, most
         self.special = re.compile("(" + "|".join(map(re.escape, sorted(vocabulary.special, key=len, reverse=True))) + ")") if vocabulary.special else None
         self.word = regex.compile(WORD)
@@ -190,8 +205,17 @@ class Encoder:
         self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
         self.starts = np.concatenate([self.starts, self.starts[-1] + ends])
 
-    def encode(self, texts: list[str]) -> pa.ListArray:
-        """The ids of each text."""
+    def stretches(self, text: str) -> Iterator[str]:
+        """Parts of a long text that can be encoded apart: a word surely begins where they meet, or a special token ends them."""
+        for part in self.special.split(text) if self.special else [text]:
+            start = 0
+            while len(part) - start > STRETCH and (cut := AFTER_WORD.search(part, start + STRETCH)):
+                yield part[start : cut.start()]
+                start = cut.start()
+            yield part[start:]
+
+    def look_up(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after another, and where each text's begin (one entry more than texts)."""
         if max(len(self.numbers), len(self.ids) // 4) > self.most:
             self.forget()
         known, found = len(self.numbers), [self.pieces(t) if t else [] for t in texts]
@@ -200,7 +224,16 @@ class Encoder:
             self.learn(list(itertools.islice(self.numbers, known, None)))
         sizes = np.diff(self.starts)[numbers]
         ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum([0, *map(len, found)])]
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(self.ids[ranges(self.starts[numbers], sizes)]))
+        return self.ids[ranges(self.starts[numbers], sizes)], ends
+
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        """The ids of each text; those of a text that stands alone are found stretch by stretch."""
+        if len(texts) == 1:
+            ids = np.concatenate([self.look_up([part])[0] for part in self.stretches(texts[0])])
+            ends = np.array([0, len(ids)])
+        else:
+            ids, ends = self.look_up(texts)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -212,13 +245,23 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary)
         for batch in batches:
-            texts = text_bytes(batch["text"])
-            for i, j in slices(texts):
-                yield pa.RecordBatch.from_arrays([batch["row"][i:j], encoder.encode([t.decode(errors="replace") for t in texts[i:j]])], ["row", "ids"])
+            texts = batch["text"].cast(pa.binary())
+            sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+            for i, j in runs(np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])):
+                part = [(t or b"").decode(errors="replace") for t in texts[i:j].to_pylist()]
+                yield pa.RecordBatch.from_arrays([batch["row"][i:j], encoder.encode(part)], ["row", "ids"])
 
     return docs.select("row", "text").mapInArrow(run, T.StructType().add("row", docs.schema["row"].dataType).add("ids", T.ArrayType(T.IntegerType())))
 
 
+def token_bytes(ids: np.ndarray, v: Vocabulary, ends: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """The bytes of all tokens, one after another, and the place among them of each of ``ends``, which count tokens."""
+    lengths = np.diff(v.starts)[ids]
+    parts = [slice(k, k + STRETCH) for k in range(0, len(ids), STRETCH)]
+    data = b"".join(v.bytes[ranges(v.starts[ids[part]], lengths[part])].tobytes() for part in parts)
+    return data, np.concatenate([[0], np.cumsum(lengths)])[ends]
+
+
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``row`` and ``text`` for each row of ``row`` and ``ids``; no ids, or null, give an empty text, and broken characters U+FFFD."""
 
@@ -228,16 +271,10 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             sizes = np.nan_to_num(lists.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
             ends = np.concatenate([[0], np.cumsum(sizes)])
             ids = lists.flatten().to_numpy(zero_copy_only=False)
-            lengths = np.diff(vocabulary.starts)[ids]
-            begins = np.concatenate([[0], np.cumsum(lengths)])[ends]
-            i = 0
-            while i < len(lists):
-                j = max(i + 1, int(np.searchsorted(begins, begins[i] + 4_000_000)) - 1)
-                part = slice(ends[i], ends[j])
-                data = vocabulary.bytes[ranges(vocabulary.starts[ids[part]], lengths[part])].tobytes()
-                texts = [data[a - begins[i] : b - begins[i]].decode(errors="replace") for a, b in itertools.pairwise(begins[i : j + 1].tolist())]
+            for i, j in runs(ends):
+                data, begins = token_bytes(ids[ends[i] : ends[j]], vocabulary, ends[i : j + 1] - ends[i])
+                texts = [data[a:b].decode(errors="replace") for a, b in itertools.pairwise(begins.tolist())]
                 yield pa.RecordBatch.from_arrays([batch["row"][i:j], pa.array(texts, pa.string())], ["row", "text"])
-                i = j
 
     return encoded.select("row", "ids").mapInArrow(run, T.StructType().add("row", encoded.schema["row"].dataType).add("text", "string"))
 

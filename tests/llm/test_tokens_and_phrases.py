@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -66,6 +67,36 @@ def test_token_ids_equal_the_librarys_and_decode_to_the_text(docs):
     assert all(r.text == (r.row.text or "") for r in byte_pairs.decode(encoded, vocabulary).collect())
 
 
+def test_long_texts_are_encoded_in_stretches(monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    vocabulary, library = byte_pairs.read_vocabulary(path), Tokenizer.from_file(path)
+    rng = random.Random(4)
+    parts = ["the", " ", " ", "ing", "  ", "\n", "é", "漢", "12", "'ll", " of", "\t", "<|endoftext|>"]
+    texts = [t or "" for t in ODD] + ["".join(rng.choices(parts, k=200)) for _ in range(50)]
+    monkeypatch.setattr(byte_pairs, "STRETCH", 7)
+    for text in texts:
+        ids = byte_pairs.Encoder(vocabulary, 20).encode([text])[0].as_py()
+        assert ids == library.encode(text, add_special_tokens=False).ids
+        data, ends = byte_pairs.token_bytes(np.array(ids, np.int32), vocabulary, np.array([0, len(ids)]))
+        assert data.decode() == text
+        assert ends.tolist() == [0, len(data)]
+
+
+def test_memory_stays_small_for_a_long_text():
+    encoder = byte_pairs.Encoder(byte_pairs.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    rng = random.Random(1)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(3000)]
+    text = " ".join(rng.choices(words, k=600_000))
+    tracemalloc.start()
+    try:
+        encoder.encode([text])
+        assert tracemalloc.get_traced_memory()[1] < 10 * len(text)
+    finally:
+        tracemalloc.stop()
+
+
 def test_half_a_character_decodes_to_a_replacement(spark):
     vocabulary = byte_pairs.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     lone = int(vocabulary.of_byte[0xE6])
